@@ -10,6 +10,8 @@ partitions of a sort-merge join.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -131,7 +133,7 @@ def retail_txns_to_database(spark: SparkSession, folder: str, table: str = "RETA
 
 def customer_extract(spark: SparkSession, target: JdbcTarget, table: str = "RETAIL_CUSTOMERS") -> DataFrame:
     """Run the extract inside the database: the first three customer columns of every row."""
-    return read_jdbc_query(spark, target, f"SELECT custid, fname, lname FROM {table}")
+    return read_jdbc_query(spark, target, f'SELECT "custid", "fname", "lname" FROM {table}')
 
 
 def customer_extract_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,22 +255,32 @@ def retail_txn_validation(spark: SparkSession, folder: str) -> DataFrame:
     return valid
 
 
-RETAIL_TYPED_SQL = """
-CREATE OR REPLACE MACRO retail_date(s) AS COALESCE(
-  CASE WHEN regexp_full_match(s, '[0-9]{2}-[0-9]{2}-[0-9]{4}') THEN TRY_CAST(try_strptime(s, '%m-%d-%Y') AS DATE) END,
-  CASE WHEN regexp_full_match(s, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(try_strptime(s, '%Y-%m-%d') AS DATE) END);
-CREATE OR REPLACE MACRO retail_amount(s) AS
-  CASE WHEN regexp_full_match(s, '-?[0-9]+(\\.[0-9]{1,2})?') THEN TRY_CAST(s AS DECIMAL(12,2)) END;
-"""
+# Inline DuckDB forms of the transaction date and amount rules, for the reference SQL below.
+RETAIL_DATE_SQL = (
+    "COALESCE(CASE WHEN regexp_full_match({s}, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}') "
+    "THEN TRY_CAST(try_strptime({s}, '%m-%d-%Y') AS DATE) END, "
+    "CASE WHEN regexp_full_match({s}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+    "THEN TRY_CAST(try_strptime({s}, '%Y-%m-%d') AS DATE) END)"
+)
+RETAIL_AMOUNT_SQL = (
+    "CASE WHEN regexp_full_match({s}, '-?[0-9]+(\\.[0-9]{{1,2}})?') THEN TRY_CAST({s} AS DECIMAL(12,2)) END"
+)
+
+
+def _inline_rules(sql: str) -> str:
+    """Expand ``retail_date(x)`` and ``retail_amount(x)`` (x a column name) into inline SQL."""
+    sql = re.sub(r"retail_date\((\w+)\)", lambda m: RETAIL_DATE_SQL.format(s=m.group(1)), sql)
+    return re.sub(r"retail_amount\((\w+)\)", lambda m: RETAIL_AMOUNT_SQL.format(s=m.group(1)), sql)
+
 
-TXN_VALIDATION_SQL = RETAIL_TYPED_SQL + """
+TXN_VALIDATION_SQL = _inline_rules("""
 SELECT TRY_CAST(txnid AS BIGINT) AS txnid, retail_date(txndate) AS txndate, TRY_CAST(custid AS BIGINT) AS custid,
        retail_amount(txnamt) AS txnamt, product, category, city, state, ptype
 FROM retail_txns
 WHERE regexp_full_match(txnid, '-?[0-9]+') AND TRY_CAST(txnid AS BIGINT) IS NOT NULL
   AND regexp_full_match(custid, '-?[0-9]+') AND TRY_CAST(custid AS BIGINT) IS NOT NULL
   AND retail_date(txndate) IS NOT NULL AND retail_amount(txnamt) IS NOT NULL
-"""
+""")
 
 
 def unmatched_txns(txns: DataFrame, customers: DataFrame) -> DataFrame:
@@ -316,14 +328,14 @@ def retail_top_products_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return top_products_by_state(read_table(spark, folder, "retail_txns"))
 
 
-TOP_PRODUCTS_SQL = RETAIL_TYPED_SQL + """
+TOP_PRODUCTS_SQL = _inline_rules("""
 SELECT state, rank::INT AS rank, product, sales FROM (
   SELECT state, product, sales,
          row_number() OVER (PARTITION BY state ORDER BY sales DESC, product ASC) AS rank
   FROM (SELECT state, product, CAST(SUM(retail_amount(txnamt)) AS DECIMAL(22,2)) AS sales
         FROM retail_txns WHERE retail_amount(txnamt) IS NOT NULL GROUP BY state, product))
 WHERE rank <= 5
-"""
+""")
 
 
 def customer_totals(txns: DataFrame) -> DataFrame:
@@ -341,11 +353,11 @@ def retail_customer_totals(spark: SparkSession, folder: str) -> DataFrame:
     return customer_totals(read_table(spark, folder, "retail_txns"))
 
 
-CUSTOMER_TOTALS_SQL = RETAIL_TYPED_SQL + """
+CUSTOMER_TOTALS_SQL = _inline_rules("""
 SELECT custid, COUNT(*) AS txns, CAST(SUM(retail_amount(txnamt)) AS DECIMAL(22,2)) AS total,
        MIN(retail_date(txndate)) AS first_date, MAX(retail_date(txndate)) AS last_date
 FROM retail_txns WHERE custid IS NOT NULL GROUP BY custid
-"""
+""")
 
 
 def monthly_category_rollup(txns: DataFrame) -> DataFrame:
@@ -363,13 +375,13 @@ def retail_monthly_category_rollup(spark: SparkSession, folder: str) -> DataFram
     return monthly_category_rollup(read_table(spark, folder, "retail_txns"))
 
 
-MONTHLY_ROLLUP_SQL = RETAIL_TYPED_SQL + """
+MONTHLY_ROLLUP_SQL = _inline_rules("""
 SELECT CAST(GROUPING(month) + GROUPING(category) AS INT) AS level, month, category,
        CAST(SUM(amt) AS DECIMAL(22,2)) AS sales, COUNT(*) AS txns
 FROM (SELECT date_trunc('month', retail_date(txndate))::DATE AS month, category,
              retail_amount(txnamt) AS amt FROM retail_txns)
 GROUP BY ROLLUP (month, category)
-"""
+""")
 
 
 def state_customers_approx(txns: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -439,10 +451,10 @@ def retail_rolling_state_sales(spark: SparkSession, folder: str) -> DataFrame:
     return rolling_state_sales(read_table(spark, folder, "retail_txns"))
 
 
-ROLLING_STATE_SALES_SQL = RETAIL_TYPED_SQL + """
+ROLLING_STATE_SALES_SQL = _inline_rules("""
 SELECT state, txndate, day_sales,
        CAST(SUM(day_sales) OVER (PARTITION BY state ORDER BY txndate
             RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS DECIMAL(22,2)) AS rolling_7d
 FROM (SELECT state, retail_date(txndate) AS txndate, CAST(SUM(retail_amount(txnamt)) AS DECIMAL(22,2)) AS day_sales
       FROM retail_txns WHERE retail_date(txndate) IS NOT NULL GROUP BY ALL)
-"""
+""")
