@@ -415,3 +415,155 @@ def rate_stream_stamp(spark: SparkSession, folder: str, batches: int = 4) -> Dat
     finally:
         query.stop()
     return spark.read.parquet(run.output)
+
+
+# ================================================================ reference SQL (DuckDB) for tests
+
+MARKS_SQL = r"""
+WITH m AS (SELECT string_split(decode(value), ',') AS f FROM broker_messages WHERE topic = 'marks'),
+p AS (
+  SELECT f[1] AS Studid, f[2] AS StudName, f[3] AS Mark1, f[4] AS Mark2, f[5] AS Mark3,
+         CASE WHEN regexp_full_match(f[3], '[+-]?[0-9]+(\.[0-9]+)?') AND regexp_full_match(f[4], '[+-]?[0-9]+(\.[0-9]+)?')
+               AND regexp_full_match(f[5], '[+-]?[0-9]+(\.[0-9]+)?')
+              THEN CAST(f[3] AS DOUBLE) + CAST(f[4] AS DOUBLE) + CAST(f[5] AS DOUBLE) END AS TotalMarks
+  FROM m)
+"""
+MARKS_TOTALS_SQL = MARKS_SQL + "SELECT * FROM p"
+MARKS_MESSAGE_SQL = MARKS_SQL + """
+SELECT concat_ws(',', COALESCE(Studid, 'null'), COALESCE(StudName, 'null'), COALESCE(Mark1, 'null'),
+                 COALESCE(Mark2, 'null'), COALESCE(Mark3, 'null'), COALESCE(CAST(TotalMarks AS VARCHAR), 'null')) AS value
+FROM p
+"""
+RUNNING_SUM_SQL = MARKS_SQL + """
+SELECT Studid, StudName, SUM(CASE WHEN regexp_full_match(Mark1, '-?[0-9]+') THEN TRY_CAST(Mark1 AS BIGINT) END) AS total_mark1,
+       COUNT(*) AS messages
+FROM p GROUP BY Studid, StudName
+"""
+BROKER_DECODE_SQL = "SELECT topic, partition, \"offset\", decode(value) AS value FROM broker_messages"
+
+# Nine-field transaction messages, empty trailing fields dropped first.
+TXN_FIELDS_SQL = r"""
+WITH raw AS (SELECT partition, "offset", timestamp, decode(value) AS v FROM broker_messages WHERE topic = 'txns'),
+split AS (
+  SELECT *, CASE WHEN v = '' THEN [''] WHEN regexp_replace(v, ',+$', '') = '' THEN []::VARCHAR[]
+                 ELSE string_split(regexp_replace(v, ',+$', ''), ',') END AS f FROM raw),
+txn AS (SELECT * FROM split WHERE len(f) = 9),
+typed AS (
+  SELECT partition, "offset", timestamp,
+         CASE WHEN regexp_full_match(f[1], '-?[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END AS txnid,
+         CASE WHEN regexp_full_match(f[2], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN try_strptime(f[2], '%Y-%m-%d %H:%M:%S') END AS event_time,
+         f[3] AS custid,
+         CASE WHEN regexp_full_match(f[4], '-?[0-9]+(\.[0-9]{1,2})?') THEN TRY_CAST(f[4] AS DECIMAL(12,2)) END AS amount,
+         f[5] AS category, f[6] AS product, f[7] AS city, f[8] AS state, f[9] AS paytype
+  FROM txn),
+dedup AS (
+  SELECT r.* FROM (
+    SELECT arg_min(struct_pack(txnid := txnid, event_time := event_time, custid := custid, amount := amount,
+                               category := category, product := product, city := city, state := state,
+                               paytype := paytype), struct_pack(p := partition, o := "offset")) AS r
+    FROM typed WHERE txnid IS NOT NULL GROUP BY txnid))
+"""
+TXN_DEDUP_SQL = TXN_FIELDS_SQL + "SELECT txnid, event_time, custid, amount, category, product, city, state, paytype FROM dedup"
+TXN_HOURLY_SQL = TXN_FIELDS_SQL + """
+SELECT date_trunc('hour', event_time) AS window_start, date_trunc('hour', event_time) + INTERVAL 1 HOUR AS window_end,
+       category, COUNT(*) AS txns, CAST(SUM(amount) AS DECIMAL(22,2)) AS amount
+FROM dedup WHERE event_time IS NOT NULL GROUP BY ALL
+"""
+TXN_STATE_TOTALS_SQL = TXN_FIELDS_SQL + """
+SELECT state, COUNT(*) AS txns, CAST(SUM(amount) AS DECIMAL(22,2)) AS amount FROM dedup GROUP BY state
+"""
+TXN_LATENESS_SQL = TXN_FIELDS_SQL + """
+SELECT CAST(timestamp AS DATE) AS broker_date, COUNT(*) AS messages,
+       COUNT(*) FILTER (WHERE lag > 3600) AS late, COUNT(*) FILTER (WHERE event_time IS NULL) AS unparsed,
+       MAX(lag) AS max_lag
+FROM (SELECT timestamp, event_time,
+             CAST(floor((epoch_us(timestamp) - epoch_us(event_time)) / 1000000) AS BIGINT) AS lag FROM typed)
+GROUP BY 1
+"""
+TXN_JSON_SQL = TXN_FIELDS_SQL + """
+SELECT CAST(json_object('txnid', f[1], 'txndate', f[2], 'custid', f[3], 'amount', f[4], 'category', f[5],
+                        'product', f[6], 'city', f[7], 'state', f[8], 'paytype', f[9]) AS VARCHAR) AS value FROM txn
+"""
+LOOKUP_KEYS_SQL = """
+WITH k AS (SELECT timestamp, decode(value) AS txnid FROM broker_messages WHERE topic = 'txnkeys'),
+found AS (SELECT k.timestamp, k.txnid AS key, s.* FROM k LEFT JOIN txn_store s ON s.txnid = k.txnid)
+"""
+LOOKUP_LINES_SQL = LOOKUP_KEYS_SQL + """
+SELECT concat_ws(',', key, COALESCE(txndate, 'null'), COALESCE(txncustid, 'null'), COALESCE(amount, 'null'),
+                 COALESCE(category, 'null'), COALESCE(product, 'null'), COALESCE(city, 'null'),
+                 COALESCE(state, 'null'), COALESCE(paymenttype, 'null')) AS value FROM found
+"""
+LOOKUP_UPSERT_SQL = LOOKUP_KEYS_SQL + """
+SELECT DISTINCT key AS txnid, txndate, txncustid AS custid, amount AS amt, category, product, city, state,
+       paymenttype AS paytype FROM found
+"""
+LOOKUP_HIT_RATE_SQL = LOOKUP_KEYS_SQL + """
+SELECT date_trunc('hour', timestamp) AS hour_start, COUNT(*) AS keys, COUNT(txnid) AS hits,
+       COUNT(*) - COUNT(txnid) AS misses, COUNT(txnid) / COUNT(*) AS hit_rate
+FROM found GROUP BY 1
+"""
+MOVIES_SQL = r"""
+WITH s AS (
+  SELECT CASE WHEN value = '' THEN [''] WHEN regexp_replace(value, ',+$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(value, ',+$', ''), ',') END AS f FROM movie_lines),
+movies AS (
+  SELECT CASE WHEN regexp_full_match(f[1], '-?[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END AS movieid, f[2] AS title,
+         CASE WHEN regexp_full_match(f[3], '-?[0-9]+') THEN TRY_CAST(f[3] AS INTEGER) END AS year,
+         CASE WHEN regexp_full_match(f[4], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST(f[4] AS FLOAT) END AS rating,
+         CASE WHEN regexp_full_match(f[5], '-?[0-9]+') THEN TRY_CAST(f[5] AS INTEGER) END AS duration
+  FROM s WHERE len(f) = 5)
+"""
+MOVIE_ENRICH_SQL = MOVIES_SQL + "SELECT m.*, c.country FROM movies m JOIN movie_country c ON m.movieid = c.movieid"
+MOVIE_SORT_SQL = MOVIES_SQL + "SELECT * FROM movies"
+BOOK_QUARANTINE_SQL = """
+SELECT line_id, file_name, value FROM book_lines
+WHERE NOT COALESCE(CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END, false)
+"""
+TOKENS_SQL = r"""
+WITH t AS (
+  SELECT line_id, arrived, CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
+                                ELSE string_split(rtrim(value, ' '), ' ') END AS toks FROM word_lines),
+tok AS (SELECT line_id, arrived, CAST(i AS INTEGER) AS position, toks[i + 1] AS token
+        FROM t, unnest(range(len(toks))) AS r(i)),
+win AS (
+  SELECT line_id, start, make_timestamp(start) AS window_start, make_timestamp(start + 15000000) AS window_end
+  FROM (SELECT line_id, epoch_us(arrived) AS us,
+               CAST(floor((epoch_us(arrived) - 5000000) / 10000000) AS BIGINT) * 10000000 + 5000000 - k * 10000000 AS start
+        FROM word_lines, (VALUES (0), (1)) v(k))
+  WHERE us < start + 15000000)
+"""
+WORD_TOKENS_SQL = TOKENS_SQL + "SELECT line_id, position, token FROM tok"
+WORD_COUNT_SQL = TOKENS_SQL + "SELECT token AS word, COUNT(*) AS count FROM tok GROUP BY token"
+WORD_WINDOW_ROWS_SQL = TOKENS_SQL + """
+SELECT w.line_id, w.window_start, w.window_end, l.value FROM win w JOIN word_lines l USING (line_id)
+"""
+WORD_WINDOW_COUNTS_SQL = TOKENS_SQL + """
+SELECT w.window_start, w.window_end, t.token AS word, COUNT(*) AS count FROM win w JOIN tok t USING (line_id) GROUP BY ALL
+"""
+HEAVY_HITTERS_SQL = TOKENS_SQL + """
+SELECT token AS word, COUNT(*) AS count FROM tok WHERE token <> '' GROUP BY token
+HAVING COUNT(*) >= (SELECT COUNT(*) FROM tok WHERE token <> '') / 1000.0
+"""
+LINE_ECHO_SQL = "SELECT line_id, value FROM word_lines"
+
+
+# ================================================================ landing-folder jobs
+
+BOOK_LINE_SCHEMA = "line_id bigint, file_name string, value string"
+MARKS_FILE_SCHEMA = "studid bigint, studname string, m1 int, m2 int, m3 int"
+
+
+def recent_books_job(spark: SparkSession, landing: str, run: Run, max_files: int = 2) -> DataFrame:
+    """Books written after 1900 from book-line files landing in ``landing``, two files per batch."""
+    lines = (spark.readStream.schema(BOOK_LINE_SCHEMA).option("maxFilesPerTrigger", max_files)
+             .parquet(landing))
+    return to_files(recent_books(lines, view=f"books_{run.suffix}"), run)
+
+
+def marks_file_job(spark: SparkSession, landing: str, run: Run, max_files: int = 2) -> DataFrame:
+    """Headerless mark CSV files landing in ``landing``, typed by the declared schema."""
+    from feedyard.streaming.sources import stream_csv
+
+    return to_files(stream_csv(spark, landing, MARKS_FILE_SCHEMA, max_files=max_files), run)

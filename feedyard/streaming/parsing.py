@@ -1,17 +1,12 @@
 """Parsing of streamed messages and lines; the same functions serve batch frames.
 
-All are native expressions except the strict JSON-object test, a small Arrow-batched Pandas UDF
-(Spark's JSON parsers accept text after the first value, which must be quarantined here).
+All are native expressions, so they run inside whole-stage code generation.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from feedyard.functions.labels import join_fields
 from feedyard.functions.parse import (
@@ -117,21 +112,24 @@ def line_tokens(lines: DataFrame, keep=("line_id",)) -> DataFrame:
         "position", F.col("position").cast("int"))
 
 
-@F.pandas_udf(BooleanType())
-def is_one_json_object(values: pd.Series) -> pd.Series:
-    """True when the text is exactly one complete JSON object (no text before or after it)."""
-    def check(text):
-        if text is None:
-            return False
-        try:
-            return isinstance(json.loads(text, parse_constant=_reject), dict)
-        except (ValueError, TypeError):
-            return False
-    return values.map(check)
-
+def is_one_json_object(col="value") -> Column:
+    """True when the text is exactly one complete JSON object, with nothing but blanks after it.
 
-def _reject(name):
-    raise ValueError(name)
+    Spark's JSON parser stops after the first value, so three native checks are combined: the
+    text parses as an object, it ends with the object's closing brace, and wrapped in ``[...]``
+    it is a valid array of exactly one element (so no second value or stray bracket follows).
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    parsed = F.try_parse_json(c)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
+    return F.coalesce(
+        parsed.isNotNull()
+        & F.schema_of_variant(parsed).startswith("OBJECT")
+        & c.rlike(r"\}[ \t\r\n]*$")
+        & wrapped.isNotNull()
+        & F.variant_get(wrapped, "$[1]", "variant").isNull(),
+        F.lit(False),
+    )
 
 
 _INTEGER_KINDS = "^(TINYINT|SMALLINT|INT|BIGINT)$"
