@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feedyard.functions.labels import join_fields
 from feedyard.functions.parse import integer_text, utc_date, utc_timestamp
 from feedyard.session import work_dir
-from feedyard.sinks.files import TIMESTAMP_FORMAT
+from feedyard.sinks.files import read_back_csv
 from feedyard.sources.jdbc import JdbcTarget
 from feedyard.sources.tables import read_table, table_path
 from feedyard.streaming import parsing as P
@@ -138,7 +138,7 @@ def student_marks_to_files(spark: SparkSession, folder: str) -> DataFrame:
     run = Run(spark, "marks_files")
     parsed = P.marks(broker_stream(spark, folder, MARK_TOPIC))
     to_files(parsed, run, fmt="csv", header="false", escape='"')
-    return spark.read.schema(MARKS_CSV_SCHEMA).option("escape", '"').csv(run.output)
+    return read_back_csv(spark, run.output, MARKS_CSV_SCHEMA)
 
 
 # ================================================================ transactions
@@ -327,7 +327,7 @@ def word_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def word_counts(lines: DataFrame) -> DataFrame:
-    return P.line_tokens(lines).groupBy(F.col("token").alias("word")).agg(F.count("*").alias("count"))
+    return P.line_tokens(lines, keep=()).groupBy(F.col("token").alias("word")).agg(F.count("*").alias("count"))
 
 
 def word_running_count(spark: SparkSession, folder: str) -> DataFrame:

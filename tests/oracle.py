@@ -9,10 +9,6 @@ import os
 
 import duckdb
 
-TABLES = [
-    "insurance_lines", "cust_state_lines", "retail_customers", "retail_txns", "txn_store", "broker_messages",
-    "movie_country", "movie_lines", "book_lines", "word_lines", "events", "orders", "customer", "nation",
-]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
