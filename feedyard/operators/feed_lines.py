@@ -9,10 +9,10 @@ Every line gets exactly one class:
 * ``record``  the expected width and both ids 32-bit integers
 * ``reject``  anything else
 
-The per-file facts (first line, last non-header line) are two tiny aggregates with one row per
-file, joined back on the file name. The big line table is never shuffled into one task per file:
-adaptive execution broadcasts the per-file tables when they are measured small and otherwise
-splits a skewed file's partition.
+The per-file facts (first line, last non-header line) are two tiny tables with one row per file,
+joined back on the file name through :func:`feedyard.operators.joins.join_facts`: they are
+materialized, counted and broadcast when small, so the line table is scanned but never shuffled
+and no file, however large, lands in one task.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from feedyard.functions.parse import FEED_DATE_FORMATS, INTEGER_TEXT, date_any
 from feedyard.functions.text import first_field, is_blank, legacy_field_count, split_fields
+from feedyard.operators.columns import evaluate_once
+from feedyard.operators.joins import join_facts
 
 HEADER, FOOTER, BLANK, NOKEY, RECORD, REJECT = "header", "footer", "blank", "nokey", "record", "reject"
 LINE_KINDS = (HEADER, FOOTER, BLANK, REJECT, NOKEY, RECORD)
@@ -42,7 +44,7 @@ def mark_headers(lines: DataFrame, file_col: str = "feed_name", pos_col: str = "
     """Add ``_is_header``: the line equals its file's first line (``pos_col`` = 1)."""
     heads = lines.filter(F.col(pos_col) == 1).select(F.col(file_col), F.col(value_col).alias("_header"))
     return (
-        lines.join(heads, file_col, "left")
+        join_facts(lines, heads, file_col, "left")
         .withColumn("_is_header", F.coalesce(F.col(value_col) == F.col("_header"), F.lit(False)))
         .drop("_header")
     )
@@ -56,7 +58,6 @@ def classify_lines(lines: DataFrame, width: int = 10, sep: str = ",", file_col:
         marked.filter(~F.col("_is_header"))
         .groupBy(file_col).agg(F.max(pos_col).alias("_footer_pos"))
     )
-    fields = split_fields(value_col, sep)
     id1, id2 = F.get(F.col("fields"), 0), F.get(F.col("fields"), 1)
     wide = F.size("fields") == width
     kind = (
@@ -67,12 +68,8 @@ def classify_lines(lines: DataFrame, width: int = 10, sep: str = ",", file_col:
         .when(wide & _int32_text(id1) & _int32_text(id2), RECORD)
         .otherwise(REJECT)
     )
-    return (
-        marked.join(last, file_col, "left")
-        .withColumn("fields", fields)
-        .withColumn("kind", kind)
-        .drop("_is_header", "_footer_pos")
-    )
+    joined = evaluate_once(join_facts(marked, last, file_col, "left"), fields=split_fields(value_col, sep))
+    return evaluate_once(joined, kind=kind).drop("_is_header", "_footer_pos")
 
 
 def strip_headers(lines: DataFrame, **cols) -> DataFrame:

@@ -21,6 +21,7 @@ from feedyard.functions.labels import composite_key, prefix_label, url_protocol
 from feedyard.functions.parse import FEED_DATE_FORMATS, INTEGER_TEXT, date_any, empty_to_null, integer_text
 from feedyard.functions.text import is_blank, scrub_text, strip_chars
 from feedyard.operators import feed_lines as fl
+from feedyard.operators.columns import evaluate_once
 from feedyard.operators.components import connected_components
 from feedyard.session import work_dir
 from feedyard.sinks.files import (
@@ -207,10 +208,9 @@ def typed_csv_lines(lines: DataFrame) -> DataFrame:
     ISO or day-first date. Empty fields become NULL. The rule reads the whole line, so the
     result does not depend on which columns are later selected.
     """
-    parsed = (
-        lines.filter((F.col("line_no") != 1) & ~is_blank("value"))
-        .select("feed_name", "line_no", csv_field_count("value").alias("_n"),
-                parse_csv_text("value", FEED_COLUMNS).alias("_r"))
+    parsed = evaluate_once(
+        lines.filter((F.col("line_no") != 1) & ~is_blank("value")).select("feed_name", "line_no", "value"),
+        _n=csv_field_count("value"), _r=parse_csv_text("value", FEED_COLUMNS),
     )
     raw = {c: empty_to_null(F.col(f"_r.{c}")) for c in FEED_COLUMNS}
     ids_ok = [(raw[c].isNull() | (raw[c].rlike(INTEGER_TEXT) & raw[c].try_cast("int").isNotNull()))
