@@ -1,4 +1,4 @@
-"""Joining a small per-key fact table onto a large table without shuffling the large one."""
+"""Joining a small keyed table onto a large table without shuffling the large one."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ BROADCAST_MAX_ROWS = 1_000_000
 
 def join_facts(big: DataFrame, facts: DataFrame, on, how: str = "left",
                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join ``facts`` (at most one row per key of ``on``) onto ``big``.
+    """Join ``facts`` (a table keyed by ``on``, typically one row per key) onto ``big``.
 
     The fact table is checkpointed to the shared checkpoint folder (cutting its lineage, so it is
     computed once and survives executor loss) and counted. Up to ``max_rows`` rows it is

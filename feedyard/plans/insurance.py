@@ -23,6 +23,7 @@ from feedyard.functions.text import is_blank, scrub_text, strip_chars
 from feedyard.operators import feed_lines as fl
 from feedyard.operators.columns import evaluate_once
 from feedyard.operators.components import connected_components
+from feedyard.operators.joins import join_facts
 from feedyard.session import work_dir
 from feedyard.sinks.files import (
     read_back_csv, read_back_json, write_catalog_table, write_csv, write_json, write_lines, write_parquet,
@@ -393,11 +394,9 @@ def enrich(typed: DataFrame, states: DataFrame, customers: DataFrame, spark: Spa
     )
     st = states.select("stated", "statedesc")
     cu = customers.select("custid", "fname", "lname", "age", "prof")
-    return (
-        derived.join(st, derived["stcd"] == st["stated"])
-        .join(cu, F.col("_custkey") == cu["custid"])
-        .drop("_custkey")
-    )
+    with_states = join_facts(derived.withColumn("stated", F.col("stcd")), st, "stated", "inner")
+    return join_facts(with_states.withColumnRenamed("_custkey", "custid"), cu, "custid", "inner").select(
+        *derived.columns[:-1], "stated", "statedesc", "custid", "fname", "lname", "age", "prof")
 
 
 def enriched(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedyard.functions.parse import RETAIL_DATE_FORMATS, date_any, decimal_text, integer_text
+from feedyard.operators.joins import join_facts
 from feedyard.session import work_dir
 from feedyard.sinks.files import write_csv, write_lines
 from feedyard.sources.jdbc import JdbcTarget, read_jdbc_query, read_jdbc_table, write_jdbc
@@ -57,7 +58,7 @@ def sales_report(txns: DataFrame, customers: DataFrame) -> DataFrame:
         customers.filter(F.col("custid").isNotNull()).distinct()
         .groupBy("custid", "profession").agg(F.count("*").alias("copies"))
     )
-    joined = per_customer_day.join(versions, "custid")
+    joined = join_facts(per_customer_day, versions, "custid", "inner")
     return (
         joined.groupBy("state", "profession", "txndate")
         .agg(

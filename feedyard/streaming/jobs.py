@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from feedyard.functions.labels import join_fields
 from feedyard.functions.parse import integer_text, utc_date, utc_timestamp
+from feedyard.operators.joins import join_facts
 from feedyard.session import work_dir
 from feedyard.sinks.files import read_back_csv
 from feedyard.sources.jdbc import JdbcTarget
@@ -228,8 +229,12 @@ def _store(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lookup(keys: DataFrame, store: DataFrame) -> DataFrame:
-    """Each key with the store row of the same txnid, NULL cells when there is none."""
-    return keys.join(store, "txnid", "left")
+    """Each key with the store row of the same txnid, NULL cells when there is none.
+
+    The store holds one row per txnid. It is broadcast after a size check, so a key asked for
+    very often never gathers its messages in one task; beyond the bound it is a shuffle join.
+    """
+    return join_facts(keys, store, "txnid", "left")
 
 
 def txn_lookup_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -247,8 +252,9 @@ def txn_lookup_upsert(spark: SparkSession, folder: str) -> DataFrame:
     keys = P.decoded(broker_stream(spark, folder, KEY_TOPIC)).select(F.col("value").alias("txnid"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        # Distinct keys first: a key asked for often is looked up once per batch.
         store = batch.sparkSession.read.parquet(store_path)
-        rows = lookup(batch.dropDuplicates(["txnid"]), store).select(
+        rows = batch.dropDuplicates(["txnid"]).join(store, "txnid", "left").select(
             "txnid", "txndate", F.col("txncustid").alias("custid"), F.col("amount").alias("amt"), "category",
             "product", "city", "state", F.col("paymenttype").alias("paytype"))
         keep_batch(rows, batch_id, run.output)
@@ -261,7 +267,7 @@ def txn_lookup_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC hour of broker time: streamed keys, how many the store holds, and the share."""
     keys = P.decoded(broker_stream(spark, folder, KEY_TOPIC)).select("timestamp", F.col("value").alias("txnid"))
     known = _store(spark, folder).select("txnid", F.lit(True).alias("_hit"))
-    flagged = keys.join(known, "txnid", "left")
+    flagged = join_facts(keys, known, "txnid", "left")
     w = F.window("timestamp", "1 hour")
     hourly = flagged.groupBy(w.alias("w")).agg(F.count("*").alias("keys"), F.count("_hit").alias("hits"))
     result = to_snapshots(hourly, Run(spark, "txn_hits"))
@@ -284,7 +290,7 @@ def movie_stream_enrich(spark: SparkSession, folder: str) -> DataFrame:
     """Streamed movies joined to the static movie country file; unmatched movies vanish."""
     movies = P.movies(stream_table(spark, folder, "movie_lines"))
     countries = read_table(spark, folder, "movie_country").select("movieid", "country")
-    return to_files(movies.join(countries, "movieid"), Run(spark, "movie_enrich"))
+    return to_files(join_facts(movies, countries, "movieid", "inner"), Run(spark, "movie_enrich"))
 
 
 def movie_stream_to_database(spark: SparkSession, folder: str, target: JdbcTarget | None = None) -> DataFrame:
