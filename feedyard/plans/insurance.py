@@ -30,6 +30,7 @@ from feedyard.sinks.files import (
 )
 from feedyard.sources.csv import csv_field_count, infer_column_types, parse_csv_text
 from feedyard.sources.jdbc import JdbcTarget, read_jdbc_table, write_jdbc
+from feedyard.sources.lines import read_lines
 from feedyard.sources.tables import read_table
 from feedyard.plans import mixed
 
@@ -133,6 +134,12 @@ def run_feed_cleanse(spark: SparkSession, lines: DataFrame, output_dir: str,
     return distinct
 
 
+def run_feed_cleanse_files(spark: SparkSession, input_path: str, output_dir: str,
+                           split_dates=DEFAULT_SPLIT_DATES) -> DataFrame:
+    """The cleansing job over raw feed files (text, one record per line) at ``input_path``."""
+    return run_feed_cleanse(spark, read_lines(spark, input_path), output_dir, split_dates)
+
+
 def insurance_feed_cleanse(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct typed records of all feed files, with every cleansing output written on the way."""
     out = work_dir(spark, "insurance_cleanse")

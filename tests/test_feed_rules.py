@@ -131,3 +131,23 @@ def test_typed_csv_honours_quotes_and_drops_malformed(spark):
     assert sorted(got) == [2, 4]
     assert got[2].NetworkName == "Acme, Inc"
     assert got[4].IssuerId is None and got[4].custnum is None and got[4].DentalOnlyPlan is None
+
+
+def test_cleanse_job_from_text_files_matches_table_path(spark, scratch):
+    lines = feeds(spark)
+    raw = os.path.join(scratch, "raw")
+    os.makedirs(raw)
+    for name, rows in (("feed1.csv", FEED_1), ("feed2.csv", FEED_2)):
+        with open(os.path.join(raw, name), "w") as fh:
+            fh.write("\n".join(rows) + "\n")
+    from_files = insurance.run_feed_cleanse_files(spark, raw, os.path.join(scratch, "out_files"))
+    from_table = insurance.run_feed_cleanse(spark, lines, os.path.join(scratch, "out_table"))
+    assert sorted(map(tuple, from_files.collect()), key=repr) == sorted(map(tuple, from_table.collect()), key=repr)
+    out = os.path.join(scratch, "out_files")
+    rejects = spark.read.text(os.path.join(out, "rejects")).collect()
+    assert sorted(r.value for r in rejects) == ["3,33,2019-10-01", '4,44,2019-10-01,AK,SRC,"Acme, Inc",www.c.example,101,Group,No']
+    summary = sorted(r.value for r in spark.read.text(os.path.join(out, "reject_summary")).collect())
+    assert summary == ["11,4", "3,3"]
+    by_date = spark.read.parquet(os.path.join(out, "by_date"))
+    assert by_date.filter(F.col("BusinessDate") == "2019-10-02").count() == 2
+    assert spark.read.text(os.path.join(out, "merged")).count() == 5
