@@ -105,3 +105,54 @@ def test_customer_stream_appends_each_line_once(spark, scratch):
     rows = jobs.customer_stream_to_database(spark, folder, DERBY).collect()
     assert sorted((r.custid, r.age) for r in rows) == [(1, 30), (2, None)]
     assert all(r.created_dt is not None for r in rows)
+
+
+BROKER_SCHEMA = "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary"
+
+
+def messages(spark, rows):
+    base = dt.datetime(2020, 3, 2, 12, 0, 0)
+    data = [(t, p, o, base + dt.timedelta(seconds=o), None, bytearray(v.encode())) for t, p, o, v in rows]
+    return spark.createDataFrame(data, BROKER_SCHEMA)
+
+
+def test_dedup_remembers_ids_across_restarts(spark, scratch):
+    # Made-up transaction messages: a later redelivery with a changed amount must not win.
+    folder = os.path.join(scratch, "tables")
+    table = os.path.join(folder, "broker_messages.parquet")
+    first = "7,2020-03-02 11:00:00,1,10.00,Games,Ball,Town,Ohio,cash"
+    messages(spark, [("txns", 0, 1, first), ("txns", 0, 2, first)]).write.parquet(table)
+    run = jobs.Run(spark, "dedup_restart")
+    assert jobs.deduplicated_txns(spark, folder, run).count() == 1
+    later = "7,2020-03-02 11:00:00,1,99.00,Games,Ball,Town,Ohio,cash"
+    other = "8,2020-03-02 11:30:00,2,5.00,Games,Bat,Town,Utah,card,"
+    messages(spark, [("txns", 0, 3, later), ("txns", 1, 0, other), ("marks", 0, 0, "1,a,1,2,3")]) \
+        .write.mode("append").parquet(table)
+    got = {r.txnid: r for r in jobs.deduplicated_txns(spark, folder, run).collect()}
+    assert sorted(got) == [7, 8]
+    assert str(got[7].amount) == "10.00" and got[8].state == "Utah"
+    hourly = {(r.window_start.hour, r.category): (r.txns, str(r.amount)) for r in
+              jobs.hourly_category_sales(jobs.deduplicated_txns(spark, folder, run)).collect()}
+    assert hourly == {(11, "Games"): (2, "15.00")}
+
+
+def test_database_stream_neither_loses_nor_repeats_on_restart(spark, scratch):
+    folder = os.path.join(scratch, "tables")
+    table_path = os.path.join(folder, "broker_messages.parquet")
+    row = "1,2020-03-02 11:00:00,5,1.5,Games,Ball,Town,Ohio,cash"
+    messages(spark, [("txns", 0, 1, row), ("txns", 0, 2, row)]).write.parquet(table_path)
+    run = jobs.Run(spark, "db_restart")
+    from feedyard.streaming.sources import broker_stream
+    from feedyard.streaming import parsing as P
+
+    def once():
+        rows = P.txn_rows_for_database(broker_stream(spark, folder, "txns"))
+        return jobs.to_database(rows, run, DERBY, "TXN_RESTART_" + run.suffix.upper(), stamp={"load_ts": jobs.load_time})
+
+    assert once().count() == 2
+    assert once().count() == 2
+    messages(spark, [("txns", 0, 3, row)]).write.mode("append").parquet(table_path)
+    result = once()
+    assert result.count() == 3
+    assert [c for c in result.columns] == ["txnid", "txndate", "txncustid", "txnamt", "txncategory", "txnproduct",
+                                           "txncity", "txnstate", "txnpaytype", "load_ts"]
