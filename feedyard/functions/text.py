@@ -31,7 +31,10 @@ def split_legacy(col, sep: str = ",") -> Column:
     """
     c = _col(col)
     esc = re.escape(sep)
-    stripped = F.regexp_replace(c, f"(?:{esc})+$", "")
+    if len(sep) == 1:
+        stripped = F.rtrim(c, F.lit(sep))
+    else:
+        stripped = F.regexp_replace(c, f"(?:{esc})+$", "")
     return (
         F.when(c == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

@@ -9,6 +9,16 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``. Filters and projections applied later reach the scan."""
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+    """Read ``<folder>/<name>.parquet``. Filters and projections applied later reach the scan.
+
+    With ``spread``, a table that arrives in fewer splits than the session's default parallelism
+    (one large unsplittable file, say) is spread round-robin once, so per-row parsing uses every
+    core; a table read in many splits, as at scale, is left untouched.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
