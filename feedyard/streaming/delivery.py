@@ -34,6 +34,17 @@ def run_to_end(writer, checkpoint: str, name: str | None = None):
     return query
 
 
+def start(writer, checkpoint: str, processing_time: str | None = None, name: str | None = None):
+    """Start a long-running query: micro-batches every ``processing_time`` (e.g. ``"10 seconds"``)
+    or as fast as input arrives. Returns the running query; its checkpoint makes a restart resume."""
+    writer = writer.option("checkpointLocation", checkpoint)
+    if processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    if name:
+        writer = writer.queryName(name)
+    return writer.start()
+
+
 def _table_exists(spark: SparkSession, target: JdbcTarget, table: str) -> bool:
     try:
         read_jdbc_query(spark, target, f"SELECT 1 AS one FROM {table} WHERE 1 = 0").schema

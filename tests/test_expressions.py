@@ -63,3 +63,14 @@ def test_books_types_are_strict(spark):
     assert (got[1].title, got[1].year_written, got[1].price) == ("A", 1974, 3.5)
     assert (got[2].title, got[2].year_written) == (None, None)
     assert (got[3].year_written, got[3].price) == (None, 7.0)
+
+
+def test_caller_function_applied_and_registered(spark):
+    from feedyard.functions.udf import apply_function, call, register_function
+
+    df = spark.createDataFrame([("ab",), (None,)], "s string")
+    got = [r.t for r in apply_function(df, lambda v: v[::-1], "s", "t").collect()]
+    assert got == ["ba", None]
+    register_function(spark, "reverse_text_test", lambda v: v[::-1])
+    assert spark.sql("SELECT reverse_text_test('xy') AS r").first().r == "yx"
+    assert [r[0] for r in df.select(call("reverse_text_test", "s")).collect()] == ["ba", None]
