@@ -5,8 +5,7 @@ registered as a SQL function); these helpers are for logic Spark has no expressi
 function runs on whole Arrow batches in the Python workers, never row by row through the JVM.
 """
 
-from __future__ import annotations
-
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
@@ -14,7 +13,6 @@ from pyspark.sql.types import DataType, StringType
 
 def vectorized(fn, return_type: DataType = StringType()):
     """Wrap ``fn(value) -> value`` as a Pandas UDF; NULL in gives NULL out."""
-    import pandas as pd
 
     def apply(values: pd.Series) -> pd.Series:
         return values.map(lambda v: None if v is None else fn(v))
