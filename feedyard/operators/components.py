@@ -2,14 +2,16 @@
 
 Min-label propagation with pointer jumping, all as DataFrame joins and aggregations:
 
-1. every node starts with its own id as label;
-2. each round, a node takes the smallest label among itself and its neighbours;
-3. then it jumps to its label's label, which halves chains so long paths converge in a
+1. nodes linked only to themselves are their own group and never enter the iteration;
+2. every other node starts with its own id as label;
+3. each round, a node takes the smallest label among itself and its neighbours;
+4. then it jumps to its label's label, which halves chains so long paths converge in a
    logarithmic number of rounds instead of one round per hop.
 
-Labels only decrease and stop at the component's smallest id. Each round's labels are
-checkpointed to the shared checkpoint folder, cutting the lineage so a lost executor recomputes
-one round, not all of them. The driver only reads one number per round (how many labels moved).
+Labels only decrease and stop at the component's smallest id, so a round in which the sum of
+all labels did not change moved no label: the driver reads that one number per round. Each
+round's labels are checkpointed to the shared checkpoint folder, cutting the lineage, so a lost
+executor recomputes one round, not all of them.
 """
 
 from __future__ import annotations
@@ -18,33 +20,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _label_sum(labels: DataFrame):
+    return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
     """``(node, group_id, group_size)`` for every node of ``edges``; group_id = smallest node id."""
     pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(
-        F.col("a").isNotNull() & F.col("b").isNotNull())
+        F.col("a").isNotNull() & F.col("b").isNotNull()).distinct().checkpoint()
     links = (
         pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
         .filter(F.col("a") != F.col("b")).distinct()
     ).checkpoint()
-    labels = (
-        pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node")))
-        .distinct().withColumn("label", F.col("node"))
-    ).checkpoint()
+    labels = links.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
+    total = _label_sum(labels)
 
     for _ in range(max_rounds):
         offered = links.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
         relaxed = labels.union(offered).groupBy("node").agg(F.min("label").alias("label"))
         parent = relaxed.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = relaxed.join(parent, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce("grand", "label")).alias("label"))
-        jumped = jumped.checkpoint()
-        moved = jumped.join(labels.withColumnRenamed("label", "old"), "node").filter(
-            F.col("label") != F.col("old")).count()
-        labels = jumped
-        if moved == 0:
+        labels = relaxed.join(parent, "label", "left").select(
+            "node", F.least(F.col("label"), F.coalesce("grand", "label")).alias("label")).checkpoint()
+        new_total = _label_sum(labels)
+        if new_total == total:
             break
+        total = new_total
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
-    sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("group_id"), "group_size")
+    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct()
+    alone = nodes.join(labels, "node", "left_anti").withColumn("label", F.col("node"))
+    grouped = labels.unionByName(alone)
+    sizes = grouped.groupBy("label").agg(F.count("*").alias("group_size"))
+    return grouped.join(sizes, "label").select("node", F.col("label").alias("group_id"), "group_size")
