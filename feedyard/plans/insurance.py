@@ -302,8 +302,14 @@ def insurance_null_issuer_rows(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def column_types(df: DataFrame) -> DataFrame:
+    """A small report of every column's name and type, in schema order."""
+    spark = df.sparkSession
+    return spark.createDataFrame([(i, n, t) for i, (n, t) in enumerate(df.dtypes)], "position int, column string, type string")
+
+
 def integer_columns(df: DataFrame) -> DataFrame:
-    """Log every column with its type, then keep only the 32-bit integer columns, in order."""
+    """Report every column with its type, then keep only the 32-bit integer columns, in order."""
     for name, dtype in df.dtypes:
         log.info("column %s: %s", name, dtype)
     return df.select(*[name for name, dtype in df.dtypes if dtype == "int"])

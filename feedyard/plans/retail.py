@@ -10,6 +10,7 @@ partitions of a sort-merge join.
 
 from __future__ import annotations
 
+import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,6 +23,8 @@ from feedyard.sinks.files import write_csv, write_lines
 from feedyard.sources.jdbc import JdbcTarget, read_jdbc_query, read_jdbc_table, write_jdbc
 from feedyard.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 CUSTOMER_COLUMNS = ["custid", "fname", "lname", "age", "profession"]
 TXN_COLUMNS = ["txnid", "txndate", "custid", "txnamt", "product", "category", "city", "state", "ptype"]
 MONEY = "decimal(22,2)"
@@ -252,7 +255,8 @@ def run_txn_validation(txns: DataFrame, quarantine_path: str) -> tuple[DataFrame
 
 def retail_txn_validation(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "txn_validation")
-    valid, _ = run_txn_validation(read_table(spark, folder, "retail_txns"), f"{out}/quarantine")
+    valid, counts = run_txn_validation(read_table(spark, folder, "retail_txns"), f"{out}/quarantine")
+    log.info("transaction validation: %(valid)d valid rows, %(invalid)d quarantined", counts)
     return valid
 
 

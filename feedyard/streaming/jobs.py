@@ -123,9 +123,9 @@ def student_marks_to_database(spark: SparkSession, folder: str, target: JdbcTarg
     return result.select(*P.MARK_FIELDS, "current_dt", "TotalMarks", "value", "Batch")
 
 
-def student_running_sum(spark: SparkSession, folder: str) -> DataFrame:
+def student_running_sum(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Running sum of the first mark and message count per student, kept across restarts."""
-    parsed = P.marks(broker_stream(spark, folder, MARK_TOPIC))
+    parsed = P.marks(broker_stream(spark, folder, MARK_TOPIC, max_files=max_files))
     totals = parsed.groupBy("Studid", "StudName").agg(
         F.sum(integer_text("Mark1", "bigint")).alias("total_mark1"), F.count("*").alias("messages"))
     return to_snapshots(totals, Run(spark, "marks_running"))
@@ -166,14 +166,14 @@ def dedup_txns(typed: DataFrame) -> DataFrame:
     return typed.groupBy("txnid").agg(first.alias("_m")).select("_m.*")
 
 
-def deduplicated_txns(spark: SparkSession, folder: str, run: Run) -> DataFrame:
-    typed = P.typed_txns(broker_stream(spark, folder, TXN_TOPIC))
+def deduplicated_txns(spark: SparkSession, folder: str, run: Run, max_files: int | None = None) -> DataFrame:
+    typed = P.typed_txns(broker_stream(spark, folder, TXN_TOPIC, max_files=max_files))
     return to_upserts(dedup_txns(typed), run, ["txnid"])
 
 
-def txn_stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
+def txn_stream_dedup(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """One typed row per transaction id; ids stay remembered across batches and restarts."""
-    return deduplicated_txns(spark, folder, Run(spark, "txn_dedup"))
+    return deduplicated_txns(spark, folder, Run(spark, "txn_dedup"), max_files)
 
 
 def hourly_category_sales(txns: DataFrame) -> DataFrame:
@@ -202,17 +202,17 @@ def txn_hourly_sales_watermarked(spark: SparkSession, folder: str, delay: str =
     return to_files(hourly_category_sales(deduped), Run(spark, "txn_hourly_wm"))
 
 
-def txn_state_running_totals(spark: SparkSession, folder: str) -> DataFrame:
+def txn_state_running_totals(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Transactions and amount per state since the start; every batch re-emits all states."""
-    typed = P.typed_txns(broker_stream(spark, folder, TXN_TOPIC)).dropDuplicates(["txnid"])
+    typed = P.typed_txns(broker_stream(spark, folder, TXN_TOPIC, max_files=max_files)).dropDuplicates(["txnid"])
     totals = typed.groupBy("state").agg(F.count("*").alias("txns"),
                                         F.sum("amount").cast("decimal(22,2)").alias("amount"))
     return to_snapshots(totals, Run(spark, "txn_states"))
 
 
-def txn_message_lateness(spark: SparkSession, folder: str) -> DataFrame:
+def txn_message_lateness(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Per broker UTC day: messages, late ones (over an hour), unparsed times and the largest lag."""
-    t = P.txn_fields(broker_stream(spark, folder, TXN_TOPIC))
+    t = P.txn_fields(broker_stream(spark, folder, TXN_TOPIC, max_files=max_files))
     event = utc_timestamp("f_txndate")
     lag = F.floor((F.unix_micros("timestamp") - F.unix_micros(event)) / F.lit(1000000)).cast("bigint")
     per_day = (
@@ -245,11 +245,11 @@ def txn_lookup_lines(spark: SparkSession, folder: str) -> DataFrame:
     return to_files(found.select(line.alias("value")), Run(spark, "txn_lookup_lines"))
 
 
-def txn_lookup_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def txn_lookup_upsert(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Looked-up keys upserted by txnid into a target table; the store is read fresh per batch."""
     run = Run(spark, "txn_upsert")
     store_path = table_path(folder, "txn_store")
-    keys = P.decoded(broker_stream(spark, folder, KEY_TOPIC)).select(F.col("value").alias("txnid"))
+    keys = P.decoded(broker_stream(spark, folder, KEY_TOPIC, max_files=max_files)).select(F.col("value").alias("txnid"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         # Distinct keys first: a key asked for often is looked up once per batch.
@@ -263,9 +263,9 @@ def txn_lookup_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return latest_per_key(spark, run.output, ["txnid"])
 
 
-def txn_lookup_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
+def txn_lookup_hit_rate(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Per UTC hour of broker time: streamed keys, how many the store holds, and the share."""
-    keys = P.decoded(broker_stream(spark, folder, KEY_TOPIC)).select("timestamp", F.col("value").alias("txnid"))
+    keys = P.decoded(broker_stream(spark, folder, KEY_TOPIC, max_files=max_files)).select("timestamp", F.col("value").alias("txnid"))
     known = _store(spark, folder).select("txnid", F.lit(True).alias("_hit"))
     flagged = join_facts(keys, known, "txnid", "left")
     w = F.window("timestamp", "1 hour")
@@ -336,9 +336,10 @@ def word_counts(lines: DataFrame) -> DataFrame:
     return P.line_tokens(lines, keep=()).groupBy(F.col("token").alias("word")).agg(F.count("*").alias("count"))
 
 
-def word_running_count(spark: SparkSession, folder: str) -> DataFrame:
+def word_running_count(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Running count per word since the start; every batch emits every word seen so far."""
-    return to_snapshots(word_counts(stream_table(spark, folder, "word_lines")), Run(spark, "word_running"))
+    lines = stream_table(spark, folder, "word_lines", max_files)
+    return to_snapshots(word_counts(lines), Run(spark, "word_running"))
 
 
 def word_running_count_updates(spark: SparkSession, folder: str) -> DataFrame:

@@ -77,13 +77,13 @@ def subscribe(spark: SparkSession, servers: str, topics, starting_offsets: str =
 
 
 def broker_stream(spark: SparkSession, folder: str | None = None, topics=None, servers: str | None = None,
-                  **kafka_options) -> DataFrame:
+                  max_files: int | None = None, **kafka_options) -> DataFrame:
     """Broker messages with the Kafka column layout: from live topics when ``servers`` is given,
-    else replayed from the ``broker_messages`` table kept in ``folder``."""
+    else replayed from the ``broker_messages`` table kept in ``folder`` (``max_files`` per batch)."""
     if servers:
         sdf = subscribe(spark, servers, topics, **kafka_options)
     else:
-        sdf = stream_table(spark, folder, "broker_messages")
+        sdf = stream_table(spark, folder, "broker_messages", max_files)
         if topics:
             sdf = sdf.filter(F.col("topic").isin(*([topics] if isinstance(topics, str) else topics)))
     return sdf.select(*BROKER_COLUMNS)
