@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from feedyard.functions.labels import composite_key, prefix_label, url_protocol
 from feedyard.functions.parse import FEED_DATE_FORMATS, INTEGER_TEXT, date_any, empty_to_null, integer_text
-from feedyard.functions.text import is_blank, scrub_text, strip_chars
+from feedyard.functions.text import is_blank, scrub_text, split_fields, strip_chars
 from feedyard.operators import feed_lines as fl
 from feedyard.operators.columns import evaluate_once
 from feedyard.operators.components import connected_components
@@ -116,11 +116,14 @@ def run_feed_cleanse(spark: SparkSession, lines: DataFrame, output_dir: str,
     * ``reject_summary/``  each reject's field count and first field, comma separated
     * ``audit/``           per-file input, clean and removed counts (CSV with header)
     * ``merged/``          all records of all files before deduplication
+    * ``distinct/``        one row per distinct record (Parquet)
     * ``BusinessDate=<d>/`` under ``by_date/``: distinct records of each listed date
 
     Returns the distinct records.
     """
-    classified = fl.classify_lines(lines).persist()
+    # Kept once for the five outputs; the split fields are recomputed (cheap) rather than stored.
+    classified = fl.classify_lines(lines).drop("fields").persist()
+    classified = classified.withColumn("fields", split_fields("value"))
     rej = fl.rejects(classified)
     write_lines(rej, f"{output_dir}/rejects", columns=["value"])
     write_lines(rej, f"{output_dir}/reject_summary", columns=["field_count", "first_field"])
@@ -128,9 +131,10 @@ def run_feed_cleanse(spark: SparkSession, lines: DataFrame, output_dir: str,
     write_csv(audit, f"{output_dir}/audit", header=True)
     recs = fl.feed_records(classified)
     write_lines(recs, f"{output_dir}/merged", columns=FEED_COLUMNS)
-    distinct = distinct_records(recs)
-    write_by_business_date(distinct, f"{output_dir}/by_date", split_dates)
+    distinct_records(recs).write.mode("overwrite").parquet(f"{output_dir}/distinct")
     classified.unpersist()
+    distinct = spark.read.parquet(f"{output_dir}/distinct")
+    write_by_business_date(distinct, f"{output_dir}/by_date", split_dates)
     return distinct
 
 

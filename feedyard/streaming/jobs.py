@@ -367,12 +367,21 @@ def word_sliding_window_rows(spark: SparkSession, folder: str) -> DataFrame:
     return to_files(rows, Run(spark, "word_windows"))
 
 
-def word_windowed_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Token counts per sliding arrival-time window (final results)."""
+def word_windowed_counts(spark: SparkSession, folder: str, watermark: str | None = None) -> DataFrame:
+    """Token counts per sliding arrival-time window.
+
+    Without ``watermark`` every window is kept in state and the last snapshot holds the final
+    counts of all windows. With a ``watermark`` (e.g. ``"1 minute"``) windows are emitted once,
+    when the watermark passes their end, and their state is dropped: the form for a stream that
+    runs for ever, at the price of dropping lines that arrive later than the watermark.
+    """
     lines = stream_table(spark, folder, "word_lines")
+    if watermark:
+        lines = lines.withWatermark("arrived", watermark)
     toks = P.line_tokens(lines.withColumn("w", sliding_windows()), keep=("w",))
     counts = toks.groupBy("w", F.col("token").alias("word")).agg(F.count("*").alias("count"))
-    result = to_snapshots(counts, Run(spark, "word_window_counts"))
+    run = Run(spark, "word_window_counts")
+    result = to_files(counts, run) if watermark else to_snapshots(counts, run)
     return result.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
 
 
