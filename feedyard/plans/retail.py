@@ -104,6 +104,9 @@ def run_sales_report(spark: SparkSession, customers: DataFrame, txns: DataFrame,
     append it as pipe-separated lines without header to ``output_path`` and return it."""
     load_retail_tables(spark, customers, txns, target, customer_table, txn_table)
     report = sales_report(read_jdbc_table(spark, target, txn_table), read_jdbc_table(spark, target, customer_table))
+    # The report is small (one row per state, profession and day): keep it for the file
+    # append and the caller instead of reading the database twice.
+    report = report.persist()
     write_csv(report, output_path, sep="|", header=False, mode="append")
     return report
 
