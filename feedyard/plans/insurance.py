@@ -326,10 +326,11 @@ def integer_columns_select(spark: SparkSession, folder: str) -> DataFrame:
 def inferred_csv(lines: DataFrame) -> DataFrame:
     """Feed files read as CSV with names from the header line and types inferred from the data.
 
-    Header copies and blank lines are skipped; types come from one aggregation pass
-    (:func:`feedyard.sources.csv.infer_column_types`), and values are converted with ``try_cast``.
+    Header copies, each file's footer line and blank lines are skipped; types come from one
+    aggregation pass (:func:`feedyard.sources.csv.infer_column_types`), and values are converted
+    with ``try_cast``.
     """
-    data = fl.strip_headers(lines).filter(~is_blank("value"))
+    data = fl.strip_header_footer_blank(fl.classify_lines(lines)).select("value")
     header = lines.filter(F.col("line_no") == 1).select("value").first()
     names = header["value"].split(",") if header else FEED_COLUMNS
     parsed = data.select(parse_csv_text("value", names).alias("_r")).select("_r.*")

@@ -404,12 +404,16 @@ def retail_state_customers_approx(spark: SparkSession, folder: str) -> DataFrame
     return state_customers_approx(read_table(spark, folder, "retail_txns"))
 
 
+def txn_amount_rows(txns: DataFrame) -> DataFrame:
+    """``(category, amt)`` of transactions with a valid amount."""
+    return txns.select("category", txn_amount().alias("amt")).filter(F.col("amt").isNotNull())
+
+
 def amount_quantiles_approx(txns: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of amount per category (rank error 1/accuracy)."""
     q = F.percentile_approx("amt", [0.5, 0.9, 0.99], accuracy)
     return (
-        txns.select("category", txn_amount().alias("amt"))
-        .filter(F.col("amt").isNotNull())
+        txn_amount_rows(txns)
         .groupBy("category").agg(q.alias("q"))
         .select("category", *[F.col("q")[i].cast("double").alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
     )

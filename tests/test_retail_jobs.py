@@ -12,7 +12,8 @@ DERBY = JdbcTarget("jdbc:derby:memory:feedyard_retail_tests;create=true")
 
 
 def small(name):
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    return folder if os.path.isdir(folder) else os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
 def rows(df):

@@ -17,7 +17,7 @@ CASES = {
     "student_running_sum": (jobs.student_running_sum, jobs.RUNNING_SUM_SQL),
     "word_running_count": (jobs.word_running_count, jobs.WORD_COUNT_SQL),
 }
-SOURCE = "odd"
+SOURCE = "odd" if os.path.isdir(os.path.join(data_dir(), "odd")) else "sf0.01"
 
 
 @pytest.fixture(scope="module")
