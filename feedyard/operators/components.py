@@ -9,7 +9,7 @@ Min-label propagation with pointer jumping, all as DataFrame joins and aggregati
    logarithmic number of rounds instead of one round per hop.
 
 Labels only decrease and stop at the component's smallest id, so a round in which the sum of
-all labels did not change moved no label: the driver reads that one number per round. Each
+all labels did not change moved no label: the Spark driver reads that one number per round. Each
 round's labels are checkpointed to the shared checkpoint folder, cutting the lineage, so a lost
 executor recomputes one round, not all of them.
 """

@@ -52,11 +52,13 @@ def test_mark_totals_lenient(spark):
 
 
 def test_json_object_check(spark):
+    # Made-up JSON lines for the test, some deliberately truncated or followed by extra text.
     rows = [('{"a":1}',), ('{"a":1} x',), ('{"a":1},{"b":2}',), ('{"a":1}}',), ('[1]',), ('{"a":',), (' {"a":1} ',)]
     assert one(spark, P.is_one_json_object("v"), "v string", *rows) == [True, False, False, False, False, False, True]
 
 
 def test_books_types_are_strict(spark):
+    # Made-up book lines for the test.
     rows = [(1, '{"title":"A","year_written":1974,"price":3.5}'), (2, '{"title":5,"year_written":"1974"}'),
             (3, '{"year_written":1e3,"price":7}')]
     got = {r.line_id: r for r in P.books(spark.createDataFrame(rows, "line_id bigint, value string")).collect()}

@@ -9,6 +9,8 @@ from feedyard.operators.components import connected_components
 from feedyard.plans import insurance, mixed
 from feedyard.sources.lines import read_lines
 
+# Made-up feed files for the tests, with deliberately dirty lines (copies, blanks, short rows,
+# repeated headers, a quoted comma, rows without ids).
 HEADER = "IssuerId,IssuerId2,BusinessDate,StateCode,SourceName,NetworkName,NetworkURL,custnum,MarketCoverage,DentalOnlyPlan"
 FEED_1 = [
     HEADER,
@@ -94,6 +96,7 @@ def test_text_source_numbers_lines_across_splits(spark, scratch):
 
 
 def test_mixed_file_split_rules(spark):
+    # Made-up customer and state lines for the test.
     lines = ["101,Ana,Lee,30,Pilot", "102,Bo,Kim,50,Pilot", "103,Cy,Roy,41,Teacher", "104,Di,Fox,28,", "105,Ed,,,",
              "AK,Alaska", "AL,Alabama"]
     df = spark.createDataFrame([(i + 1, v) for i, v in enumerate(lines)], "line_no bigint, value string")
@@ -118,6 +121,7 @@ def test_connected_components_against_brute_force(spark):
 
 
 def test_typed_csv_honours_quotes_and_drops_malformed(spark):
+    # Made-up lines for the test, some deliberately malformed.
     rows = [
         ("f", 1, HEADER),
         ("f", 2, '4,44,2019-10-01,AK,SRC,"Acme, Inc",www.c.example,101,Group,No'),

@@ -98,6 +98,7 @@ def test_database_append_is_exactly_once_per_batch(spark, scratch):
 
 
 def test_customer_stream_appends_each_line_once(spark, scratch):
+    # Made-up customer lines for the test, one with a non-numeric age.
     folder = os.path.join(scratch, "tables")
     lines = ["1,Ana,Lee,30,Pilot", "AK,Alaska", "2,Bo,Kim,x,Pilot,", "3,Cy,Roy,41,"]
     spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "line_no bigint, value string") \
@@ -137,6 +138,7 @@ def test_dedup_remembers_ids_across_restarts(spark, scratch):
 
 
 def test_database_stream_neither_loses_nor_repeats_on_restart(spark, scratch):
+    # Made-up transaction messages for the test.
     folder = os.path.join(scratch, "tables")
     table_path = os.path.join(folder, "broker_messages.parquet")
     row = "1,2020-03-02 11:00:00,5,1.5,Games,Ball,Town,Ohio,cash"
