@@ -150,3 +150,17 @@ def footer_reconcile(lines: DataFrame, file_col: str = "feed_name", pos_col: str
     return per_file.select(
         file_col, stated.alias("stated_count"), data_lines.cast("bigint").alias("data_lines"),
     ).withColumn("matches", F.col("stated_count") == F.col("data_lines"))
+
+
+# Why a line was rejected, in the order the rules are checked.
+WRONG_WIDTH, BAD_ID = "wrong_width", "bad_id"
+
+
+def reject_reasons(classified: DataFrame, width: int = 10, file_col: str = "feed_name") -> DataFrame:
+    """Rejected lines per file by reason: the wrong number of fields, or ids that are not both
+    32-bit integers (one empty id included)."""
+    reason = F.when(F.size("fields") != width, WRONG_WIDTH).otherwise(BAD_ID)
+    return (
+        classified.filter(F.col("kind") == REJECT)
+        .groupBy(file_col, reason.alias("reason")).agg(F.count("*").alias("lines"))
+    )

@@ -98,6 +98,11 @@ def insurance_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return rej
 
 
+def insurance_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected feed lines per file and reason (wrong width or unusable ids)."""
+    return fl.reject_reasons(fl.classify_lines(feed_lines(spark, folder)))
+
+
 def records(spark: SparkSession, folder: str) -> DataFrame:
     """Typed records of all feed files (line path), repeats kept, with file and line."""
     return fl.feed_records(fl.classify_lines(feed_lines(spark, folder)))
@@ -538,6 +543,10 @@ SELECT feed_name, COUNT(*) AS input_lines,
   COUNT(*) - COUNT(*) FILTER (WHERE kind = 'record') AS removed_lines
 FROM classified GROUP BY feed_name
 """
+REJECT_REASONS_SQL = CLASSIFIED_LINES_SQL + """
+SELECT feed_name, CASE WHEN len(fields) <> 10 THEN 'wrong_width' ELSE 'bad_id' END AS reason, COUNT(*) AS lines
+FROM classified WHERE kind = 'reject' GROUP BY ALL
+"""
 REJECTS_SQL = CLASSIFIED_LINES_SQL + """
 SELECT feed_name, line_no, value, CAST(len(fields) AS INTEGER) AS field_count, fields[1] AS first_field
 FROM classified WHERE kind = 'reject'

@@ -120,6 +120,11 @@ def retail_sales_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def retail_sales_report_direct(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales report straight from the customer and transaction loads, without database staging."""
+    return sales_report(read_table(spark, folder, "retail_txns"), read_table(spark, folder, "retail_customers"))
+
+
 # ---------------------------------------------------------------- database loads and copies
 
 def retail_customers_to_database(spark: SparkSession, folder: str, table: str = "RETAIL_CUSTOMERS",
