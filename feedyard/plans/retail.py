@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from feedyard.functions.parse import RETAIL_DATE_FORMATS, date_any, decimal_text, integer_text
 from feedyard.operators.joins import join_facts
 from feedyard.session import work_dir
-from feedyard.sinks.files import write_csv, write_lines
+from feedyard.sinks.files import write_csv
 from feedyard.sources.jdbc import JdbcTarget, read_jdbc_query, read_jdbc_table, write_jdbc
 from feedyard.sources.tables import read_table
 

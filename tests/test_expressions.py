@@ -1,6 +1,5 @@
 """Column expressions on small hand-made inputs."""
 
-from pyspark.sql import functions as F
 
 from feedyard.functions import (
     composite_key, date_any, is_blank, prefix_label, scrub_text, split_legacy, strip_chars, tokens, url_protocol,

@@ -4,7 +4,6 @@ exactly-once database appends."""
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from feedyard.sources.jdbc import JdbcTarget, read_jdbc_table
 from feedyard.streaming import jobs
