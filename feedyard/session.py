@@ -24,6 +24,36 @@ RECOMMENDED_CONF = {
 }
 
 
+# Stream state kept in RocksDB on local disk instead of the JVM heap: for running counts and
+# deduplication over key sets that grow for ever.
+LARGE_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+MiB = 1024 * 1024
+
+
+def scale_settings(input_bytes: int, executors: int, cores_per_executor: int,
+                   target_partition_bytes: int = 128 * MiB) -> dict:
+    """Settings sized for an input of ``input_bytes`` on ``executors`` x ``cores_per_executor``.
+
+    Shuffles start with about one partition per ``target_partition_bytes`` of input (at least
+    two per core) so no shuffle partition outgrows executor memory, and adaptive execution
+    coalesces small ones and splits skewed ones at run time. Scan splits stay at the target
+    size, so a 100 TB input is read in about 800 000 tasks of 128 MiB.
+    """
+    cores = executors * cores_per_executor
+    partitions = max(2 * cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "feedyard", conf: dict | None = None) -> SparkSession:
     """Create or fetch a session with the recommended settings applied."""
     builder = SparkSession.builder.appName(app_name)

@@ -75,3 +75,12 @@ def test_caller_function_applied_and_registered(spark):
     register_function(spark, "reverse_text_test", lambda v: v[::-1])
     assert spark.sql("SELECT reverse_text_test('xy') AS r").first().r == "yx"
     assert [r[0] for r in df.select(call("reverse_text_test", "s")).collect()] == ["ba", None]
+
+
+def test_scale_settings_size_partitions_from_input():
+    from feedyard.session import scale_settings
+
+    big = scale_settings(100 * 1024 ** 4, executors=1000, cores_per_executor=8)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (128 * 1024 ** 2)
+    small = scale_settings(1024, executors=2, cores_per_executor=4)
+    assert small["spark.sql.shuffle.partitions"] == "16"
