@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedyard.session import checkpoint_root
+
 
 def _label_sum(labels: DataFrame):
     return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
@@ -26,6 +28,7 @@ def _label_sum(labels: DataFrame):
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
     """``(node, group_id, group_size)`` for every node of ``edges``; group_id = smallest node id."""
+    checkpoint_root(edges.sparkSession)
     pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(
         F.col("a").isNotNull() & F.col("b").isNotNull()).distinct().checkpoint()
     links = (

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedyard.session import checkpoint_root
+
 # Largest fact table (rows) that is broadcast: one row per key, a few columns each, so about
 # 100 MB in the worst case -- well under executor memory.
 BROADCAST_MAX_ROWS = 1_000_000
@@ -19,6 +21,7 @@ def join_facts(big: DataFrame, facts: DataFrame, on, how: str = "left",
     broadcast and the large side is never shuffled; beyond that the join is an ordinary shuffle
     join, where adaptive execution splits a skewed key's partition.
     """
+    checkpoint_root(big.sparkSession)
     facts = facts.checkpoint(eager=True)
     if facts.count() <= max_rows:
         facts = F.broadcast(facts)

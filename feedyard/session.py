@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -72,22 +73,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     local-mode session without it gets a private temporary folder; on a cluster a missing setting
     is an error, since a machine-local folder is not visible to other executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or None
+    context_dir = spark.sparkContext.getCheckpointDir()
+    if not root and context_dir:
+        root = context_dir
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="feedyard-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
+    if context_dir is None:
         spark.sparkContext.setCheckpointDir(root)
+    if root.startswith("file:"):
+        root = urlparse(root).path
     return root.rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder under the shared checkpoint folder for one run of a job."""
     path = f"{checkpoint_root(spark)}/feedyard/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
+    if path.startswith("/"):
         os.makedirs(path, exist_ok=True)
     return path

@@ -1,12 +1,11 @@
 import os
 import sys
-import tempfile
 
 import pytest
 
 sys.path.insert(0, os.path.dirname(__file__))
 
-from feedyard.session import build_session
+from feedyard.session import build_session, checkpoint_root
 
 
 def data_dir() -> str:
@@ -20,8 +19,7 @@ def spark():
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     })
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="feedyard-tests-"))
+    checkpoint_root(session)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
