@@ -23,7 +23,7 @@ from feedyard.sources.tables import read_table, table_path
 from feedyard.streaming import parsing as P
 from feedyard.streaming.delivery import (
     append_once_to_database, keep_batch, latest_per_key, latest_snapshot, read_batches, read_database_rows,
-    run_to_end, show_batch,
+    run_to_end, show_batch, start,
 )
 from feedyard.streaming.sources import broker_stream, stream_rate, stream_table
 
@@ -421,11 +421,13 @@ def rate_stream_stamp(spark: SparkSession, folder: str, batches: int = 4) -> Dat
     rate = stream_rate(spark, rows_per_batch=max(1, math.ceil(n / batches)))
     stamped = rate.select("timestamp", "value", utc_date("timestamp").alias("load_date"))
     run = Run(spark, "rate")
-    query = (stamped.writeStream.format("parquet").option("path", run.output)
-             .option("checkpointLocation", run.checkpoint).start())
+    # One batch per second, so the query is idle (not mid-write) when it is stopped after the
+    # wanted number of batches; the file sink's log keeps exactly the committed batches.
+    query = start(stamped.writeStream.format("parquet").option("path", run.output), run.checkpoint,
+                  processing_time="1 second")
     try:
         while query.lastProgress is None or query.lastProgress.get("batchId", -1) < batches - 1:
-            query.awaitTermination(0.5)
+            query.awaitTermination(0.1)
             if query.exception() is not None:
                 raise RuntimeError(f"streaming query failed: {query.exception()}")
     finally:
