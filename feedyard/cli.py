@@ -18,6 +18,7 @@ from feedyard.sources.tables import read_table
 
 
 def main(argv=None) -> None:
+    """Run one batch job with input and output locations from the command line."""
     parser = argparse.ArgumentParser(prog="feedyard")
     parser.add_argument("job", choices=["cleanse", "enrich", "sales"])
     parser.add_argument("input")

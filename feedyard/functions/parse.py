@@ -76,5 +76,6 @@ def utc_date(ts) -> Column:
 
 
 def empty_to_null(col) -> Column:
+    """Empty text as NULL; any other text unchanged."""
     c = _col(col)
     return F.when(c != "", c)

@@ -41,6 +41,7 @@ DEFAULT_SPLIT_DATES = ("2019-10-01", "2019-10-02")
 
 
 def feed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw feed lines table: file name, 1-based line number, line text."""
     return read_table(spark, folder, "insurance_lines")
 
 
@@ -172,6 +173,7 @@ def merge_audit(lines: DataFrame, recs: DataFrame) -> DataFrame:
 
 
 def insurance_merge_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """One row reconciling files, merged records, distinct records and duplicates."""
     lines = feed_lines(spark, folder)
     return merge_audit(lines, fl.feed_records(fl.classify_lines(lines)))
 
@@ -192,6 +194,7 @@ def write_by_business_date(distinct: DataFrame, path: str, dates=DEFAULT_SPLIT_D
 
 
 def read_by_business_date(spark: SparkSession, path: str) -> DataFrame:
+    """Read the per-date folders back as records, the date taken from the folder name."""
     df = spark.read.option("basePath", path).parquet(path)
     return df.select(*[F.col(c).cast("date") if c == "BusinessDate" else F.col(c) for c in FEED_COLUMNS])
 
@@ -243,10 +246,12 @@ def typed_csv_lines(lines: DataFrame) -> DataFrame:
 
 
 def insurance_typed_csv_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed lines read as CSV with the declared schema; malformed lines dropped."""
     return typed_csv_lines(feed_lines(spark, folder))
 
 
 def typed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the typed CSV load, the input of the column reports and the enrichment."""
     return typed_csv_lines(feed_lines(spark, folder))
 
 
@@ -282,14 +287,17 @@ def network_name_scrub(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def network_name_strip_chars(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct network name with digits, brackets and punctuation removed, and its row count."""
     return _per_distinct(typed_rows(spark, folder), "NetworkName", {"stripped": strip_chars("NetworkName")})
 
 
 def network_url_protocol(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct network URL with its protocol class and row count."""
     return _per_distinct(typed_rows(spark, folder), "NetworkURL", {"protocol": url_protocol("NetworkURL")})
 
 
 def network_url_prefix_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct network URL labelled by its first five characters, with its row count."""
     return _per_distinct(typed_rows(spark, folder), "NetworkURL", {"label": prefix_label("NetworkURL")})
 
 
@@ -325,6 +333,7 @@ def integer_columns(df: DataFrame) -> DataFrame:
 
 
 def integer_columns_select(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed rows reduced to their 32-bit integer columns, the column types reported."""
     return integer_columns(typed_rows(spark, folder).drop("feed_name", "line_no"))
 
 
@@ -344,6 +353,7 @@ def inferred_csv(lines: DataFrame) -> DataFrame:
 
 
 def insurance_inferred_csv_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed lines read as CSV with header names and inferred column types."""
     return inferred_csv(feed_lines(spark, folder))
 
 
@@ -423,11 +433,13 @@ def enrich(typed: DataFrame, states: DataFrame, customers: DataFrame, spark: Spa
 
 
 def enriched(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed feed rows enriched and joined to the complete states and customers of the mixed file."""
     lines = mixed.mixed_lines(spark, folder)
     return enrich(typed_rows(spark, folder), mixed.complete_states(lines), mixed.complete_customers(lines), spark)
 
 
 def insurance_enrich(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched insurance rows (keys, cleaned names, dates, protocol, state, customer)."""
     return enriched(spark, folder)
 
 
@@ -439,6 +451,7 @@ def run_enrichment(spark: SparkSession, input_folder: str, output_folder: str) -
 
 
 def insurance_export_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched rows saved as exactly one Parquet file and read back."""
     return run_enrichment(spark, folder, f"{work_dir(spark, 'insurance_parquet')}/enriched")
 
 
@@ -467,6 +480,7 @@ def protocol_profile(enriched_rows: DataFrame) -> DataFrame:
 
 
 def insurance_protocol_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean age and row count per URL protocol class, largest count first."""
     return protocol_profile(enriched(spark, folder))
 
 

@@ -149,6 +149,7 @@ def customer_extract(spark: SparkSession, target: JdbcTarget, table: str = "RETA
 
 
 def customer_extract_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the customers into the database, then extract three columns with a query run there."""
     target = JdbcTarget.from_session(spark)
     retail_customers_to_database(spark, folder, "RETAIL_CUSTOMERS_X", target)
     return customer_extract(spark, target, "RETAIL_CUSTOMERS_X")
@@ -168,6 +169,7 @@ def copy_table_to_catalog(spark: SparkSession, target: JdbcTarget, source_table:
 
 
 def retail_table_copy_to_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the transactions into the database, then copy the whole table to a catalog table."""
     target = JdbcTarget.from_session(spark)
     out = work_dir(spark, "txn_copy")
     retail_txns_to_database(spark, folder, "RETAIL_TXNS_COPYSRC", target)
@@ -187,6 +189,7 @@ def customer_conflicts(customers: DataFrame) -> DataFrame:
 
 
 def retail_customer_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids loaded with more than one distinct version."""
     return customer_conflicts(read_table(spark, folder, "retail_customers"))
 
 
@@ -208,6 +211,7 @@ def duplicate_txns(txns: DataFrame) -> DataFrame:
 
 
 def retail_duplicate_txns(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction ids with several rows, and whether the rows agree."""
     return duplicate_txns(read_table(spark, folder, "retail_txns"))
 
 
@@ -262,6 +266,7 @@ def run_txn_validation(txns: DataFrame, quarantine_path: str) -> tuple[DataFrame
 
 
 def retail_txn_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid typed transactions; invalid rows go to a quarantine folder with their reason."""
     out = work_dir(spark, "txn_validation")
     valid, counts = run_txn_validation(read_table(spark, folder, "retail_txns"), f"{out}/quarantine")
     log.info("transaction validation: %(valid)d valid rows, %(invalid)d quarantined", counts)
@@ -307,6 +312,7 @@ def unmatched_txns(txns: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def retail_unmatched_txns(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions per customer id that matches no customer (NULL ids included)."""
     return unmatched_txns(read_table(spark, folder, "retail_txns"), read_table(spark, folder, "retail_customers"))
 
 
@@ -338,6 +344,7 @@ def top_products_by_state(txns: DataFrame, k: int = 5) -> DataFrame:
 
 
 def retail_top_products_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best-selling products of each state."""
     return top_products_by_state(read_table(spark, folder, "retail_txns"))
 
 
@@ -363,6 +370,7 @@ def customer_totals(txns: DataFrame) -> DataFrame:
 
 
 def retail_customer_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions, total amount and first and last date per customer."""
     return customer_totals(read_table(spark, folder, "retail_txns"))
 
 
@@ -385,6 +393,7 @@ def monthly_category_rollup(txns: DataFrame) -> DataFrame:
 
 
 def retail_monthly_category_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales by month and category with month subtotals and a grand total."""
     return monthly_category_rollup(read_table(spark, folder, "retail_txns"))
 
 
@@ -406,6 +415,7 @@ def state_customers_approx(txns: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def retail_state_customers_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct customers per state."""
     return state_customers_approx(read_table(spark, folder, "retail_txns"))
 
 
@@ -425,6 +435,7 @@ def amount_quantiles_approx(txns: DataFrame, accuracy: int = 10000) -> DataFrame
 
 
 def retail_amount_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of amounts per category."""
     return amount_quantiles_approx(read_table(spark, folder, "retail_txns"))
 
 
@@ -439,6 +450,7 @@ def payment_mix(txns: DataFrame) -> DataFrame:
 
 
 def retail_payment_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of transactions per normalised payment type in each state."""
     return payment_mix(read_table(spark, folder, "retail_txns"))
 
 
@@ -465,6 +477,7 @@ def rolling_state_sales(txns: DataFrame, days: int = 7) -> DataFrame:
 
 
 def retail_rolling_state_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily sales per state with their trailing seven-day total."""
     return rolling_state_sales(read_table(spark, folder, "retail_txns"))
 
 

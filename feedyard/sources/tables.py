@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of the Parquet table ``name`` inside ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

@@ -77,6 +77,7 @@ def append_once_to_database(batch: DataFrame, batch_id: int, target: JdbcTarget,
 
 
 def read_database_rows(spark: SparkSession, target: JdbcTarget, table: str, keep_batch: bool = False) -> DataFrame:
+    """Rows of a table written by :func:`append_once_to_database`, without the bookkeeping columns."""
     from feedyard.sources.jdbc import read_jdbc_table
 
     rows = read_jdbc_table(spark, target, table)

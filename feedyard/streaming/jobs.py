@@ -77,6 +77,7 @@ def to_database(sdf: DataFrame, run: Run, target: JdbcTarget, table: str, stamp:
 
 
 def load_time(_batch_id):
+    """Stamp for the time a micro-batch is written."""
     return F.current_timestamp()
 
 
@@ -167,6 +168,7 @@ def dedup_txns(typed: DataFrame) -> DataFrame:
 
 
 def deduplicated_txns(spark: SparkSession, folder: str, run: Run, max_files: int | None = None) -> DataFrame:
+    """Run the deduplicating stream for ``run`` and return one row per transaction id."""
     typed = P.typed_txns(broker_stream(spark, folder, TXN_TOPIC, max_files=max_files))
     return to_upserts(dedup_txns(typed), run, ["txnid"])
 
@@ -294,6 +296,7 @@ def movie_stream_enrich(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def movie_stream_to_database(spark: SparkSession, folder: str, target: JdbcTarget | None = None) -> DataFrame:
+    """Parsed movie lines appended batch by batch to a database table with their load time."""
     run = Run(spark, "movie_db")
     rows = P.movies(stream_table(spark, folder, "movie_lines"))
     table = f"MOVIES_{run.suffix.upper()}"
@@ -333,6 +336,7 @@ def word_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def word_counts(lines: DataFrame) -> DataFrame:
+    """Occurrences per token (word) of the lines."""
     return P.line_tokens(lines, keep=()).groupBy(F.col("token").alias("word")).agg(F.count("*").alias("count"))
 
 
@@ -356,6 +360,7 @@ WINDOW_LENGTH, WINDOW_SLIDE, WINDOW_OFFSET = "15 seconds", "10 seconds", "5 seco
 
 
 def sliding_windows(ts_col: str = "arrived"):
+    """The 15-second windows every 10 seconds, offset by 5 seconds, of an arrival time."""
     return F.window(ts_col, WINDOW_LENGTH, WINDOW_SLIDE, WINDOW_OFFSET)
 
 
