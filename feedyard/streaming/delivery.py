@@ -95,10 +95,14 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
 
 
 def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The last kept batch of a complete-mode query: the whole result as of its last batch."""
+    """The last kept batch of a complete-mode query: the whole result as of its last batch.
+
+    The latest batch id comes from the partition column alone (no data columns are read), and
+    the filter on it prunes every other batch folder from the scan.
+    """
     kept = read_batches(spark, path)
-    last = kept.agg(F.max(BATCH_COL).alias("_last"))
-    return kept.join(last, kept[BATCH_COL] == last["_last"]).drop(BATCH_COL, "_last")
+    last = kept.agg(F.max(BATCH_COL)).first()[0]
+    return kept.filter(F.col(BATCH_COL) == F.lit(last)).drop(BATCH_COL)
 
 
 def latest_per_key(spark: SparkSession, path: str, keys) -> DataFrame:
