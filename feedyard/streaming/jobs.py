@@ -9,6 +9,7 @@ query restarts where it left off and a retried micro-batch is delivered once.
 from __future__ import annotations
 
 import math
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,10 +52,16 @@ def to_files(sdf: DataFrame, run: Run, fmt: str = "parquet", **options) -> DataF
     return run.spark.read.format(fmt).load(run.output) if fmt == "parquet" else None
 
 
+def _nothing_kept(run: Run) -> bool:
+    return run.output.startswith("/") and not os.path.exists(run.output)
+
+
 def to_snapshots(sdf: DataFrame, run: Run, mode: str = "complete") -> DataFrame:
     """Keep every micro-batch's result in its own folder; return the last (complete mode)."""
     writer = sdf.writeStream.outputMode(mode).foreachBatch(lambda df, i: keep_batch(df, i, run.output))
     run_to_end(writer, run.checkpoint)
+    if _nothing_kept(run):
+        return run.spark.createDataFrame([], sdf.schema)
     return latest_snapshot(run.spark, run.output)
 
 
@@ -62,6 +69,8 @@ def to_upserts(sdf: DataFrame, run: Run, keys, mode: str = "update") -> DataFram
     """Upsert every micro-batch by ``keys`` (a later batch replaces its keys' rows)."""
     writer = sdf.writeStream.outputMode(mode).foreachBatch(lambda df, i: keep_batch(df, i, run.output))
     run_to_end(writer, run.checkpoint)
+    if _nothing_kept(run):
+        return run.spark.createDataFrame([], sdf.schema)
     return latest_per_key(run.spark, run.output, keys)
 
 

@@ -157,3 +157,12 @@ def test_database_stream_neither_loses_nor_repeats_on_restart(spark, scratch):
     assert result.count() == 3
     assert [c for c in result.columns] == ["txnid", "txndate", "txncustid", "txnamt", "txncategory", "txnproduct",
                                            "txncity", "txnstate", "txnpaytype", "load_ts"]
+
+
+def test_empty_input_gives_empty_results(spark, scratch):
+    folder = os.path.join(scratch, "tables")
+    spark.createDataFrame([], "line_id bigint, arrived timestamp, value string").write.parquet(
+        os.path.join(folder, "word_lines.parquet"))
+    assert jobs.word_running_count(spark, folder).count() == 0
+    messages(spark, [("marks", 0, 0, "1,a,1,2,3")]).write.parquet(os.path.join(folder, "broker_messages.parquet"))
+    assert jobs.txn_stream_dedup(spark, folder).count() == 0
