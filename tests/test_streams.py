@@ -166,3 +166,21 @@ def test_empty_input_gives_empty_results(spark, scratch):
     assert jobs.word_running_count(spark, folder).count() == 0
     messages(spark, [("marks", 0, 0, "1,a,1,2,3")]).write.parquet(os.path.join(folder, "broker_messages.parquet"))
     assert jobs.txn_stream_dedup(spark, folder).count() == 0
+
+
+def test_retry_after_partial_commit_completes_without_duplicates(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from feedyard.sources.jdbc import write_jdbc
+
+    table = "PARTIAL_" + os.path.basename(scratch).replace("-", "_").upper()
+    batch = spark.createDataFrame([(i % 3, f"v{i}") for i in range(40)], "k int, v string").repartition(4)
+    # What a first attempt would have committed before failing: the rows of two partitions only.
+    tagged = batch.withColumn("_batch", F.lit(7).cast("long")).withColumn("_row", F.monotonically_increasing_id())
+    write_jdbc(tagged.filter(F.spark_partition_id() < 2), DERBY, table, mode="append")
+    partial = read_jdbc_table(spark, DERBY, table).count()
+    assert 0 < partial < 40
+    append_once_to_database(batch, 7, DERBY, table)
+    rows = read_jdbc_table(spark, DERBY, table)
+    assert rows.count() == 40
+    assert rows.select("_row").distinct().count() == 40
