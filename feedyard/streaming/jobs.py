@@ -467,7 +467,8 @@ SELECT concat_ws(',', COALESCE(Studid, 'null'), COALESCE(StudName, 'null'), COAL
 FROM p
 """
 RUNNING_SUM_SQL = MARKS_SQL + """
-SELECT Studid, StudName, SUM(CASE WHEN regexp_full_match(Mark1, '-?[0-9]+') THEN TRY_CAST(Mark1 AS BIGINT) END) AS total_mark1,
+SELECT Studid, StudName,
+       CAST(SUM(CASE WHEN regexp_full_match(Mark1, '-?[0-9]+') THEN TRY_CAST(Mark1 AS BIGINT) END) AS BIGINT) AS total_mark1,
        COUNT(*) AS messages
 FROM p GROUP BY Studid, StudName
 """
@@ -506,7 +507,7 @@ TXN_STATE_TOTALS_SQL = TXN_FIELDS_SQL + """
 SELECT state, COUNT(*) AS txns, CAST(SUM(amount) AS DECIMAL(22,2)) AS amount FROM dedup GROUP BY state
 """
 TXN_LATENESS_SQL = TXN_FIELDS_SQL + """
-SELECT CAST(timestamp AS DATE) AS broker_date, COUNT(*) AS messages,
+SELECT CAST(timezone('UTC', timestamp) AS DATE) AS broker_date, COUNT(*) AS messages,
        COUNT(*) FILTER (WHERE lag > 3600) AS late, COUNT(*) FILTER (WHERE event_time IS NULL) AS unparsed,
        MAX(lag) AS max_lag
 FROM (SELECT timestamp, event_time,
@@ -531,7 +532,7 @@ SELECT DISTINCT key AS txnid, txndate, txncustid AS custid, amount AS amt, categ
        paymenttype AS paytype FROM found
 """
 LOOKUP_HIT_RATE_SQL = LOOKUP_KEYS_SQL + """
-SELECT date_trunc('hour', timestamp) AS hour_start, COUNT(*) AS keys, COUNT(txnid) AS hits,
+SELECT date_trunc('hour', timezone('UTC', timestamp)) AS hour_start, COUNT(*) AS keys, COUNT(txnid) AS hits,
        COUNT(*) - COUNT(txnid) AS misses, COUNT(txnid) / COUNT(*) AS hit_rate
 FROM found GROUP BY 1
 """
