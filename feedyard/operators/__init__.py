@@ -1,0 +1,2 @@
+"""DataFrame-in, DataFrame-out steps shared by the jobs: feed line rules, size-checked joins,
+single evaluation of expensive expressions, connected components."""

@@ -1,0 +1 @@
+"""Writers: delimited text, CSV, JSON lines, Parquet and catalog tables."""

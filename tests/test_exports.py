@@ -39,3 +39,17 @@ def test_single_parquet_file_and_catalog_append(spark):
     assert out.count() == insurance.enriched(spark, folder).count()
     once = insurance.insurance_catalog_append(spark, folder).count()
     assert once == insurance.cleaned_frame(insurance.typed_rows(spark, folder)).count()
+
+
+def test_csv_files_read_declared_inferred_and_by_position(spark, scratch):
+    from feedyard.sources.csv import read_csv
+
+    path = os.path.join(scratch, "plain")
+    rows = [(1, "a", 2.5), (2, "b", None)]
+    spark.createDataFrame(rows, "n int, s string, x double").write.option("header", False).csv(path)
+    declared = read_csv(spark, path, schema="n int, s string, x double")
+    assert sorted(map(tuple, declared.collect()), key=repr) == sorted(rows, key=repr)
+    inferred = read_csv(spark, path, infer=True)
+    assert [t for _, t in inferred.dtypes] == ["int", "string", "double"]
+    named = read_csv(spark, path, names=["n", "s", "x"])
+    assert named.columns == ["n", "s", "x"] and all(t == "string" for _, t in named.dtypes)
