@@ -127,9 +127,13 @@ def run_feed_cleanse(spark: SparkSession, lines: DataFrame, output_dir: str,
 
     Returns the distinct records.
     """
-    # Kept once for the five outputs; the split fields are recomputed (cheap) rather than stored.
-    classified = fl.classify_lines(lines).drop("fields").persist()
-    classified = classified.withColumn("fields", split_fields("value"))
+    # Every line is classified once and written, partitioned by class, to the shared folder:
+    # each output then reads only its class and columns (the audit reads two small columns),
+    # and a lost executor never forces the classification to run again.
+    staged = f"{work_dir(spark, 'cleanse-lines')}/classified"
+    to_stage = fl.classify_lines(lines).drop("fields")
+    to_stage.write.partitionBy("kind").parquet(staged)
+    classified = spark.read.schema(to_stage.schema).parquet(staged).withColumn("fields", split_fields("value"))
     rej = fl.rejects(classified)
     write_lines(rej, f"{output_dir}/rejects", columns=["value"])
     write_lines(rej, f"{output_dir}/reject_summary", columns=["field_count", "first_field"])
@@ -138,7 +142,6 @@ def run_feed_cleanse(spark: SparkSession, lines: DataFrame, output_dir: str,
     recs = fl.feed_records(classified)
     write_lines(recs, f"{output_dir}/merged", columns=FEED_COLUMNS)
     distinct_records(recs).write.mode("overwrite").parquet(f"{output_dir}/distinct")
-    classified.unpersist()
     distinct = spark.read.parquet(f"{output_dir}/distinct")
     write_by_business_date(distinct, f"{output_dir}/by_date", split_dates)
     return distinct

@@ -252,16 +252,26 @@ def split_valid_txns(txns: DataFrame):
 
 
 def run_txn_validation(txns: DataFrame, quarantine_path: str) -> tuple[DataFrame, dict]:
-    """Write invalid rows with their reason to ``quarantine_path``; return valid rows and counts."""
-    checked = validate_txns(txns).persist()
-    valid = checked.filter(F.col("reason").isNull()).select(
+    """Write invalid rows with their reason to ``quarantine_path``; return valid rows and counts.
+
+    Every row is checked once and written, partitioned by validity, to the shared folder; the
+    quarantine, the counts and the valid rows each read their own partition.
+    """
+    spark = txns.sparkSession
+    staged = f"{work_dir(spark, 'txn-checked')}/checked"
+    status = F.when(F.col("reason").isNull(), "valid").otherwise("invalid")
+    to_stage = validate_txns(txns).withColumn("_status", status)
+    to_stage.write.partitionBy("_status").parquet(staged)
+    checked = spark.read.schema(to_stage.schema).parquet(staged)
+    invalid = checked.filter(F.col("_status") == "invalid").select(*TXN_COLUMNS, "reason")
+    write_csv(invalid, quarantine_path, header=True)
+    counts = {"valid": 0, "invalid": 0}
+    for row in checked.groupBy("_status").count().collect():
+        counts[row["_status"]] = row["count"]
+    valid = checked.filter(F.col("_status") == "valid").select(
         F.col("_txnid").alias("txnid"), F.col("_txndate").alias("txndate"), F.col("_custid").alias("custid"),
         F.col("_txnamt").alias("txnamt"), "product", "category", "city", "state", "ptype",
     )
-    invalid = checked.filter(F.col("reason").isNotNull()).select(*TXN_COLUMNS, "reason")
-    write_csv(invalid, quarantine_path, header=True)
-    counts = checked.agg(F.count_if(F.col("reason").isNull()).alias("valid"),
-                         F.count_if(F.col("reason").isNotNull()).alias("invalid")).first().asDict()
     return valid, counts
 
 

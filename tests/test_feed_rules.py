@@ -155,3 +155,8 @@ def test_cleanse_job_from_text_files_matches_table_path(spark, scratch):
     by_date = spark.read.parquet(os.path.join(out, "by_date"))
     assert by_date.filter(F.col("BusinessDate") == "2019-10-02").count() == 2
     assert spark.read.text(os.path.join(out, "merged")).count() == 5
+
+
+def test_cleanse_job_on_empty_input(spark, scratch):
+    empty = spark.createDataFrame([], "feed_name string, line_no bigint, value string")
+    assert insurance.run_feed_cleanse(spark, empty, os.path.join(scratch, "out")).count() == 0
