@@ -214,6 +214,19 @@ def insurance_issuer_counts(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_records(records(spark, folder)).groupBy("IssuerId").agg(F.count("*").alias("records"))
 
 
+def issuer_share(recs: DataFrame) -> DataFrame:
+    """Records per issuer id (repeats kept) and their share of all records, to spot issuers that
+    hold a large part of the feed before partitioning work by issuer."""
+    per_issuer = recs.groupBy("IssuerId").agg(F.count("*").alias("records"))
+    total = per_issuer.agg(F.sum("records")).first()[0] or 0
+    return per_issuer.withColumn("share", F.col("records") / F.lit(total).cast("double"))
+
+
+def insurance_issuer_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each issuer id's number of clean records over all files and its share of them."""
+    return issuer_share(records(spark, folder))
+
+
 def issuer_id_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Issuer ids linked through records pairing IssuerId with IssuerId2, grouped transitively."""
     pairs = records(spark, folder).select(F.col("IssuerId").alias("src"), F.col("IssuerId2").alias("dst")).distinct()
@@ -582,6 +595,9 @@ SELECT {FEED_COLUMN_LIST_SQL}, COUNT(*) AS occurrences FROM records GROUP BY ALL
 BY_BUSINESS_DATE_SQL = CLASSIFIED_LINES_SQL + f"""
 SELECT DISTINCT {FEED_COLUMN_LIST_SQL} FROM records WHERE BusinessDate IN (DATE '2019-10-01', DATE '2019-10-02')
 """
+ISSUER_SHARE_SQL = CLASSIFIED_LINES_SQL + """
+SELECT IssuerId, COUNT(*) AS records, COUNT(*) / SUM(COUNT(*)) OVER () AS share FROM records GROUP BY IssuerId
+"""
 ISSUER_COUNTS_SQL = CLASSIFIED_LINES_SQL + f"""
 SELECT IssuerId, COUNT(*) AS records FROM (SELECT DISTINCT {FEED_COLUMN_LIST_SQL} FROM records) GROUP BY IssuerId
 """
