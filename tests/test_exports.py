@@ -53,3 +53,11 @@ def test_csv_files_read_declared_inferred_and_by_position(spark, scratch):
     assert [t for _, t in inferred.dtypes] == ["int", "string", "double"]
     named = read_csv(spark, path, names=["n", "s", "x"])
     assert named.columns == ["n", "s", "x"] and all(t == "string" for _, t in named.dtypes)
+
+
+def test_catalog_append_twice_holds_rows_twice(spark, scratch):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    path = os.path.join(scratch, "insurance_table")
+    once = insurance.insurance_catalog_append(spark, folder, "insurance_twice_test", path).count()
+    twice = insurance.insurance_catalog_append(spark, folder, "insurance_twice_test", path).count()
+    assert twice == 2 * once > 0
