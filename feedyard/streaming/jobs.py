@@ -213,12 +213,83 @@ def txn_hourly_sales_watermarked(spark: SparkSession, folder: str, delay: str =
     return to_files(hourly_category_sales(deduped), Run(spark, "txn_hourly_wm"))
 
 
+WINNER_DELTA_SCHEMA = "state string, txns long, amounts long, amount decimal(12,2)"
+WINNER_STATE_SCHEMA = "partition int, offset long, state string, amount decimal(12,2)"
+
+
+def winner_deltas(typed: DataFrame) -> DataFrame:
+    """Per transaction id, keep the message with the smallest (partition, offset) in state and
+    emit the change in per-state totals whenever that winner changes: +1 for the new winner's
+    state, -1 for the replaced one's. A later, smaller copy therefore corrects earlier totals.
+
+    Arrow-batched per-key state (``applyInPandasWithState``); the function is self-contained so
+    that executors need nothing but pandas to run it.
+    """
+    def step(key, batches, state):
+        import pandas as pd
+
+        best = state.get if state.exists else None
+        old = best
+        for pdf in batches:
+            first = pdf.sort_values(["partition", "offset"]).iloc[0]
+            candidate = (int(first["partition"]), int(first["offset"]), first["state"], first["amount"])
+            if best is None or candidate[:2] < (best[0], best[1]):
+                best = candidate
+        rows = []
+        if best is not None and (old is None or (best[0], best[1]) != (old[0], old[1])):
+            state.update(best)
+            for sign, win in ((-1, old), (1, best)):
+                if win is None:
+                    continue
+                amount = win[3]
+                has = amount is not None and not pd.isna(amount)
+                rows.append((win[2], sign, sign if has else 0, (amount if sign > 0 else -amount) if has else None))
+        yield pd.DataFrame(rows, columns=["state", "txns", "amounts", "amount"])
+
+    return (
+        typed.select("txnid", "partition", "offset", "state", "amount")
+        .groupBy("txnid")
+        .applyInPandasWithState(step, WINNER_DELTA_SCHEMA, WINNER_STATE_SCHEMA, "append", "NoTimeout")
+    )
+
+
+def apply_state_deltas(batch: DataFrame, batch_id: int, path: str) -> None:
+    """New per-state totals = the totals kept for the previous batch + this batch's deltas.
+
+    Reading the snapshot of the latest *earlier* batch makes a replayed batch write the same
+    snapshot again. States left with no transaction drop out.
+    """
+    spark = batch.sparkSession
+    cols = ["state", "txns", "amounts", "amount"]
+    deltas = batch.groupBy("state").agg(F.sum("txns").alias("txns"), F.sum("amounts").alias("amounts"),
+                                        F.sum(F.coalesce("amount", F.lit(0))).alias("amount"))
+    previous = spark.createDataFrame([], "state string, txns long, amounts long, amount decimal(22,2)")
+    if os.path.exists(path) or not path.startswith("/"):
+        try:
+            kept = read_batches(spark, path).filter(F.col("_batch") < batch_id)
+            last = kept.agg(F.max("_batch")).first()[0]
+            if last is not None:
+                previous = kept.filter(F.col("_batch") == last).select(*cols)
+        except Exception:  # nothing kept yet
+            pass
+    merged = previous.unionByName(deltas.select(*cols)).groupBy("state").agg(
+        F.sum("txns").alias("txns"), F.sum("amounts").alias("amounts"),
+        F.sum("amount").cast("decimal(22,2)").alias("amount"))
+    keep_batch(merged.filter(F.col("txns") != 0), batch_id, path)
+
+
 def txn_state_running_totals(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """Transactions and amount per state since the start; every batch re-emits all states."""
-    typed = P.typed_txns(broker_stream(spark, folder, TXN_TOPIC, max_files=max_files)).dropDuplicates(["txnid"])
-    totals = typed.groupBy("state").agg(F.count("*").alias("txns"),
-                                        F.sum("amount").cast("decimal(22,2)").alias("amount"))
-    return to_snapshots(totals, Run(spark, "txn_states"))
+    """Transactions and amount per state since the start, each transaction id counted once by
+    its smallest (partition, offset) copy; every batch writes the totals of all states seen."""
+    run = Run(spark, "txn_states")
+    typed = P.typed_txns(broker_stream(spark, folder, TXN_TOPIC, max_files=max_files))
+    writer = winner_deltas(typed).writeStream.outputMode("append").foreachBatch(
+        lambda df, i: apply_state_deltas(df, i, run.output))
+    run_to_end(writer, run.checkpoint)
+    if _nothing_kept(run):
+        return spark.createDataFrame([], "state string, txns long, amount decimal(22,2)")
+    totals = latest_snapshot(spark, run.output)
+    return totals.select("state", "txns", F.when(F.col("amounts") > 0, F.col("amount")).alias("amount"))
 
 
 def txn_message_lateness(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:

@@ -184,3 +184,26 @@ def test_retry_after_partial_commit_completes_without_duplicates(spark, scratch)
     rows = read_jdbc_table(spark, DERBY, table)
     assert rows.count() == 40
     assert rows.select("_row").distinct().count() == 40
+
+
+def test_running_totals_move_to_the_smallest_copy_across_restarts(spark, scratch):
+    # Made-up transaction messages: the copy in the smaller partition arrives in a later batch.
+    folder = os.path.join(scratch, "tables")
+    table = os.path.join(folder, "broker_messages.parquet")
+    messages(spark, [("txns", 1, 5, "7,2020-03-02 11:00:00,1,10.00,Games,Ball,Town,Ohio,cash"),
+                     ("txns", 1, 6, "8,2020-03-02 11:00:00,1,N/A,Games,Ball,Town,Iowa,cash")]).write.parquet(table)
+    run = jobs.Run(spark, "totals_restart")
+
+    def totals():
+        jobs.run_to_end(
+            jobs.winner_deltas(jobs.P.typed_txns(jobs.broker_stream(spark, folder, "txns"))).writeStream
+            .outputMode("append").foreachBatch(lambda df, i: jobs.apply_state_deltas(df, i, run.output)),
+            run.checkpoint)
+        snap = jobs.latest_snapshot(spark, run.output)
+        return {r.state: (r.txns, None if r.amounts == 0 else str(r.amount)) for r in snap.collect()}
+
+    assert totals() == {"Ohio": (1, "10.00"), "Iowa": (1, None)}
+    messages(spark, [("txns", 0, 9, "7,2020-03-02 11:00:00,1,3.00,Games,Ball,Town,Utah,cash"),
+                     ("txns", 1, 7, "7,2020-03-02 11:00:00,1,99.00,Games,Ball,Town,Ohio,cash")]) \
+        .write.mode("append").parquet(table)
+    assert totals() == {"Utah": (1, "3.00"), "Iowa": (1, None)}
