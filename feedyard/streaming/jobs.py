@@ -231,18 +231,18 @@ def winner_deltas(typed: DataFrame) -> DataFrame:
         best = state.get if state.exists else None
         old = best
         for pdf in batches:
-            first = pdf.sort_values(["partition", "offset"]).iloc[0]
-            candidate = (int(first["partition"]), int(first["offset"]), first["state"], first["amount"])
-            if best is None or candidate[:2] < (best[0], best[1]):
-                best = candidate
+            for row in zip(pdf["partition"].tolist(), pdf["offset"].tolist(), pdf["state"].tolist(),
+                           pdf["amount"].tolist()):
+                if best is None or (row[0], row[1]) < (best[0], best[1]):
+                    best = row
+        if best is None or (old is not None and (best[0], best[1]) == (old[0], old[1])):
+            return
+        state.update((int(best[0]), int(best[1]), best[2], best[3]))
         rows = []
-        if best is not None and (old is None or (best[0], best[1]) != (old[0], old[1])):
-            state.update(best)
-            for sign, win in ((-1, old), (1, best)):
-                if win is None:
-                    continue
+        for sign, win in ((-1, old), (1, best)):
+            if win is not None:
                 amount = win[3]
-                has = amount is not None and not pd.isna(amount)
+                has = amount is not None and amount == amount
                 rows.append((win[2], sign, sign if has else 0, (amount if sign > 0 else -amount) if has else None))
         yield pd.DataFrame(rows, columns=["state", "txns", "amounts", "amount"])
 
@@ -278,11 +278,23 @@ def apply_state_deltas(batch: DataFrame, batch_id: int, path: str) -> None:
     keep_batch(merged.filter(F.col("txns") != 0), batch_id, path)
 
 
-def txn_state_running_totals(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """Transactions and amount per state since the start, each transaction id counted once by
-    its smallest (partition, offset) copy; every batch writes the totals of all states seen."""
+def txn_state_running_totals(spark: SparkSession, folder: str, max_files: int | None = None,
+                             exact: bool = False) -> DataFrame:
+    """Transactions and amount per state since the start, each transaction id counted once;
+    every batch re-emits the totals of all states seen so far, and a restart continues them.
+
+    By default a native streaming deduplication keeps the first copy of each id: exact whenever
+    the messages sharing an id are redeliveries of one message (same value, later offset), and
+    fully incremental. With ``exact`` the copy with the smallest (partition, offset) counts even
+    when different messages share an id and a smaller one arrives in a later batch; that keeps
+    per-id state in Python (:func:`winner_deltas`), which costs far more per id.
+    """
     run = Run(spark, "txn_states")
     typed = P.typed_txns(broker_stream(spark, folder, TXN_TOPIC, max_files=max_files))
+    if not exact:
+        totals = typed.dropDuplicates(["txnid"]).groupBy("state").agg(
+            F.count("*").alias("txns"), F.sum("amount").cast("decimal(22,2)").alias("amount"))
+        return to_snapshots(totals, run)
     writer = winner_deltas(typed).writeStream.outputMode("append").foreachBatch(
         lambda df, i: apply_state_deltas(df, i, run.output))
     run_to_end(writer, run.checkpoint)
