@@ -69,3 +69,16 @@ def test_rate_rows_follow_table_size(spark):
     assert len(rows) >= 3 * per_batch
     assert sorted(r.value for r in rows) == list(range(len(rows)))
     assert all(r.load_date == r.timestamp.date() for r in rows)
+
+
+def test_txn_database_rows(spark):
+    df = jobs.txn_stream_to_database(spark, folder())
+    assert df.filter("load_ts IS NULL").count() == 0
+    sql = jobs.TXN_FIELDS_SQL + r"""
+SELECT CASE WHEN regexp_full_match(f[1], '-?[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END AS txnid, f[2] AS txndate,
+       CASE WHEN regexp_full_match(f[3], '-?[0-9]+') THEN TRY_CAST(f[3] AS BIGINT) END AS txncustid,
+       CASE WHEN regexp_full_match(f[4], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(f[4] AS FLOAT) END AS txnamt,
+       f[5] AS txncategory, f[6] AS txnproduct, f[7] AS txncity, f[8] AS txnstate, f[9] AS txnpaytype
+FROM txn
+"""
+    assert oracle.rows_of_spark(df.drop("load_ts")) == oracle.rows_of_sql(oracle.duck(folder()), sql)
