@@ -204,6 +204,24 @@ def txn_hourly_category_sales(spark: SparkSession, folder: str) -> DataFrame:
     return hourly_category_sales(deduplicated_txns(spark, folder, Run(spark, "txn_hourly")))
 
 
+def hourly_customer_sales(txns: DataFrame) -> DataFrame:
+    """Transactions and amount per whole UTC hour of event time and customer id (as written)."""
+    w = F.window("event_time", "1 hour")
+    return (
+        txns.filter(F.col("event_time").isNotNull())
+        .groupBy(w.alias("w"), "custid")
+        .agg(F.count("*").alias("txns"), F.sum("amount").cast("decimal(22,2)").alias("amount"))
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "custid",
+                "txns", "amount")
+    )
+
+
+def txn_customer_hourly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly sales per customer over the deduplicated transaction stream; a customer holding a
+    large share of the stream is summed map-side before the shuffle, like any other."""
+    return hourly_customer_sales(deduplicated_txns(spark, folder, Run(spark, "txn_customer_hourly")))
+
+
 def txn_hourly_sales_watermarked(spark: SparkSession, folder: str, delay: str = "1 hour") -> DataFrame:
     """Hourly sales per category in append mode: a window is final once the event-time
     watermark (latest event time minus ``delay``) passes its end; messages later than that are
@@ -586,6 +604,11 @@ SELECT date_trunc('hour', event_time) AS window_start, date_trunc('hour', event_
        category, COUNT(*) AS txns, CAST(SUM(amount) AS DECIMAL(22,2)) AS amount
 FROM dedup WHERE event_time IS NOT NULL GROUP BY ALL
 """
+TXN_CUSTOMER_HOURLY_SQL = TXN_FIELDS_SQL + """
+SELECT date_trunc('hour', event_time) AS window_start, date_trunc('hour', event_time) + INTERVAL 1 HOUR AS window_end,
+       custid, COUNT(*) AS txns, CAST(SUM(amount) AS DECIMAL(22,2)) AS amount
+FROM dedup WHERE event_time IS NOT NULL GROUP BY ALL
+"""
 TXN_STATE_TOTALS_SQL = TXN_FIELDS_SQL + """
 SELECT state, COUNT(*) AS txns, CAST(SUM(amount) AS DECIMAL(22,2)) AS amount FROM dedup GROUP BY state
 """
