@@ -52,3 +52,21 @@ def test_feed_lines_are_never_shuffled(spark):
     text = plan_text(insurance.insurance_cleanse_audit(spark, folder()))
     assert text.count("hashpartitioning(feed_name") <= 1
     assert "SortMergeJoin" not in text
+
+
+def test_default_stream_plans_run_no_python(spark):
+    from feedyard.streaming import jobs
+    from feedyard.streaming import parsing as P
+    from feedyard.streaming.sources import broker_stream, stream_table
+
+    typed = P.typed_txns(broker_stream(spark, folder(), "txns"))
+    plans = [
+        jobs.dedup_txns(typed),
+        typed.dropDuplicates(["txnid"]).groupBy("state").count(),
+        jobs.word_counts(stream_table(spark, folder(), "word_lines")),
+        P.books(stream_table(spark, folder(), "book_lines")),
+    ]
+    for sdf in plans:
+        text = plan_text(sdf)
+        for bad in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas"):
+            assert bad not in text
