@@ -3,7 +3,7 @@
 Min-label propagation with pointer jumping, all as DataFrame joins and aggregations:
 
 1. nodes linked only to themselves are their own group and never enter the iteration;
-2. every other node starts with its own id as label;
+2. every other node starts with the smallest id among itself and its neighbours;
 3. each round, a node takes the smallest label among itself and its neighbours;
 4. then it jumps to its label's label, which halves chains so long paths converge in a
    logarithmic number of rounds instead of one round per hop.
@@ -35,7 +35,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
         .filter(F.col("a") != F.col("b")).distinct()
     ).checkpoint()
-    labels = links.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
+    # Start each linked node at the smallest of itself and its neighbours: one round saved.
+    labels = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("_nb")).select(
+        "node", F.least(F.col("node"), F.col("_nb")).alias("label")).checkpoint()
     total = _label_sum(labels)
 
     for _ in range(max_rounds):
