@@ -10,9 +10,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from urllib.parse import urlparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and partition counts from
 # runtime sizes (broadcast only when the built side is measured small, split skewed partitions),
@@ -67,30 +66,55 @@ def build_session(master: str | None = None, app_name: str = "feedyard", conf: d
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session.
+    """The shared checkpoint folder of the session, with its scheme as configured.
 
     Read from ``spark.checkpoint.dir`` (session conf or the context's checkpoint dir). Only a
     local-mode session without it gets a private temporary folder; on a cluster a missing setting
     is an error, since a machine-local folder is not visible to other executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or None
     context_dir = spark.sparkContext.getCheckpointDir()
-    if not root and context_dir:
-        root = context_dir
+    root = spark.conf.get("spark.checkpoint.dir", None) or context_dir
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="feedyard-")
+        root = f"file://{tempfile.mkdtemp(prefix='feedyard-')}"
     if context_dir is None:
         spark.sparkContext.setCheckpointDir(root)
-    if root.startswith("file:"):
-        root = urlparse(root).path
     return root.rstrip("/")
 
 
+def _hadoop(spark: SparkSession, path: str):
+    """The Hadoop path object of ``path`` and the file system it lies on."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its own file system, local or not."""
+    target, system = _hadoop(spark, path)
+    return system.exists(target)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on its own file system, local or not."""
+    target, system = _hadoop(spark, path)
+    return system.exists(target) and system.getFileStatus(target).isDirectory()
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder under the shared checkpoint folder for one run of a job."""
     path = f"{checkpoint_root(spark)}/feedyard/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/"):
-        os.makedirs(path, exist_ok=True)
+    target, system = _hadoop(spark, path)
+    system.mkdirs(target)
     return path
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh shared folder and return it read back from there.
+
+    For results that several later steps read, or that must not be computed twice: the lineage is
+    cut, and a lost executor costs a reread instead of a recomputation.
+    """
+    folder = f"{work_dir(df.sparkSession, name)}/rows"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -9,7 +9,6 @@ query restarts where it left off and a retried micro-batch is delivered once.
 from __future__ import annotations
 
 import math
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from feedyard.functions.labels import join_fields
 from feedyard.functions.parse import integer_text, utc_date, utc_timestamp
 from feedyard.operators.joins import join_facts
-from feedyard.session import work_dir
+from feedyard.session import path_exists, work_dir
 from feedyard.sinks.files import read_back_csv
 from feedyard.sources.jdbc import JdbcTarget
 from feedyard.sources.tables import read_table, table_path
@@ -53,7 +52,7 @@ def to_files(sdf: DataFrame, run: Run, fmt: str = "parquet", **options) -> DataF
 
 
 def _nothing_kept(run: Run) -> bool:
-    return run.output.startswith("/") and not os.path.exists(run.output)
+    return not path_exists(run.spark, run.output)
 
 
 def to_snapshots(sdf: DataFrame, run: Run, mode: str = "complete") -> DataFrame:
@@ -282,14 +281,11 @@ def apply_state_deltas(batch: DataFrame, batch_id: int, path: str) -> None:
     deltas = batch.groupBy("state").agg(F.sum("txns").alias("txns"), F.sum("amounts").alias("amounts"),
                                         F.sum(F.coalesce("amount", F.lit(0))).alias("amount"))
     previous = spark.createDataFrame([], "state string, txns long, amounts long, amount decimal(22,2)")
-    if os.path.exists(path) or not path.startswith("/"):
-        try:
-            kept = read_batches(spark, path).filter(F.col("_batch") < batch_id)
-            last = kept.agg(F.max("_batch")).first()[0]
-            if last is not None:
-                previous = kept.filter(F.col("_batch") == last).select(*cols)
-        except Exception:  # nothing kept yet
-            pass
+    if path_exists(spark, path):
+        kept = read_batches(spark, path).filter(F.col("_batch") < batch_id)
+        last = kept.agg(F.max("_batch")).first()[0]
+        if last is not None:
+            previous = kept.filter(F.col("_batch") == last).select(*cols)
     merged = previous.unionByName(deltas.select(*cols)).groupBy("state").agg(
         F.sum("txns").alias("txns"), F.sum("amounts").alias("amounts"),
         F.sum("amount").cast("decimal(22,2)").alias("amount"))

@@ -6,11 +6,10 @@ work the same on these and on batch frames.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedyard.session import is_folder
 from feedyard.sources.tables import table_path
 
 # Column layout of a broker message, as a Kafka source delivers it.
@@ -24,7 +23,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | N
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if "://" not in path and os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     # A single-file table: watch its folder for files of that name.
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)

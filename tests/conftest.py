@@ -1,4 +1,5 @@
 import os
+import re
 import sys
 
 import pytest
@@ -28,4 +29,4 @@ def spark():
 def scratch(spark):
     from feedyard.session import work_dir
 
-    return work_dir(spark, "test")
+    return re.sub(r"^file:/+", "/", work_dir(spark, "test"))
