@@ -26,35 +26,37 @@ def _label_sum(labels: DataFrame):
     return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
-    """``(node, group_id, group_size)`` for every node of ``edges``; group_id = smallest node id."""
+def component_labels(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``(node, label)`` for every node linked to another one; label = smallest id of its component.
+
+    Rounds end by themselves: labels only decrease, and a round that moves none is the last.
+    """
     checkpoint_root(edges.sparkSession)
-    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(
-        F.col("a").isNotNull() & F.col("b").isNotNull()).distinct().checkpoint()
-    links = (
-        pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        .filter(F.col("a") != F.col("b")).distinct()
-    ).checkpoint()
+    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(F.col("a") != F.col("b"))
+    links = pairs.union(pairs.select("b", "a")).distinct().checkpoint()
     # Start each linked node at the smallest of itself and its neighbours: one round saved.
     labels = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("_nb")).select(
         "node", F.least(F.col("node"), F.col("_nb")).alias("label")).checkpoint()
-    total = _label_sum(labels)
-
-    for _ in range(max_rounds):
+    total, before = _label_sum(labels), None
+    while total != before:
         offered = links.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
         relaxed = labels.union(offered).groupBy("node").agg(F.min("label").alias("label"))
         parent = relaxed.select(F.col("node").alias("label"), F.col("label").alias("grand"))
         labels = relaxed.join(parent, "label", "left").select(
             "node", F.least(F.col("label"), F.coalesce("grand", "label")).alias("label")).checkpoint()
-        new_total = _label_sum(labels)
-        if new_total == total:
-            break
-        total = new_total
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct()
-    alone = nodes.join(labels, "node", "left_anti").withColumn("label", F.col("node"))
-    grouped = labels.unionByName(alone)
-    sizes = grouped.groupBy("label").agg(F.count("*").alias("group_size"))
-    return grouped.join(sizes, "label").select("node", F.col("label").alias("group_id"), "group_size")
+        total, before = _label_sum(labels), total
+    return labels
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``(node, group_id, group_size)`` for every node of ``edges``; group_id = smallest node id.
+
+    Sizes are stored before they are joined back, so the join sees a plain table and a group that
+    holds a large share of all nodes can be split over several tasks.
+    """
+    ends = edges.filter(F.col(src).isNotNull() & F.col(dst).isNotNull())
+    nodes = ends.select(F.col(src).alias("node")).union(ends.select(F.col(dst).alias("node"))).distinct()
+    grouped = nodes.join(component_labels(edges, src, dst), "node", "left").select(
+        "node", F.coalesce("label", "node").alias("group_id")).checkpoint()
+    sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size")).checkpoint()
+    return grouped.join(sizes, "group_id").select("node", "group_id", "group_size")
