@@ -47,8 +47,10 @@ def exact_duplicates(
     models = copies.filter(F.col("doc_id").eqNullSafe(F.col("first_id"))).groupBy("hash").agg(
         F.min("text").alias("model"))
     # ``other`` is null for texts equal to the group's model: all of them, unless hashes collide.
-    compared = copies.join(models, "hash").select(
-        "doc_id", "hash", "text_sha256", F.when(F.col("text") != F.col("model"), F.col("text")).alias("other"))
+    # Storing it keeps the join in a stage of its own, where a hot group can be split over tasks.
+    compared = stage(copies.join(models, "hash").select(
+        "doc_id", "hash", "text_sha256", F.when(F.col("text") != F.col("model"), F.col("text")).alias("other")),
+        "exact-dedup-compared")
     classes = compared.groupBy("hash", "other").agg(keep("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     c, k = compared.alias("c"), classes.alias("k")
     same = (F.col("c.hash") == F.col("k.hash")) & F.col("c.other").eqNullSafe(F.col("k.other"))
