@@ -27,31 +27,34 @@ def exact_duplicates(
     stay only if nobody in the group has an id. Repeated rows count each; all rows that carry the
     kept id are ``kept``. An empty table gives an empty result; other columns are ignored.
 
-    Only ids and counts are aggregated, before the shuffle, so a text with very many copies costs
-    one row per task there. Each text then moves once, to meet its group; texts that have no copy
-    are dropped right after that. The comparison joins copies with one representative per
-    group, a join whose hot partitions adaptive execution splits.
+    Only hashes, ids and counts are aggregated, before the shuffle, so a text with very many copies
+    costs one row per task there. Each text then moves once, to meet its group, and those without
+    a copy go no further. What is known per group is stored before it is joined, which lets adaptive
+    execution split a hot group over several tasks, or skip the shuffle.
     """
     text = normalise(F.coalesce(F.col(text_col), F.lit("")))
     rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text")).withColumn("hash", hash_of(F.col("text")))
-    groups = rows.groupBy("hash").agg(keep("doc_id").alias("first_id"), F.count("*").alias("n"))
+    groups = stage(
+        rows.groupBy("hash").agg(keep("doc_id").alias("first_id"), F.count("*").alias("n")).filter("n > 1"),
+        "copy-groups")
     placed = stage(
-        rows.join(groups, "hash").select(
+        rows.join(groups, "hash", "left").select(
             "doc_id", "hash", "first_id", "n", F.sha2("text", 256).alias("text_sha256"),
             F.when(F.col("n") > 1, F.col("text")).alias("text")),
-        "exact-dedup")
+        "copies")
 
-    single = placed.filter("n = 1").select("doc_id", F.col("doc_id").alias("keep_id"), F.col("n").alias("group_size"),
-                                           "text_sha256")
+    single = placed.filter("n IS NULL").select(
+        "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "text_sha256")
     copies = placed.filter("n > 1")
-    models = copies.filter(F.col("doc_id").eqNullSafe(F.col("first_id"))).groupBy("hash").agg(
-        F.min("text").alias("model"))
+    models = stage(copies.filter(F.col("doc_id").eqNullSafe(F.col("first_id"))).groupBy("hash").agg(
+        F.min("text").alias("model")), "copy-models")
     # ``other`` is null for texts equal to the group's model: all of them, unless hashes collide.
-    # Storing it keeps the join in a stage of its own, where a hot group can be split over tasks.
     compared = stage(copies.join(models, "hash").select(
         "doc_id", "hash", "text_sha256", F.when(F.col("text") != F.col("model"), F.col("text")).alias("other")),
-        "exact-dedup-compared")
-    classes = compared.groupBy("hash", "other").agg(keep("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        "copies-compared")
+    classes = stage(
+        compared.groupBy("hash", "other").agg(keep("doc_id").alias("keep_id"), F.count("*").alias("group_size")),
+        "copy-classes")
     c, k = compared.alias("c"), classes.alias("k")
     same = (F.col("c.hash") == F.col("k.hash")) & F.col("c.other").eqNullSafe(F.col("k.other"))
     grouped = c.join(k, same).select("c.doc_id", "k.keep_id", "k.group_size", "c.text_sha256")

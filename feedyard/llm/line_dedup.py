@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard.llm.text import ASCII_SPACE, ascii_lower, content_hash, read_corpus
+from feedyard.session import stage
 
 
 def drop_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -28,10 +29,11 @@ def drop_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     keys = F.transform(lines, lambda line: ascii_lower(F.trim(line, F.lit(ASCII_SPACE))))
     long_enough = F.length("key") >= min_length
 
-    common = (
+    # Stored before it is joined, so that a line found in very many documents can be split.
+    common = stage((
         rows.select(F.explode(F.array_distinct(keys)).alias("key")).filter(long_enough)
         .groupBy(content_hash(F.col("key")).alias("hash")).agg(F.count("*").alias("n_docs"))
-        .filter(F.col("n_docs") >= min_docs).select("hash"))
+        .filter(F.col("n_docs") >= min_docs).select("hash")), "common-lines")
     # A document is known by its id and its text's hash, so repeated ids don't mix their lines.
     drops = (
         rows.select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(keys).alias("pos", "key"))

@@ -103,9 +103,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     prints = stage(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
     labels = component_labels(close_fingerprints(prints, max_distance), "a", "b")
     firsts = prints.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
-    grouped = firsts.join(labels, F.col("bits") == F.col("node"), "left").select(
-        "bits", "first_id", F.coalesce("label", "bits").alias("label"))
-    smallest = grouped.groupBy("label").agg(F.min("first_id").alias("component_id"))
+    grouped = stage(firsts.join(labels, F.col("bits") == F.col("node"), "left").select(
+        "bits", "first_id", F.coalesce("label", "bits").alias("label")), "labelled-fingerprints")
+    smallest = stage(grouped.groupBy("label").agg(F.min("first_id").alias("component_id")), "component-names")
     named = stage(grouped.join(smallest, "label").select("bits", "component_id"), "components")
     return prints.join(named, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
