@@ -1,17 +1,16 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Min-label propagation with pointer jumping, all as DataFrame joins and aggregations:
-
-1. nodes linked only to themselves are their own group and never enter the iteration;
-2. every other node starts with the smallest id among itself and its neighbours;
-3. each round, a node takes the smallest label among itself and its neighbours;
-4. then it jumps to its label's label, which halves chains so long paths converge in a
-   logarithmic number of rounds instead of one round per hop.
-
-Labels only decrease and stop at the component's smallest id, so a round in which the sum of
-all labels did not change moved no label: the Spark driver reads that one number per round. Each
-round's labels are checkpointed to the shared checkpoint folder, cutting the lineage, so a lost
-executor recomputes one round, not all of them.
+The graph is contracted until no edge is left, all as DataFrame joins and aggregations:
+
+1. every linked node points at the smallest id among itself and its neighbours;
+2. nodes jump to what their target points at until all point at a node that points at itself,
+   which halves chains each time, so long paths need a logarithmic number of steps;
+3. edges are moved to those targets, and the ones that then join a node to itself disappear, so
+   a dense group takes part once and is a single node afterwards.
+
+The smallest id of a component always points at itself, so it is what remains and names the
+component. Each step is checkpointed to the shared checkpoint folder, cutting the lineage, so a
+lost executor recomputes one step, not all of them.
 """
 
 from __future__ import annotations
@@ -26,25 +25,33 @@ def _label_sum(labels: DataFrame):
     return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
 
 
-def component_labels(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """``(node, label)`` for every node linked to another one; label = smallest id of its component.
+def _settled(targets: DataFrame) -> DataFrame:
+    """``node, label`` with every label replaced by the one at the end of its chain."""
+    total, before = _label_sum(targets), None
+    while total != before:
+        nxt = targets.select(F.col("node").alias("label"), F.col("label").alias("further"))
+        targets = targets.join(nxt, "label", "left").select("node", F.coalesce("further", "label").alias("label")).checkpoint()
+        total, before = _label_sum(targets), total
+    return targets
 
-    Rounds end by themselves: labels only decrease, and a round that moves none is the last.
-    """
+
+def component_labels(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``(node, label)`` for every node linked to another one; label = smallest id of its component."""
     checkpoint_root(edges.sparkSession)
-    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(F.col("a") != F.col("b"))
-    links = pairs.union(pairs.select("b", "a")).distinct().checkpoint()
-    # Start each linked node at the smallest of itself and its neighbours: one round saved.
-    labels = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("_nb")).select(
-        "node", F.least(F.col("node"), F.col("_nb")).alias("label")).checkpoint()
-    total, before = _label_sum(labels), None
-    while total != before:
-        offered = links.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
-        relaxed = labels.union(offered).groupBy("node").agg(F.min("label").alias("label"))
-        parent = relaxed.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        labels = relaxed.join(parent, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce("grand", "label")).alias("label")).checkpoint()
-        total, before = _label_sum(labels), total
+    links = edges.select(F.least(src, dst).alias("a"), F.greatest(src, dst).alias("b")).filter(
+        F.col(src).isNotNull() & F.col(dst).isNotNull() & (F.col("a") != F.col("b"))).distinct().checkpoint()
+    labels = None
+    while labels is None or not links.isEmpty():
+        smallest = links.select("b", "a").union(links).toDF("node", "next").groupBy("node").agg(F.min("next").alias("next"))
+        targets = _settled(smallest.select("node", F.least("node", "next").alias("label")).checkpoint())
+        if labels is None:
+            labels = targets
+        else:
+            labels = labels.join(targets.toDF("label", "further"), "label", "left").select(
+                "node", F.coalesce("further", "label").alias("label")).checkpoint()
+        moved = links.join(targets.toDF("a", "to_a"), "a").join(targets.toDF("b", "to_b"), "b")
+        links = moved.filter("to_a != to_b").select(
+            F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b")).distinct().checkpoint()
     return labels
 
 
