@@ -111,6 +111,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+    """``docs`` with one document left of each component: the one with the smallest id. Rows that share
+    that id all stay, and so do rows without an id."""
+    found = near_duplicates(docs, id_col, **options)
+    later = found.filter(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(id_col)).distinct()
+    return docs.join(stage(later, "near-duplicates"), id_col, "left_anti")
+
+
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its fingerprint and the component of near duplicates it belongs to."""
     return near_duplicates(read_corpus(spark, folder, "documents"))

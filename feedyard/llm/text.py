@@ -11,6 +11,7 @@ from feedyard.sources.tables import table_path
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 ASCII_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
+HASH_STEP = 0x9E3779B97F4A7C15  # 2**64 divided by the golden ratio: odd, with well-mixed bits
 
 
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,3 +61,23 @@ def window_min(values: np.ndarray, width: int) -> np.ndarray:
         out = np.minimum(out[:-step], out[step:])
         have += step
     return out
+
+
+def run_hashes(values: np.ndarray, q: int) -> np.ndarray:
+    """64-bit hash of every run of ``q`` values, built from runs of half the length."""
+    if len(values) < q:
+        return np.zeros(0, np.uint64)
+    grown, have, power = values.astype(np.uint64) + np.uint64(1), 1, HASH_STEP
+    out, done = None, 0
+    while True:
+        if q & have:
+            if out is None:
+                out = grown
+            else:  # put the runs of ``have`` values behind those already hashed
+                n = len(values) - done - have + 1
+                out = out[:n] * np.uint64(power) + grown[done:done + n]
+            done += have
+        if done == q:
+            return (out ^ (out >> np.uint64(29))) * np.uint64(HASH_STEP)
+        grown = grown[:-have] * np.uint64(power) + grown[have:]
+        power, have = power * power % 2**64, 2 * have

@@ -14,6 +14,8 @@ import os
 import re
 import uuid
 import zlib
+from array import array
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -30,7 +32,7 @@ from feedyard.session import stage, work_dir
 END_ID = 1
 SEQUENCE = 2048
 BATCH_SEQUENCES = 256
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
 CHUNK_BYTES = 4_000_000
 INDEX_SCHEMA = "part long, file string, doc_id long, at long, n_tokens long"
 
@@ -58,7 +60,7 @@ class Encoder:
 
     def _encode(self, texts: list[bytes]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
-        return [np.array(e.ids, self.dtype).tobytes() for e in found]
+        return [array(self.dtype.char, e.ids).tobytes() for e in found]
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         if not self.by_word:
@@ -72,6 +74,12 @@ class Encoder:
         return [b"".join(map(self.known.__getitem__, ws)) for ws in words]
 
 
+@lru_cache(maxsize=1)
+def encoder_for(tokenizer_json: str) -> Encoder:
+    """The encoder of this Python worker, kept from task to task together with the words it knows."""
+    return Encoder(tokenizer_json)
+
+
 class SequenceWriter:
     """Packs ids into sequences and writes them in batches of ``BATCH_SEQUENCES``."""
 
@@ -149,7 +157,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str, id_col:
     shipped = spark.sparkContext.broadcast(tokenizer_json)
 
     def encode(batches):
-        encoder = Encoder(shipped.value)
+        encoder = encoder_for(shipped.value)
         part, file = TaskContext.get().partitionId(), f"{folder}/{uuid.uuid4().hex}.arrow"
         end, writer, at = np.array([end_id], encoder.dtype), None, 0
         for batch in batches:
