@@ -128,7 +128,7 @@ def _matcher(index: Broadcast, q: int):
     def matches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             texts, out = batch.tolist(), [[] for _ in batch]
-            for a, b in chunks(texts, CHARS_AT_ONCE):
+            for a, b in chunks(list(map(len, texts)), CHARS_AT_ONCE):
                 for text, *match in find_items(texts[a:b], index.value, q):
                     out[a + text].append(tuple(match))
             yield pd.Series(out, dtype=object)

@@ -188,7 +188,7 @@ def with_language(docs: DataFrame, model: PieceModel, text_col: str = "text") ->
         scorer = TextScorer(shipped.value)
         for batch in batches:
             texts, found = batch.tolist(), []
-            for a, b in chunks(texts, CHARS_AT_ONCE):
+            for a, b in chunks(list(map(len, texts)), CHARS_AT_ONCE):
                 sums, counts = scorer(texts[a:b])
                 if not sums.shape[1]:
                     found += [(UNKNOWN, 0.0)] * (b - a)

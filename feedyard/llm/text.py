@@ -40,17 +40,17 @@ def fewest_hashes(frame: DataFrame, column: str, rows: int) -> DataFrame:
     return frame.orderBy(F.xxhash64(F.col(column)), column).limit(rows)
 
 
-def chunks(texts: list, most: int):
-    """Cut a list of byte strings into consecutive slices of about ``most`` bytes (one text at
-    least), so that memory per task is bounded whatever the batch holds. Yields (start, end)."""
+def chunks(lengths: list[int], most: int):
+    """Cut a batch into consecutive slices of about ``most`` in total length (one text at least), so that
+    memory per task is bounded whatever the batch holds. Yields (start, end)."""
     start = size = 0
-    for at, text in enumerate(texts):
-        if size and size + len(text) > most:
+    for at, length in enumerate(lengths):
+        if size and size + length > most:
             yield start, at
             start, size = at, 0
-        size += len(text)
-    if start < len(texts):
-        yield start, len(texts)
+        size += length
+    if start < len(lengths):
+        yield start, len(lengths)
 
 
 def window_min(values: np.ndarray, width: int) -> np.ndarray:

@@ -16,10 +16,10 @@ import uuid
 import zlib
 from array import array
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +32,9 @@ from feedyard.session import stage, work_dir
 END_ID = 1
 SEQUENCE = 2048
 BATCH_SEQUENCES = 256
-KNOWN_WORDS = 1_000_000
-CHUNK_BYTES = 4_000_000
+KNOWN_WORDS = 400_000
+LONGEST_KNOWN = 8
+CHUNK_BYTES = 8_000_000
 INDEX_SCHEMA = "part long, file string, doc_id long, at long, n_tokens long"
 
 
@@ -42,10 +43,12 @@ def _file_system(uri: str):
 
 
 class Encoder:
-    """Encodes texts to ids as little-endian bytes of ``dtype``.
+    """Encodes texts to ids of ``dtype``.
 
-    If the tokenizer drops white space, a text's ids are those of its words, and words repeat: each is
-    encoded once and remembered, up to ``KNOWN_WORDS``. Other tokenizers get whole texts.
+    If the tokenizer drops white space, a text's ids are those of its words, and words repeat: a chunk's distinct
+    words are encoded once and their ids put in the words' places. Words of up to ``LONGEST_KNOWN`` characters, which
+    come again most, are remembered for the next chunks. Signs behind a word are words of their own if the tokenizer
+    parts them anyway. Other tokenizers get whole texts.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -55,23 +58,56 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 2**16 else "<u4")
         self.known: dict[bytes, bytes] = {}
-        whole, a, b = self._encode([b" a\n\t b ", b"a", b"b"])
+        marks = [(i, token.content) for i, token in self.tokenizer.get_added_tokens_decoder().items() if token.special]
+        self.mark, mark = marks[0] if marks else (None, "")
+        self.between = f" {mark} "
+        whole, a, b = self._encode([" a\n\t b ", "a", "b"])
         self.by_word = whole == a + b
+        parted = self.tokenizer.pre_tokenizer.pre_tokenize_str if self.tokenizer.pre_tokenizer else lambda text: [(text, (0, 0))]
+        self.signs = "".join(c for c in ".,!?;:#$%&*" if parted(f"ab{c}{c}")[0][1] == (0, 2))
 
-    def _encode(self, texts: list[bytes]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array(self.dtype.char, e.ids).tobytes() for e in found]
 
-    def __call__(self, texts: list[bytes]) -> list[bytes]:
-        if not self.by_word:
-            return self._encode(texts)
-        words = [t.split() for t in texts]
-        new = list(set(chain.from_iterable(words)) - self.known.keys())
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known.clear()
-            new = list(set(chain.from_iterable(words)))
-        self.known.update(zip(new, self._encode(new)))
-        return [b"".join(map(self.known.__getitem__, ws)) for ws in words]
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Encode words in rows of 500 with a special token between them, which costs less than one by one."""
+        if self.mark is None:
+            return self._encode(words)
+        rows, out = [words[i:i + 500] for i in range(0, len(words), 500)], []
+        for row, ids in zip(rows, self._encode([self.between.join(row) for row in rows])):
+            stops = (np.flatnonzero(np.frombuffer(ids, self.dtype) == self.mark) * self.dtype.itemsize).tolist()
+            if len(stops) != len(row) - 1:  # a word says the special token itself
+                out += self._encode(row)
+                continue
+            starts = [0, *(stop + self.dtype.itemsize for stop in stops)]
+            out += [ids[start:stop] for start, stop in zip(starts, [*stops, len(ids)])]
+        return out
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each text has."""
+        if self.by_word:
+            if self.signs:
+                texts = pc.replace_substring_regex(texts, rf"([A-Za-z])([{re.escape(self.signs)}])", r"\1 \2")
+            words = pc.ascii_split_whitespace(texts)
+            coded = words.flatten().dictionary_encode()
+            distinct, use = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+            new = [w for w in distinct if w not in self.known]
+            if len(self.known) > KNOWN_WORDS:
+                self.known, new = {}, distinct
+            fresh = dict(zip(new, self._encode_words(new)))
+            found = [fresh[w] if w in fresh else self.known[w] for w in distinct]
+            self.known.update((w, ids) for w, ids in fresh.items() if len(w) <= LONGEST_KNOWN)
+            ends = np.cumsum(words.value_lengths().to_numpy())
+        else:
+            found = self._encode(texts.to_pylist())
+            use, ends = np.arange(len(found)), np.arange(1, len(found) + 1)
+        ids = np.frombuffer(b"".join(found), self.dtype)
+        sizes = np.array([len(f) // self.dtype.itemsize for f in found], np.int64)
+        start, counts = (np.cumsum(sizes) - sizes)[use], sizes[use]
+        before = np.concatenate([[0], np.cumsum(counts)])
+        places = np.repeat(start - before[:-1], counts) + np.arange(before[-1])
+        return ids[places], np.diff(before[ends], prepend=0)
 
 
 @lru_cache(maxsize=1)
@@ -159,17 +195,15 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str, id_col:
     def encode(batches):
         encoder = encoder_for(shipped.value)
         part, file = TaskContext.get().partitionId(), f"{folder}/{uuid.uuid4().hex}.arrow"
-        end, writer, at = np.array([end_id], encoder.dtype), None, 0
+        writer, at = None, 0
         for batch in batches:
-            ids, texts = batch.column(0), batch.column(1).cast(pa.binary())
+            ids, texts = batch.column(0), batch.column(1)
             writer = writer or SequenceWriter(file, encoder.dtype, length)
             sizes = []
-            lengths = pa.compute.binary_length(texts).to_pylist()
-            for a, b in chunks([range(n) for n in lengths], CHUNK_BYTES):
-                for own in encoder(texts.slice(a, b - a).to_pylist()):
-                    tokens = np.concatenate([np.frombuffer(own, encoder.dtype), end])
-                    writer.add(tokens)
-                    sizes.append(len(tokens))
+            for a, b in chunks(pc.binary_length(texts).to_pylist(), CHUNK_BYTES):
+                tokens, counts = encoder(texts.slice(a, b - a))
+                writer.add(np.insert(tokens, np.cumsum(counts), end_id))
+                sizes += (counts + 1).tolist()
             starts = at + np.cumsum([0, *sizes])
             at = int(starts[-1])
             yield pa.record_batch(
