@@ -1,28 +1,17 @@
-"""Joining a small keyed table onto a large table without shuffling the large one."""
+"""Joining a computed table of few facts per key onto a large table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from feedyard.session import checkpoint_root
+from feedyard.session import stage
 
-# Largest fact table (rows) that is broadcast: one row per key, a few columns each, so about
-# 100 MB in the worst case -- well under executor memory.
-BROADCAST_MAX_ROWS = 1_000_000
 
-
-def join_facts(big: DataFrame, facts: DataFrame, on, how: str = "left",
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def join_facts(big: DataFrame, facts: DataFrame, on, how: str = "left") -> DataFrame:
     """Join ``facts`` (a table keyed by ``on``, typically one row per key) onto ``big``.
 
-    The fact table is checkpointed to the shared checkpoint folder (cutting its lineage, so it is
-    computed once and survives executor loss) and counted. Up to ``max_rows`` rows it is
-    broadcast and the large side is never shuffled; beyond that the join is an ordinary shuffle
-    join, where adaptive execution splits a skewed key's partition.
+    The facts are stored in the shared checkpoint folder first: they are computed once, survive executor loss,
+    and Spark knows their size in bytes. Below its own threshold it broadcasts them, so the large side
+    isn't shuffled; above, the join is a shuffle join whose skewed partitions adaptive execution splits.
     """
-    checkpoint_root(big.sparkSession)
-    facts = facts.checkpoint(eager=True)
-    if facts.count() <= max_rows:
-        facts = F.broadcast(facts)
-    return big.join(facts, on, how)
+    return big.join(stage(facts, "facts"), on, how)

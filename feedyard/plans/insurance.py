@@ -24,11 +24,11 @@ from feedyard.operators import feed_lines as fl
 from feedyard.operators.columns import evaluate_once
 from feedyard.operators.components import connected_components
 from feedyard.operators.joins import join_facts
-from feedyard.session import work_dir
+from feedyard.session import make_folder, work_dir
 from feedyard.sinks.files import (
     read_back_csv, read_back_json, write_catalog_table, write_csv, write_json, write_lines, write_parquet,
 )
-from feedyard.sources.csv import csv_field_count, infer_column_types, parse_csv_text
+from feedyard.sources.csv import MALFORMED, infer_column_types, parse_csv_text
 from feedyard.sources.jdbc import JdbcTarget, read_jdbc_table, write_jdbc
 from feedyard.sources.lines import read_lines
 from feedyard.sources.tables import read_table
@@ -37,6 +37,7 @@ from feedyard.plans import mixed
 log = logging.getLogger(__name__)
 
 FEED_COLUMNS = fl.FEED_COLUMNS
+RECORD_SCHEMA = "IssuerId int, IssuerId2 int, BusinessDate date, " + ", ".join(f"{c} string" for c in FEED_COLUMNS[3:])
 DEFAULT_SPLIT_DATES = ("2019-10-01", "2019-10-02")
 
 
@@ -194,12 +195,13 @@ def write_by_business_date(distinct: DataFrame, path: str, dates=DEFAULT_SPLIT_D
     wanted = [F.lit(d).cast("date") for d in dates]
     (distinct.filter(F.col("BusinessDate").isin(*wanted))
      .write.mode("overwrite").partitionBy("BusinessDate").parquet(path))
+    for date in dates:  # a date without records has an empty folder
+        make_folder(distinct.sparkSession, f"{path}/BusinessDate={date}")
 
 
 def read_by_business_date(spark: SparkSession, path: str) -> DataFrame:
     """Read the per-date folders back as records, the date taken from the folder name."""
-    df = spark.read.option("basePath", path).parquet(path)
-    return df.select(*[F.col(c).cast("date") if c == "BusinessDate" else F.col(c) for c in FEED_COLUMNS])
+    return spark.read.schema(RECORD_SCHEMA).option("basePath", path).parquet(path).select(*FEED_COLUMNS)
 
 
 def insurance_by_business_date(spark: SparkSession, folder: str, dates=DEFAULT_SPLIT_DATES) -> DataFrame:
@@ -246,13 +248,13 @@ def typed_csv_lines(lines: DataFrame) -> DataFrame:
     """
     parsed = evaluate_once(
         lines.filter((F.col("line_no") != 1) & ~is_blank("value")).select("feed_name", "line_no", "value"),
-        _n=csv_field_count("value"), _r=parse_csv_text("value", FEED_COLUMNS),
+        _r=parse_csv_text("value", FEED_COLUMNS),
     )
     raw = {c: empty_to_null(F.col(f"_r.{c}")) for c in FEED_COLUMNS}
     ids_ok = [(raw[c].isNull() | (raw[c].rlike(INTEGER_TEXT) & raw[c].try_cast("int").isNotNull()))
               for c in ("IssuerId", "IssuerId2")]
     date = date_any(raw["BusinessDate"], FEED_DATE_FORMATS)
-    keep = (F.col("_n") == 10) & ids_ok[0] & ids_ok[1] & (raw["BusinessDate"].isNull() | date.isNotNull())
+    keep = F.col(f"_r.{MALFORMED}").isNull() & ids_ok[0] & ids_ok[1] & (raw["BusinessDate"].isNull() | date.isNotNull())
     return parsed.filter(keep).select(
         "feed_name", "line_no",
         integer_text(raw["IssuerId"]).alias("IssuerId"), integer_text(raw["IssuerId2"]).alias("IssuerId2"),
@@ -363,7 +365,7 @@ def inferred_csv(lines: DataFrame) -> DataFrame:
     data = fl.strip_header_footer_blank(fl.classify_lines(lines)).select("value")
     header = lines.filter(F.col("line_no") == 1).select("value").first()
     names = header["value"].split(",") if header else FEED_COLUMNS
-    parsed = data.select(parse_csv_text("value", names).alias("_r")).select("_r.*")
+    parsed = data.select(parse_csv_text("value", names).alias("_r")).select("_r.*").drop(MALFORMED)
     types = infer_column_types(parsed)
     return parsed.select(*[F.col(n).try_cast(t).alias(n) if t != "string" else F.col(n) for n, t in types.items()])
 

@@ -101,11 +101,16 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.exists(target) and system.getFileStatus(target).isDirectory()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder ``path`` on its own file system unless it exists."""
+    target, system = _hadoop(spark, path)
+    system.mkdirs(target)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder under the shared checkpoint folder for one run of a job."""
     path = f"{checkpoint_root(spark)}/feedyard/{name}-{uuid.uuid4().hex[:12]}"
-    target, system = _hadoop(spark, path)
-    system.mkdirs(target)
+    make_folder(spark, path)
     return path
 
 

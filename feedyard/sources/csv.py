@@ -27,22 +27,20 @@ def read_csv(spark: SparkSession, path, schema=None, header: bool = False, sep:
     return df.toDF(*names) if names else df
 
 
-def csv_field_count(col, sep: str = ",") -> Column:
-    """Number of fields of a CSV line when double-quoted sections may hold the separator."""
-    c = F.col(col) if isinstance(col, str) else col
-    unquoted = F.regexp_replace(c, '"[^"]*"', "")
-    return F.size(F.split(unquoted, sep, -1))
+MALFORMED = "_malformed"
 
 
 def parse_csv_text(col, names, sep: str = ",") -> Column:
-    """Parse CSV text into a struct of string fields named ``names``.
+    """Parse CSV text into a struct of string fields named ``names``, and ``_malformed``.
 
-    Double quotes enclose fields and are removed (a doubled quote inside is one quote).
-    Fields past the end are NULL; an empty field is NULL or, when quoted, the empty string.
+    Double quotes enclose fields and are removed (a doubled quote inside is one quote). An empty field is NULL
+    or, when quoted, the empty string. Text with another number of fields is kept in ``_malformed``, which is
+    NULL otherwise; its missing fields are NULL.
     """
     c = F.col(col) if isinstance(col, str) else col
-    schema = ", ".join(f"`{n}` string" for n in names)
-    return F.from_csv(c, schema, {"sep": sep, "quote": '"', "escape": '"', "mode": "PERMISSIVE"})
+    schema = ", ".join(f"`{n}` string" for n in [*names, MALFORMED])
+    return F.from_csv(c, schema, {"sep": sep, "quote": '"', "escape": '"', "mode": "PERMISSIVE",
+                                  "columnNameOfCorruptRecord": MALFORMED})
 
 
 def infer_column_types(df: DataFrame, columns=None) -> dict:

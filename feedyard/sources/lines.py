@@ -19,17 +19,18 @@ def read_lines(spark: SparkSession, path, line_sep: str = "\n") -> DataFrame:
         spark.read.option("lineSep", line_sep)
         .text(path)
         .select(
+            F.col("_metadata.file_path").alias("_path"),
             F.col("_metadata.file_name").alias("feed_name"),
             F.col("_metadata.file_block_start").alias("_split"),
             F.monotonically_increasing_id().alias("_id"),
             "value",
         )
     )
-    splits = raw.groupBy("feed_name", "_split").agg(F.min("_id").alias("_first_id"), F.count("*").alias("_n"))
+    splits = raw.groupBy("_path", "_split").agg(F.min("_id").alias("_first_id"), F.count("*").alias("_n"))
     # Window over one row per split of a file: tiny, however large the file is.
-    earlier = Window.partitionBy("feed_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    return raw.join(splits.select("feed_name", "_split", "_first_id", "_before"), ["feed_name", "_split"]).select(
+    return raw.join(splits.select("_path", "_split", "_first_id", "_before"), ["_path", "_split"]).select(
         "feed_name",
         (F.col("_before") + F.col("_id") - F.col("_first_id") + 1).alias("line_no"),
         "value",

@@ -12,7 +12,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedyard.sources.jdbc import JdbcTarget, read_jdbc_query, write_jdbc
@@ -46,32 +46,45 @@ def start(writer, checkpoint: str, processing_time: str | None = None, name: str
 
 
 def _table_exists(spark: SparkSession, target: JdbcTarget, table: str) -> bool:
+    """Whether the table can be read. Only the database's refusal of the statement means that it doesn't exist;
+    other errors, of the connection for instance, are raised."""
     try:
         read_jdbc_query(spark, target, f"SELECT 1 AS one FROM {table} WHERE 1 = 0").schema
         return True
-    except Exception:  # the table is created by the first batch
-        return False
+    except Exception as error:
+        if "JDBC_EXTERNAL_ENGINE_SYNTAX_ERROR" in str(error):
+            return False
+        raise
+
+
+def with_row_identity(batch: DataFrame) -> DataFrame:
+    """Add ``_row``: the hash of a row's contents and a number that tells equal rows of the batch apart. It is
+    the same in every attempt, however the batch is split."""
+    content = F.md5(F.to_json(F.struct(*batch.columns), {"ignoreNullFields": "false"}))
+    same = Window.partitionBy("_content").orderBy("_content")
+    return batch.withColumn("_content", content).withColumn(
+        ROW_COL, F.concat_ws("-", "_content", F.row_number().over(same))).drop("_content")
 
 
 def append_once_to_database(batch: DataFrame, batch_id: int, target: JdbcTarget, table: str) -> None:
     """Append one micro-batch to a database table exactly once.
 
-    Rows get ``_batch`` (the batch id) and ``_row`` (stable within the batch: the batch's input
-    and partitioning are replayed identically). On a retry, rows of this batch already in the
-    table are left out, so a batch whose earlier attempt committed some partitions is completed,
-    not duplicated. Empty batches write nothing.
+    Rows carry ``_batch`` (the batch id) and ``_row`` (see :func:`with_row_identity`; added here unless the
+    batch has it). On a retry, rows of this batch already in the table are left out, so a batch whose
+    earlier attempt committed some partitions is completed, not duplicated. Empty batches write nothing.
     """
     spark = batch.sparkSession
-    tagged = batch.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).withColumn(
-        ROW_COL, F.monotonically_increasing_id()).persist()
+    rows = batch if ROW_COL in batch.columns else with_row_identity(batch)
+    tagged = rows.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).persist()
     try:
         if tagged.isEmpty():
             return
+        new = tagged
         if _table_exists(spark, target, table):
             done = read_jdbc_query(
                 spark, target, f'SELECT "{ROW_COL}" FROM {table} WHERE "{BATCH_COL}" = {int(batch_id)}')
-            tagged = tagged.join(done, ROW_COL, "left_anti")
-        write_jdbc(tagged, target, table, mode="append")
+            new = tagged.join(done, ROW_COL, "left_anti")
+        write_jdbc(new, target, table, mode="append")
     finally:
         tagged.unpersist()
 
@@ -113,12 +126,10 @@ def latest_per_key(spark: SparkSession, path: str, keys) -> DataFrame:
     return latest.select("_r.*")
 
 
-def show_batch(batch: DataFrame, rows: int = 20) -> None:
-    """Console delivery: print the first rows of a micro-batch."""
-    batch.show(rows, truncate=False)
-
-
-def sort_each_batch(batch: DataFrame, keys) -> DataFrame:
-    """Sort one micro-batch (streams themselves cannot be sorted)."""
-    return batch.orderBy(*keys)
+def print_batch(batch: DataFrame) -> None:
+    """Console delivery: every task prints its rows of the micro-batch."""
+    def show(rows):
+        for row in rows:
+            print(*row, sep="\t")
 
+    batch.foreachPartition(show)

@@ -8,35 +8,35 @@ query restarts where it left off and a retried micro-batch is delivered once.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard.functions.labels import join_fields
 from feedyard.functions.parse import integer_text, utc_date, utc_timestamp
-from feedyard.operators.joins import join_facts
-from feedyard.session import path_exists, work_dir
+from feedyard.session import path_exists, stage, work_dir
 from feedyard.sinks.files import read_back_csv
 from feedyard.sources.jdbc import JdbcTarget
 from feedyard.sources.tables import read_table, table_path
 from feedyard.streaming import parsing as P
 from feedyard.streaming.delivery import (
-    append_once_to_database, keep_batch, latest_per_key, latest_snapshot, read_batches, read_database_rows,
-    run_to_end, show_batch, start,
+    append_once_to_database, keep_batch, latest_per_key, latest_snapshot, print_batch, read_batches, read_database_rows,
+    run_to_end, with_row_identity,
 )
-from feedyard.streaming.sources import broker_stream, stream_rate, stream_table
+from feedyard.streaming.sources import broker_stream, stream_table
 
 MARK_TOPIC, TXN_TOPIC, KEY_TOPIC = "marks", "txns", "txnkeys"
 ALL_TOPICS = (TXN_TOPIC, KEY_TOPIC, MARK_TOPIC)
 
 
 class Run:
-    """Scratch folders of one run of a streaming job: checkpoint and output."""
+    """The folder of a streaming job, with its checkpoint and output.
+
+    A new one by default. Given the ``base`` of an earlier run, the job goes on where that run ended.
+    """
 
-    def __init__(self, spark: SparkSession, name: str):
+    def __init__(self, spark: SparkSession, name: str, base: str | None = None):
         self.spark = spark
-        self.base = work_dir(spark, name)
+        self.base = base or work_dir(spark, name)
         self.checkpoint = f"{self.base}/checkpoint"
         self.output = f"{self.base}/output"
         self.suffix = self.base.rsplit("-", 1)[-1]
@@ -76,6 +76,7 @@ def to_upserts(sdf: DataFrame, run: Run, keys, mode: str = "update") -> DataFram
 def to_database(sdf: DataFrame, run: Run, target: JdbcTarget, table: str, stamp: dict | None = None) -> DataFrame:
     """Append every non-empty micro-batch to a database table exactly once, stamped per batch."""
     def deliver(batch: DataFrame, batch_id: int) -> None:
+        batch = with_row_identity(batch)  # before the stamps, which differ from attempt to attempt
         for name, make in (stamp or {}).items():
             batch = batch.withColumn(name, make(batch_id))
         append_once_to_database(batch, batch_id, target, table)
@@ -91,15 +92,15 @@ def load_time(_batch_id):
 
 # ================================================================ broker messages
 
-def broker_value_decode(spark: SparkSession, folder: str, topics=ALL_TOPICS) -> DataFrame:
+def broker_value_decode(spark: SparkSession, folder: str, topics=ALL_TOPICS, run: Run | None = None) -> DataFrame:
     """Messages of the given topics from the earliest offset, value decoded as text."""
     sdf = P.decoded(broker_stream(spark, folder, topics)).select("topic", "partition", "offset", "value")
-    return to_files(sdf, Run(spark, "broker_decode"))
+    return to_files(sdf, run or Run(spark, "broker_decode"))
 
 
-def student_marks_totals(spark: SparkSession, folder: str) -> DataFrame:
+def student_marks_totals(spark: SparkSession, folder: str, run: Run | None = None) -> DataFrame:
     """Marks messages parsed leniently with the total of the three marks."""
-    return to_files(P.marks(broker_stream(spark, folder, MARK_TOPIC)), Run(spark, "marks_totals"))
+    return to_files(P.marks(broker_stream(spark, folder, MARK_TOPIC)), run or Run(spark, "marks_totals"))
 
 
 def publish(sdf: DataFrame, run: Run, topic: str, servers: str | None = None) -> DataFrame:
@@ -109,21 +110,22 @@ def publish(sdf: DataFrame, run: Run, topic: str, servers: str | None = None) ->
         writer = (sdf.select("value").writeStream.format("kafka")
                   .option("kafka.bootstrap.servers", servers).option("topic", topic))
         run_to_end(writer, run.checkpoint)
-        return None
+        return run.spark.read.format("kafka").option("kafka.bootstrap.servers", servers).option(
+            "subscribe", topic).load().select("topic", F.col("value").cast("string").alias("value"))
     return to_files(sdf.select(F.lit(topic).alias("topic"), "value"), run)
 
 
 def student_marks_to_broker(spark: SparkSession, folder: str, topic: str = "marks_out",
-                            servers: str | None = None) -> DataFrame:
+                            servers: str | None = None, run: Run | None = None) -> DataFrame:
     """Each marks message republished as one comma line with its total."""
     parsed = P.marks(broker_stream(spark, folder, MARK_TOPIC))
-    out = publish(parsed.select(P.marks_message(parsed).alias("value")), Run(spark, "marks_broker"), topic, servers)
+    out = publish(parsed.select(P.marks_message(parsed).alias("value")), run or Run(spark, "marks_broker"), topic, servers)
     return out.select("value")
 
 
-def student_marks_to_database(spark: SparkSession, folder: str, target: JdbcTarget | None = None) -> DataFrame:
+def student_marks_to_database(spark: SparkSession, folder: str, target: JdbcTarget | None = None, run: Run | None = None) -> DataFrame:
     """Parsed marks with total, message text, load date and batch id, appended batch by batch."""
-    run = Run(spark, "marks_db")
+    run = run or Run(spark, "marks_db")
     parsed = P.marks(broker_stream(spark, folder, MARK_TOPIC))
     rows = parsed.select(*P.MARK_FIELDS, "TotalMarks", P.marks_message(parsed).alias("value"))
     table = f"STUDENT_MARKS_{run.suffix.upper()}"
@@ -132,20 +134,20 @@ def student_marks_to_database(spark: SparkSession, folder: str, target: JdbcTarg
     return result.select(*P.MARK_FIELDS, "current_dt", "TotalMarks", "value", "Batch")
 
 
-def student_running_sum(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def student_running_sum(spark: SparkSession, folder: str, max_files: int | None = None, run: Run | None = None) -> DataFrame:
     """Running sum of the first mark and message count per student, kept across restarts."""
     parsed = P.marks(broker_stream(spark, folder, MARK_TOPIC, max_files=max_files))
     totals = parsed.groupBy("Studid", "StudName").agg(
         F.sum(integer_text("Mark1", "bigint")).alias("total_mark1"), F.count("*").alias("messages"))
-    return to_snapshots(totals, Run(spark, "marks_running"))
+    return to_snapshots(totals, run or Run(spark, "marks_running"))
 
 
 MARKS_CSV_SCHEMA = "Studid string, StudName string, Mark1 string, Mark2 string, Mark3 string, TotalMarks double"
 
 
-def student_marks_to_files(spark: SparkSession, folder: str) -> DataFrame:
+def student_marks_to_files(spark: SparkSession, folder: str, run: Run | None = None) -> DataFrame:
     """Parsed marks with totals appended to CSV files, read back from the folder."""
-    run = Run(spark, "marks_files")
+    run = run or Run(spark, "marks_files")
     parsed = P.marks(broker_stream(spark, folder, MARK_TOPIC))
     to_files(parsed, run, fmt="csv", header="false", escape='"')
     return read_back_csv(spark, run.output, MARKS_CSV_SCHEMA)
@@ -154,17 +156,17 @@ def student_marks_to_files(spark: SparkSession, folder: str) -> DataFrame:
 # ================================================================ transactions
 
 def txn_stream_to_database(spark: SparkSession, folder: str, target: JdbcTarget | None = None,
-                           servers: str | None = None) -> DataFrame:
+                           servers: str | None = None, run: Run | None = None) -> DataFrame:
     """Typed transaction messages appended batch by batch with their load time."""
-    run = Run(spark, "txn_db")
+    run = run or Run(spark, "txn_db")
     rows = P.txn_rows_for_database(broker_stream(spark, folder, TXN_TOPIC, servers))
     table = f"TXNS_{run.suffix.upper()}"
     return to_database(rows, run, target or JdbcTarget.from_session(spark), table, stamp={"load_ts": load_time})
 
 
-def txn_stream_json(spark: SparkSession, folder: str) -> DataFrame:
+def txn_stream_json(spark: SparkSession, folder: str, run: Run | None = None) -> DataFrame:
     """Each nine-field transaction message as a one-line JSON object, delivered as it comes."""
-    return to_files(P.txn_json(broker_stream(spark, folder, TXN_TOPIC)), Run(spark, "txn_json"))
+    return to_files(P.txn_json(broker_stream(spark, folder, TXN_TOPIC)), run or Run(spark, "txn_json"))
 
 
 def dedup_txns(typed: DataFrame) -> DataFrame:
@@ -181,9 +183,9 @@ def deduplicated_txns(spark: SparkSession, folder: str, run: Run, max_files: int
     return to_upserts(dedup_txns(typed), run, ["txnid"])
 
 
-def txn_stream_dedup(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def txn_stream_dedup(spark: SparkSession, folder: str, max_files: int | None = None, run: Run | None = None) -> DataFrame:
     """One typed row per transaction id; ids stay remembered across batches and restarts."""
-    return deduplicated_txns(spark, folder, Run(spark, "txn_dedup"), max_files)
+    return deduplicated_txns(spark, folder, run or Run(spark, "txn_dedup"), max_files)
 
 
 def hourly_category_sales(txns: DataFrame) -> DataFrame:
@@ -198,9 +200,9 @@ def hourly_category_sales(txns: DataFrame) -> DataFrame:
     )
 
 
-def txn_hourly_category_sales(spark: SparkSession, folder: str) -> DataFrame:
+def txn_hourly_category_sales(spark: SparkSession, folder: str, run: Run | None = None) -> DataFrame:
     """Hourly sales per category over the deduplicated transaction stream, late messages included."""
-    return hourly_category_sales(deduplicated_txns(spark, folder, Run(spark, "txn_hourly")))
+    return hourly_category_sales(deduplicated_txns(spark, folder, run or Run(spark, "txn_hourly")))
 
 
 def hourly_customer_sales(txns: DataFrame) -> DataFrame:
@@ -215,110 +217,32 @@ def hourly_customer_sales(txns: DataFrame) -> DataFrame:
     )
 
 
-def txn_customer_hourly_sales(spark: SparkSession, folder: str) -> DataFrame:
+def txn_customer_hourly_sales(spark: SparkSession, folder: str, run: Run | None = None) -> DataFrame:
     """Hourly sales per customer over the deduplicated transaction stream; a customer holding a
     large share of the stream is summed map-side before the shuffle, like any other."""
-    return hourly_customer_sales(deduplicated_txns(spark, folder, Run(spark, "txn_customer_hourly")))
+    return hourly_customer_sales(deduplicated_txns(spark, folder, run or Run(spark, "txn_customer_hourly")))
 
 
-def txn_hourly_sales_watermarked(spark: SparkSession, folder: str, delay: str = "1 hour") -> DataFrame:
+def txn_hourly_sales_watermarked(spark: SparkSession, folder: str, delay: str = "1 hour", run: Run | None = None) -> DataFrame:
     """Hourly sales per category in append mode: a window is final once the event-time
     watermark (latest event time minus ``delay``) passes its end; messages later than that are
     dropped, and redeliveries within the delay are dropped too."""
     typed = P.typed_txns(broker_stream(spark, folder, TXN_TOPIC)).filter(F.col("event_time").isNotNull())
     deduped = typed.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["txnid"])
-    return to_files(hourly_category_sales(deduped), Run(spark, "txn_hourly_wm"))
-
-
-WINNER_DELTA_SCHEMA = "state string, txns long, amounts long, amount decimal(12,2)"
-WINNER_STATE_SCHEMA = "partition int, offset long, state string, amount decimal(12,2)"
-
-
-def winner_deltas(typed: DataFrame) -> DataFrame:
-    """Per transaction id, keep the message with the smallest (partition, offset) in state and
-    emit the change in per-state totals whenever that winner changes: +1 for the new winner's
-    state, -1 for the replaced one's. A later, smaller copy therefore corrects earlier totals.
-
-    Arrow-batched per-key state (``applyInPandasWithState``); the function is self-contained so
-    that executors need nothing but pandas to run it.
-    """
-    def step(key, batches, state):
-        import pandas as pd
-
-        best = state.get if state.exists else None
-        old = best
-        for pdf in batches:
-            for row in zip(pdf["partition"].tolist(), pdf["offset"].tolist(), pdf["state"].tolist(),
-                           pdf["amount"].tolist()):
-                if best is None or (row[0], row[1]) < (best[0], best[1]):
-                    best = row
-        if best is None or (old is not None and (best[0], best[1]) == (old[0], old[1])):
-            return
-        state.update((int(best[0]), int(best[1]), best[2], best[3]))
-        rows = []
-        for sign, win in ((-1, old), (1, best)):
-            if win is not None:
-                amount = win[3]
-                has = amount is not None and amount == amount
-                rows.append((win[2], sign, sign if has else 0, (amount if sign > 0 else -amount) if has else None))
-        yield pd.DataFrame(rows, columns=["state", "txns", "amounts", "amount"])
-
-    return (
-        typed.select("txnid", "partition", "offset", "state", "amount")
-        .groupBy("txnid")
-        .applyInPandasWithState(step, WINNER_DELTA_SCHEMA, WINNER_STATE_SCHEMA, "append", "NoTimeout")
-    )
+    return to_files(hourly_category_sales(deduped), run or Run(spark, "txn_hourly_wm"))
 
 
-def apply_state_deltas(batch: DataFrame, batch_id: int, path: str) -> None:
-    """New per-state totals = the totals kept for the previous batch + this batch's deltas.
+def txn_state_running_totals(spark: SparkSession, folder: str, max_files: int | None = None, run: Run | None = None) -> DataFrame:
+    """Transactions and amount per state since the start, each transaction id counted once.
 
-    Reading the snapshot of the latest *earlier* batch makes a replayed batch write the same
-    snapshot again. States left with no transaction drop out.
-    """
-    spark = batch.sparkSession
-    cols = ["state", "txns", "amounts", "amount"]
-    deltas = batch.groupBy("state").agg(F.sum("txns").alias("txns"), F.sum("amounts").alias("amounts"),
-                                        F.sum(F.coalesce("amount", F.lit(0))).alias("amount"))
-    previous = spark.createDataFrame([], "state string, txns long, amounts long, amount decimal(22,2)")
-    if path_exists(spark, path):
-        kept = read_batches(spark, path).filter(F.col("_batch") < batch_id)
-        last = kept.agg(F.max("_batch")).first()[0]
-        if last is not None:
-            previous = kept.filter(F.col("_batch") == last).select(*cols)
-    merged = previous.unionByName(deltas.select(*cols)).groupBy("state").agg(
-        F.sum("txns").alias("txns"), F.sum("amounts").alias("amounts"),
-        F.sum("amount").cast("decimal(22,2)").alias("amount"))
-    keep_batch(merged.filter(F.col("txns") != 0), batch_id, path)
-
-
-def txn_state_running_totals(spark: SparkSession, folder: str, max_files: int | None = None,
-                             exact: bool = False) -> DataFrame:
-    """Transactions and amount per state since the start, each transaction id counted once;
-    every batch re-emits the totals of all states seen so far, and a restart continues them.
-
-    By default a native streaming deduplication keeps the first copy of each id: exact whenever
-    the messages sharing an id are redeliveries of one message (same value, later offset), and
-    fully incremental. With ``exact`` the copy with the smallest (partition, offset) counts even
-    when different messages share an id and a smaller one arrives in a later batch; that keeps
-    per-id state in Python (:func:`winner_deltas`), which costs far more per id.
+    Of messages that share an id, the one with the smallest (partition, offset) counts, whichever batch it
+    comes in: the stream keeps that message per id, and the totals are those of the kept messages.
     """
-    run = Run(spark, "txn_states")
-    typed = P.typed_txns(broker_stream(spark, folder, TXN_TOPIC, max_files=max_files))
-    if not exact:
-        totals = typed.dropDuplicates(["txnid"]).groupBy("state").agg(
-            F.count("*").alias("txns"), F.sum("amount").cast("decimal(22,2)").alias("amount"))
-        return to_snapshots(totals, run)
-    writer = winner_deltas(typed).writeStream.outputMode("append").foreachBatch(
-        lambda df, i: apply_state_deltas(df, i, run.output))
-    run_to_end(writer, run.checkpoint)
-    if _nothing_kept(run):
-        return spark.createDataFrame([], "state string, txns long, amount decimal(22,2)")
-    totals = latest_snapshot(spark, run.output)
-    return totals.select("state", "txns", F.when(F.col("amounts") > 0, F.col("amount")).alias("amount"))
+    return deduplicated_txns(spark, folder, run or Run(spark, "txn_states"), max_files).groupBy("state").agg(
+        F.count("*").alias("txns"), F.sum("amount").cast("decimal(22,2)").alias("amount"))
 
 
-def txn_message_lateness(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def txn_message_lateness(spark: SparkSession, folder: str, max_files: int | None = None, run: Run | None = None) -> DataFrame:
     """Per broker UTC day: messages, late ones (over an hour), unparsed times and the largest lag."""
     t = P.txn_fields(broker_stream(spark, folder, TXN_TOPIC, max_files=max_files))
     event = utc_timestamp("f_txndate")
@@ -329,7 +253,7 @@ def txn_message_lateness(spark: SparkSession, folder: str, max_files: int | None
         .agg(F.count("*").alias("messages"), F.count_if(F.col("lag") > 3600).alias("late"),
              F.count_if(F.col("event_time").isNull()).alias("unparsed"), F.max("lag").alias("max_lag"))
     )
-    return to_snapshots(per_day, Run(spark, "txn_lateness"))
+    return to_snapshots(per_day, run or Run(spark, "txn_lateness"))
 
 
 def _store(spark: SparkSession, folder: str) -> DataFrame:
@@ -337,32 +261,32 @@ def _store(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lookup(keys: DataFrame, store: DataFrame) -> DataFrame:
-    """Each key with the store row of the same txnid, NULL cells when there is none.
-
-    The store holds one row per txnid. It is broadcast after a size check, so a key asked for
-    very often never gathers its messages in one task; beyond the bound it is a shuffle join.
-    """
-    return join_facts(keys, store, "txnid", "left")
+    """Each key with the store row of the same txnid, NULL cells when there is none. The store holds one
+    row per txnid and is joined as it is stored, so Spark decides by its size how."""
+    return keys.join(store, "txnid", "left")
 
 
-def txn_lookup_lines(spark: SparkSession, folder: str) -> DataFrame:
+def txn_lookup_lines(spark: SparkSession, folder: str, run: Run | None = None) -> DataFrame:
     """Each streamed key with its store cells as one comma line, ``null`` for missing cells."""
     keys = P.decoded(broker_stream(spark, folder, KEY_TOPIC)).select(F.col("value").alias("txnid"))
     found = lookup(keys, _store(spark, folder))
     line = join_fields(["txnid", *P.STORE_CELLS], ",", "null")
-    return to_files(found.select(line.alias("value")), Run(spark, "txn_lookup_lines"))
+    return to_files(found.select(line.alias("value")), run or Run(spark, "txn_lookup_lines"))
 
 
-def txn_lookup_upsert(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def txn_lookup_upsert(spark: SparkSession, folder: str, max_files: int | None = None, run: Run | None = None) -> DataFrame:
     """Looked-up keys upserted by txnid into a target table; the store is read fresh per batch."""
-    run = Run(spark, "txn_upsert")
+    run = run or Run(spark, "txn_upsert")
     store_path = table_path(folder, "txn_store")
     keys = P.decoded(broker_stream(spark, folder, KEY_TOPIC, max_files=max_files)).select(F.col("value").alias("txnid"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         # Distinct keys first: a key asked for often is looked up once per batch.
         store = batch.sparkSession.read.parquet(store_path)
-        rows = batch.dropDuplicates(["txnid"]).join(store, "txnid", "left").select(
+        wanted = stage(batch.select("txnid").distinct(), "wanted-keys")
+        # An inner join lets Spark send the few keys to the store instead of moving the store.
+        found = store.join(wanted, "txnid")
+        rows = wanted.join(found, "txnid", "left").select(
             "txnid", "txndate", F.col("txncustid").alias("custid"), F.col("amount").alias("amt"), "category",
             "product", "city", "state", F.col("paymenttype").alias("paytype"))
         keep_batch(rows, batch_id, run.output)
@@ -371,14 +295,14 @@ def txn_lookup_upsert(spark: SparkSession, folder: str, max_files: int | None =
     return latest_per_key(spark, run.output, ["txnid"])
 
 
-def txn_lookup_hit_rate(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def txn_lookup_hit_rate(spark: SparkSession, folder: str, max_files: int | None = None, run: Run | None = None) -> DataFrame:
     """Per UTC hour of broker time: streamed keys, how many the store holds, and the share."""
     keys = P.decoded(broker_stream(spark, folder, KEY_TOPIC, max_files=max_files)).select("timestamp", F.col("value").alias("txnid"))
     known = _store(spark, folder).select("txnid", F.lit(True).alias("_hit"))
-    flagged = join_facts(keys, known, "txnid", "left")
+    flagged = keys.join(known, "txnid", "left")
     w = F.window("timestamp", "1 hour")
     hourly = flagged.groupBy(w.alias("w")).agg(F.count("*").alias("keys"), F.count("_hit").alias("hits"))
-    result = to_snapshots(hourly, Run(spark, "txn_hits"))
+    result = to_snapshots(hourly, run or Run(spark, "txn_hits"))
     return result.select(F.col("w.start").alias("hour_start"), "keys", "hits",
                          (F.col("keys") - F.col("hits")).alias("misses"),
                          (F.col("hits") / F.col("keys")).alias("hit_rate"))
@@ -386,32 +310,32 @@ def txn_lookup_hit_rate(spark: SparkSession, folder: str, max_files: int | None
 
 # ================================================================ customers, movies, books, words
 
-def customer_stream_to_database(spark: SparkSession, folder: str, target: JdbcTarget | None = None) -> DataFrame:
+def customer_stream_to_database(spark: SparkSession, folder: str, target: JdbcTarget | None = None, run: Run | None = None) -> DataFrame:
     """Customer lines of the mixed file, streamed, appended with their load time."""
-    run = Run(spark, "cust_db")
+    run = run or Run(spark, "cust_db")
     rows = P.customers(stream_table(spark, folder, "cust_state_lines"))
     table = f"CUSTOMERS_{run.suffix.upper()}"
     return to_database(rows, run, target or JdbcTarget.from_session(spark), table, stamp={"created_dt": load_time})
 
 
-def movie_stream_enrich(spark: SparkSession, folder: str) -> DataFrame:
+def movie_stream_enrich(spark: SparkSession, folder: str, run: Run | None = None) -> DataFrame:
     """Streamed movies joined to the static movie country file; unmatched movies vanish."""
     movies = P.movies(stream_table(spark, folder, "movie_lines"))
     countries = read_table(spark, folder, "movie_country").select("movieid", "country")
-    return to_files(join_facts(movies, countries, "movieid", "inner"), Run(spark, "movie_enrich"))
+    return to_files(movies.join(countries, "movieid"), run or Run(spark, "movie_enrich"))
 
 
-def movie_stream_to_database(spark: SparkSession, folder: str, target: JdbcTarget | None = None) -> DataFrame:
+def movie_stream_to_database(spark: SparkSession, folder: str, target: JdbcTarget | None = None, run: Run | None = None) -> DataFrame:
     """Parsed movie lines appended batch by batch to a database table with their load time."""
-    run = Run(spark, "movie_db")
+    run = run or Run(spark, "movie_db")
     rows = P.movies(stream_table(spark, folder, "movie_lines"))
     table = f"MOVIES_{run.suffix.upper()}"
     return to_database(rows, run, target or JdbcTarget.from_session(spark), table, stamp={"created_dt": load_time})
 
 
-def movie_batch_sort(spark: SparkSession, folder: str) -> DataFrame:
+def movie_batch_sort(spark: SparkSession, folder: str, run: Run | None = None) -> DataFrame:
     """Every micro-batch of parsed movies delivered sorted by year, NULL years first."""
-    run = Run(spark, "movie_sort")
+    run = run or Run(spark, "movie_sort")
     movies = P.movies(stream_table(spark, folder, "movie_lines"))
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
@@ -436,9 +360,9 @@ def recent_books(lines: DataFrame, after: int = 1900, view: str = "books_stream"
         f"SELECT line_id, title, author, year_written, edition, price FROM {view} WHERE year_written > {int(after)}")
 
 
-def word_tokens(spark: SparkSession, folder: str) -> DataFrame:
+def word_tokens(spark: SparkSession, folder: str, run: Run | None = None) -> DataFrame:
     """Every token of the streamed text lines with its position in the line."""
-    return to_files(P.line_tokens(stream_table(spark, folder, "word_lines")), Run(spark, "word_tokens"))
+    return to_files(P.line_tokens(stream_table(spark, folder, "word_lines")), run or Run(spark, "word_tokens"))
 
 
 def word_counts(lines: DataFrame) -> DataFrame:
@@ -446,15 +370,15 @@ def word_counts(lines: DataFrame) -> DataFrame:
     return P.line_tokens(lines, keep=()).groupBy(F.col("token").alias("word")).agg(F.count("*").alias("count"))
 
 
-def word_running_count(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def word_running_count(spark: SparkSession, folder: str, max_files: int | None = None, run: Run | None = None) -> DataFrame:
     """Running count per word since the start; every batch emits every word seen so far."""
     lines = stream_table(spark, folder, "word_lines", max_files)
-    return to_snapshots(word_counts(lines), Run(spark, "word_running"))
+    return to_snapshots(word_counts(lines), run or Run(spark, "word_running"))
 
 
-def word_running_count_updates(spark: SparkSession, folder: str) -> DataFrame:
+def word_running_count_updates(spark: SparkSession, folder: str, run: Run | None = None) -> DataFrame:
     """Per batch, only the words whose running counts changed, with the batch id."""
-    run = Run(spark, "word_updates")
+    run = run or Run(spark, "word_updates")
     counts = word_counts(stream_table(spark, folder, "word_lines"))
     writer = counts.writeStream.outputMode("update").foreachBatch(lambda df, i: keep_batch(df, i, run.output))
     run_to_end(writer, run.checkpoint)
@@ -470,15 +394,15 @@ def sliding_windows(ts_col: str = "arrived"):
     return F.window(ts_col, WINDOW_LENGTH, WINDOW_SLIDE, WINDOW_OFFSET)
 
 
-def word_sliding_window_rows(spark: SparkSession, folder: str) -> DataFrame:
+def word_sliding_window_rows(spark: SparkSession, folder: str, run: Run | None = None) -> DataFrame:
     """Every line once per sliding window containing its arrival time, without aggregating."""
     lines = stream_table(spark, folder, "word_lines")
     rows = lines.select("line_id", sliding_windows().alias("w"), "value").select(
         "line_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "value")
-    return to_files(rows, Run(spark, "word_windows"))
+    return to_files(rows, run or Run(spark, "word_windows"))
 
 
-def word_windowed_counts(spark: SparkSession, folder: str, watermark: str | None = None) -> DataFrame:
+def word_windowed_counts(spark: SparkSession, folder: str, watermark: str | None = None, run: Run | None = None) -> DataFrame:
     """Token counts per sliding arrival-time window.
 
     Without ``watermark`` every window is kept in state and the last snapshot holds the final
@@ -491,7 +415,7 @@ def word_windowed_counts(spark: SparkSession, folder: str, watermark: str | None
         lines = lines.withWatermark("arrived", watermark)
     toks = P.line_tokens(lines.withColumn("w", sliding_windows()), keep=("w",))
     counts = toks.groupBy("w", F.col("token").alias("word")).agg(F.count("*").alias("count"))
-    run = Run(spark, "word_window_counts")
+    run = run or Run(spark, "word_window_counts")
     result = to_files(counts, run) if watermark else to_snapshots(counts, run)
     return result.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
 
@@ -512,40 +436,19 @@ def word_heavy_hitters_approx(spark: SparkSession, folder: str) -> DataFrame:
     return heavy_hitters(word_running_count(spark, folder))
 
 
-def line_stream_echo(spark: SparkSession, folder: str, rows_shown: int = 20) -> DataFrame:
-    """Every streamed line printed batch by batch (first rows per batch) and kept as received."""
-    run = Run(spark, "echo")
+def line_stream_echo(spark: SparkSession, folder: str, run: Run | None = None) -> DataFrame:
+    """Every streamed line printed batch by batch, each whole on the executors' consoles, and kept as received."""
+    run = run or Run(spark, "echo")
     lines = stream_table(spark, folder, "word_lines").select("line_id", "value")
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        show_batch(batch.orderBy("line_id"), rows_shown)
+        print_batch(batch)
         keep_batch(batch, batch_id, run.output)
 
     run_to_end(lines.writeStream.foreachBatch(deliver), run.checkpoint)
     return read_batches(spark, run.output).drop("_batch")
 
 
-def rate_stream_stamp(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
-    """Counter rows generated by the rate source, stamped with their date. The row count per
-    batch follows the size of the ``word_lines`` table, so the work grows with the data."""
-    n = read_table(spark, folder, "word_lines").count()
-    rate = stream_rate(spark, rows_per_batch=max(1, math.ceil(n / batches)))
-    stamped = rate.select("timestamp", "value", utc_date("timestamp").alias("load_date"))
-    run = Run(spark, "rate")
-    # One batch per second, so the query is idle (not mid-write) when it is stopped after the
-    # wanted number of batches; the file sink's log keeps exactly the committed batches.
-    query = start(stamped.writeStream.format("parquet").option("path", run.output), run.checkpoint,
-                  processing_time="1 second")
-    try:
-        while query.lastProgress is None or query.lastProgress.get("batchId", -1) < batches - 1:
-            query.awaitTermination(0.1)
-            if query.exception() is not None:
-                raise RuntimeError(f"streaming query failed: {query.exception()}")
-    finally:
-        query.stop()
-    return spark.read.parquet(run.output)
-
-
 # ================================================================ reference SQL (DuckDB) for tests
 
 MARKS_SQL = r"""

@@ -160,3 +160,19 @@ def test_cleanse_job_from_text_files_matches_table_path(spark, scratch):
 def test_cleanse_job_on_empty_input(spark, scratch):
     empty = spark.createDataFrame([], "feed_name string, line_no bigint, value string")
     assert insurance.run_feed_cleanse(spark, empty, os.path.join(scratch, "out")).count() == 0
+
+
+def test_typed_csv_drops_lines_with_another_number_of_fields(spark):
+    # Made-up feed lines: a quoted separator is one field, other quotes are not.
+    lines = ["header", '1,2,2019-10-01,WI,HIOS,"Name, Inc",http://x,5,Yes,No', '2,2,2019-10-01,WI,HIOS,Na"me, In"c,http://x,5,Yes,No',
+             '3,2,2019-10-01,WI,HIOS,"Name,http://x,5,Yes,No', "4,2,2019-10-01,WI,HIOS,Name,http://x,5,Yes,No", "5,2,2019-10-01"]
+    table = spark.createDataFrame([("f", i, v) for i, v in enumerate(lines, 1)], "feed_name string, line_no long, value string")
+    got = {r.IssuerId: r.NetworkName for r in insurance.typed_csv_lines(table).collect()}
+    assert got == {1: "Name, Inc", 4: "Name"}
+
+
+def test_listed_dates_without_records_have_a_folder(spark, scratch):
+    records = spark.createDataFrame([], insurance.RECORD_SCHEMA)
+    insurance.write_by_business_date(records, f"{scratch}/dates", ["2020-01-01", "2020-01-02"])
+    assert {"BusinessDate=2020-01-01", "BusinessDate=2020-01-02"} <= set(os.listdir(f"{scratch}/dates"))
+    assert insurance.read_by_business_date(spark, f"{scratch}/dates").count() == 0

@@ -11,8 +11,6 @@ from feedyard.streaming import jobs
 CASES = {
     "txn_stream_dedup": (jobs.txn_stream_dedup, jobs.TXN_DEDUP_SQL),
     "txn_state_running_totals": (jobs.txn_state_running_totals, jobs.TXN_STATE_TOTALS_SQL),
-    "txn_state_running_totals_exact": (lambda s, f, max_files: jobs.txn_state_running_totals(s, f, max_files, exact=True),
-                                       jobs.TXN_STATE_TOTALS_SQL),
     "txn_message_lateness": (jobs.txn_message_lateness, jobs.TXN_LATENESS_SQL),
     "txn_lookup_upsert": (jobs.txn_lookup_upsert, jobs.LOOKUP_UPSERT_SQL),
     "txn_lookup_hit_rate": (jobs.txn_lookup_hit_rate, jobs.LOOKUP_HIT_RATE_SQL),

@@ -8,7 +8,7 @@ import os
 from feedyard.sources.jdbc import JdbcTarget, read_jdbc_table
 from feedyard.streaming import jobs
 from feedyard.streaming.delivery import (
-    append_once_to_database, keep_batch, latest_per_key, read_batches, run_to_end,
+    append_once_to_database, with_row_identity, keep_batch, latest_per_key, read_batches, run_to_end,
 )
 from feedyard.streaming.sources import stream_lines
 
@@ -176,13 +176,13 @@ def test_retry_after_partial_commit_completes_without_duplicates(spark, scratch)
     table = "PARTIAL_" + os.path.basename(scratch).replace("-", "_").upper()
     batch = spark.createDataFrame([(i % 3, f"v{i}") for i in range(40)], "k int, v string").repartition(4)
     # What a first attempt would have committed before failing: the rows of two partitions only.
-    tagged = batch.withColumn("_batch", F.lit(7).cast("long")).withColumn("_row", F.monotonically_increasing_id())
+    tagged = with_row_identity(batch).withColumn("_batch", F.lit(7).cast("long")).repartition(4)
     write_jdbc(tagged.filter(F.spark_partition_id() < 2), DERBY, table, mode="append")
     partial = read_jdbc_table(spark, DERBY, table).count()
     assert 0 < partial < 40
-    append_once_to_database(batch, 7, DERBY, table)
+    append_once_to_database(batch.repartition(3, "v"), 7, DERBY, table)  # the retry splits the batch differently
     rows = read_jdbc_table(spark, DERBY, table)
-    assert rows.count() == 40
+    assert rows.count() == 40 and rows.select("v").distinct().count() == 40
     assert rows.select("_row").distinct().count() == 40
 
 
@@ -195,15 +195,39 @@ def test_running_totals_move_to_the_smallest_copy_across_restarts(spark, scratch
     run = jobs.Run(spark, "totals_restart")
 
     def totals():
-        jobs.run_to_end(
-            jobs.winner_deltas(jobs.P.typed_txns(jobs.broker_stream(spark, folder, "txns"))).writeStream
-            .outputMode("append").foreachBatch(lambda df, i: jobs.apply_state_deltas(df, i, run.output)),
-            run.checkpoint)
-        snap = jobs.latest_snapshot(spark, run.output)
-        return {r.state: (r.txns, None if r.amounts == 0 else str(r.amount)) for r in snap.collect()}
+        found = jobs.txn_state_running_totals(spark, folder, run=jobs.Run(spark, "again", run.base))
+        return {r.state: (r.txns, None if r.amount is None else str(r.amount)) for r in found.collect()}
 
     assert totals() == {"Ohio": (1, "10.00"), "Iowa": (1, None)}
     messages(spark, [("txns", 0, 9, "7,2020-03-02 11:00:00,1,3.00,Games,Ball,Town,Utah,cash"),
                      ("txns", 1, 7, "7,2020-03-02 11:00:00,1,99.00,Games,Ball,Town,Ohio,cash")]) \
         .write.mode("append").parquet(table)
     assert totals() == {"Utah": (1, "3.00"), "Iowa": (1, None)}
+
+
+def test_jobs_go_on_from_an_earlier_run(spark, scratch):
+    # Made-up messages: the second call sees one more file and the run of the first.
+    folder = os.path.join(scratch, "tables")
+    table = os.path.join(folder, "broker_messages.parquet")
+    cases = {
+        "database": lambda run: [r.StudName for r in jobs.student_marks_to_database(spark, folder, run=run).collect()],
+        "sum": lambda run: [r.StudName for r in jobs.student_running_sum(spark, folder, run=run).collect()],
+        "files": lambda run: [r.StudName for r in jobs.student_marks_totals(spark, folder, run=run).collect()],
+    }
+    runs = {name: jobs.Run(spark, name) for name in cases}
+    for n, want in ((1, ["Ann"]), (2, ["Ann", "Bo"])):
+        name = want[-1]
+        messages(spark, [("marks", 0, n, f"{n},{name},1,2,3")]).write.mode("append").parquet(table)
+        for case, call in cases.items():
+            assert sorted(call(jobs.Run(spark, case, runs[case].base))) == want, case
+
+
+def test_folder_tables_named_by_uri_are_streamed(spark):
+    from conftest import data_dir
+
+    lines = spark.read.parquet(os.path.join(data_dir(), "sf0.001", "word_lines.parquet"))
+    path = f"file://{jobs.work_dir(spark, 'uri').replace('file://', '').replace('file:', '')}"
+    lines.repartition(3).write.parquet(f"{path}/word_lines.parquet")
+    want = jobs.word_running_count(spark, os.path.join(data_dir(), "sf0.001"))
+    got = jobs.word_running_count(spark, path)
+    assert got.count() > 0 and sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

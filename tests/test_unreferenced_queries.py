@@ -61,16 +61,6 @@ def test_movie_database_rows(spark):
     assert got == oracle.rows_of_sql(oracle.duck(folder()), jobs.MOVIE_SORT_SQL)
 
 
-def test_rate_rows_follow_table_size(spark):
-    df = jobs.rate_stream_stamp(spark, folder(), batches=3)
-    n = spark.read.parquet(os.path.join(folder(), "word_lines.parquet")).count()
-    per_batch = -(-n // 3)
-    rows = df.collect()
-    assert len(rows) >= 3 * per_batch
-    assert sorted(r.value for r in rows) == list(range(len(rows)))
-    assert all(r.load_date == r.timestamp.date() for r in rows)
-
-
 def test_txn_database_rows(spark):
     df = jobs.txn_stream_to_database(spark, folder())
     assert df.filter("load_ts IS NULL").count() == 0
