@@ -30,7 +30,7 @@ def exact_duplicates(
     Only hashes, ids and counts are aggregated, before the shuffle, so a text with very many copies
     costs one row per task there. Each text then moves once, to meet its group, and those without
     a copy go no further. What is known per group is stored before it is joined, which lets adaptive
-    execution split a hot group over several tasks, or skip the shuffle.
+    execution split a hot group over several tasks.
     """
     text = normalise(F.coalesce(F.col(text_col), F.lit("")))
     rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text")).withColumn("hash", hash_of(F.col("text")))
@@ -38,7 +38,8 @@ def exact_duplicates(
         rows.groupBy("hash").agg(keep("doc_id").alias("first_id"), F.count("*").alias("n")).filter("n > 1"),
         "copy-groups")
     placed = stage(
-        rows.join(groups, "hash", "left").select(
+        # The groups grow with the documents, so this join is planned as a merge join at any size.
+        rows.join(groups.hint("merge"), "hash", "left").select(
             "doc_id", "hash", "first_id", "n", F.sha2("text", 256).alias("text_sha256"),
             F.when(F.col("n") > 1, F.col("text")).alias("text")),
         "copies")
