@@ -12,7 +12,6 @@ Each registered report takes ``(spark, folder)`` where ``folder`` holds the raw
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +33,6 @@ from feedyard.sources.lines import read_lines
 from feedyard.sources.tables import read_table
 from feedyard.plans import mixed
 
-log = logging.getLogger(__name__)
-
 FEED_COLUMNS = fl.FEED_COLUMNS
 RECORD_SCHEMA = "IssuerId int, IssuerId2 int, BusinessDate date, " + ", ".join(f"{c} string" for c in FEED_COLUMNS[3:])
 DEFAULT_SPLIT_DATES = ("2019-10-01", "2019-10-02")
@@ -337,16 +334,9 @@ def insurance_null_issuer_rows(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def column_types(df: DataFrame) -> DataFrame:
-    """A small report of every column's name and type, in schema order."""
-    spark = df.sparkSession
-    return spark.createDataFrame([(i, n, t) for i, (n, t) in enumerate(df.dtypes)], "position int, column string, type string")
-
-
 def integer_columns(df: DataFrame) -> DataFrame:
-    """Report every column with its type, then keep only the 32-bit integer columns, in order."""
-    for name, dtype in df.dtypes:
-        log.info("column %s: %s", name, dtype)
+    """Print every column with its type, then keep only the 32-bit integer columns, in order."""
+    df.printSchema()
     return df.select(*[name for name, dtype in df.dtypes if dtype == "int"])
 
 

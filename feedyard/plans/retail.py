@@ -240,17 +240,6 @@ def validate_txns(txns: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason)
 
 
-def split_valid_txns(txns: DataFrame):
-    """``(valid typed rows, invalid raw rows with reason)``."""
-    checked = validate_txns(txns)
-    valid = checked.filter(F.col("reason").isNull()).select(
-        F.col("_txnid").alias("txnid"), F.col("_txndate").alias("txndate"), F.col("_custid").alias("custid"),
-        F.col("_txnamt").alias("txnamt"), "product", "category", "city", "state", "ptype",
-    )
-    invalid = checked.filter(F.col("reason").isNotNull()).select(*TXN_COLUMNS, "reason")
-    return valid, invalid
-
-
 def run_txn_validation(txns: DataFrame, quarantine_path: str) -> tuple[DataFrame, dict]:
     """Write invalid rows with their reason to ``quarantine_path``; return valid rows and counts.
 

@@ -53,11 +53,6 @@ def stream_json(spark: SparkSession, path: str, schema, max_files: int | None =
     return reader.json(path)
 
 
-def stream_json_lines(spark: SparkSession, path: str, max_files: int | None = 2) -> DataFrame:
-    """JSON-lines files as raw text lines, so each line can be validated before it is typed."""
-    return stream_lines(spark, path, max_files)
-
-
 def subscribe(spark: SparkSession, servers: str, topics, starting_offsets: str = "earliest",
               max_offsets_per_trigger: int | None = None, group_id: str | None = None) -> DataFrame:
     """Subscribe to broker topics (Kafka). A restarted query resumes from its checkpoint; a new
