@@ -4,7 +4,7 @@ Q-gram lemma filtering: an item of ``m`` characters that occurs with at most ``e
 ``m - q + 1 - q * e`` of its character q-grams with the text, and those lie on diagonals (place in the text
 minus place in the item) at most ``e`` apart. Shared q-grams are therefore counted in overlapping bands
 of diagonals, every region that reaches this number is retained, and a banded alignment of the item
-with the region decides.
+with the region decides. Items shorter than ``q`` have no q-gram; they are looked up as whole words.
 """
 
 from __future__ import annotations
@@ -49,10 +49,15 @@ class ItemIndex:
     item: np.ndarray
     place: np.ndarray
     seen: np.ndarray
+    short: dict[int, dict[bytes, list[int]]]  # ids of the items under ``q`` characters, by length and text
 
     @staticmethod
     def build(items: list[tuple[int, str]], q: int, edit_rate: float) -> ItemIndex:
         items = [(i, codes(plain(t))) for i, t in items]
+        short: dict[int, dict[bytes, list[int]]] = {}
+        for i, t in items:
+            if 0 < len(t) < q:
+                short.setdefault(len(t), {}).setdefault(t.tobytes(), []).append(i)
         items = [(i, t) for i, t in items if len(t) >= q]
         sizes = np.array([len(t) for _, t in items], np.int64)
         # Short items get fewer edits, so that the lemma always asks for a shared q-gram.
@@ -65,7 +70,7 @@ class ItemIndex:
         return ItemIndex(
             np.array([i for i, _ in items], np.int64), [t for _, t in items], edits, sizes - q + 1 - q * edits, hashes[order],
             np.repeat(np.arange(len(items)), sizes - q + 1)[order],
-            np.concatenate([np.zeros(0, np.int64), *[np.arange(len(g)) for g in grams]])[order], seen)
+            np.concatenate([np.zeros(0, np.int64), *[np.arange(len(g)) for g in grams]])[order], seen, short)
 
 
 def best_alignment(item: np.ndarray, region: np.ndarray, low: int, high: int) -> tuple[int, int]:
@@ -86,6 +91,19 @@ def best_alignment(item: np.ndarray, region: np.ndarray, low: int, high: int) ->
     return int(cost[best]), best + low + len(item)
 
 
+def find_words(joined: np.ndarray, short: dict[int, dict[bytes, list[int]]]) -> Iterator[tuple[int, int, int]]:
+    """``(begin, end, item)`` for every place where a short item stands with no letter or digit going on at its ends."""
+
+    def goes_on(at: int) -> bool:
+        return 0 < at < len(joined) and all(c <= 0x10FFFF and chr(c).isalnum() for c in joined[at - 1:at + 1].tolist())
+
+    for size, items in short.items():
+        wanted = run_hashes(np.concatenate([np.frombuffer(t, "<u4") for t in items]), size)[::size]
+        for at in np.flatnonzero(np.isin(run_hashes(joined, size), wanted)).tolist():
+            if not goes_on(at) and not goes_on(at + size):
+                yield from ((at, at + size, item) for item in items.get(joined[at:at + size].tobytes(), []))
+
+
 def find_items(texts: list[str], index: ItemIndex, q: int) -> list[tuple[int, int, int, int, int]]:
     """``(text, item, start, end, edits)`` for every item found in a text, its best place each."""
     parts = [codes(plain(t)) for t in texts]
@@ -117,7 +135,12 @@ def find_items(texts: list[str], index: ItemIndex, q: int) -> list[tuple[int, in
         match = best_alignment(pattern, parts[text], low - edits - begin, high + edits - begin)
         if match[0] <= edits:
             found[text, item] = min(match, found.get((text, item), match))
-    return [(text, int(index.ids[item]), end, cost) for (text, item), (cost, end) in sorted(found.items())]
+    whole: dict[tuple[int, int, int], int] = {}
+    for at, end, item in find_words(joined, index.short):
+        text = int(np.searchsorted(stops, at, "right"))
+        whole.setdefault((text, item, end - at), end - int(stops[text]) + len(parts[text]) + 1)
+    return [(text, int(index.ids[item]), end, cost) for (text, item), (cost, end) in sorted(found.items())] + [
+        (text, item, end, 0) for (text, item, _), end in whole.items()]
 
 
 MATCHES = ArrayType(StructType([
@@ -142,8 +165,8 @@ def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, text_col: str
     (in :func:`plain` text) and how many edits it has.
 
     An item is found if a part of the text equals it but for ``edit_rate`` of its characters, white space and
-    case aside. Items without id or with fewer than ``q`` characters are left out: those would match by chance.
-    Repeated items are found each. A null text counts as empty and holds nothing. Repeated rows get equal
+    case aside. Items with fewer than ``q`` characters must stand in it unchanged, as whole words or lines. Items
+    without id or text are left out. Repeated items are found each. A null text counts as empty and holds nothing. Repeated rows get equal
     matches; an existing column of that name is replaced.
 
     The benchmark is a stated query set against all documents. It is shipped in blocks of about ``BLOCK_CHARS``

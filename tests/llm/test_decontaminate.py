@@ -54,6 +54,14 @@ def test_matches_are_those_within_the_edit_budget():
         assert got == want and len(want) > 20
 
 
+def test_short_items_are_found_as_whole_words():
+    # Made up for the test.
+    items = [(1, "首都はどこ？"), (2, "2 + 2 = ?"), (3, "Who am I"), (4, "who  am i"), (5, " "), (6, "a question that is longer")]
+    texts = ["問題\n首都はどこ？\n東京", "so WHO\nam I?", "who am it, anywho am i", "is 2 + 2 = ? hard", "", "who am i"]
+    got = d.find_items(texts, d.ItemIndex.build(items, d.Q, d.EDIT_RATE), d.Q)
+    assert sorted(got) == [(0, 1, 9, 0), (1, 3, 11, 0), (1, 4, 11, 0), (3, 2, 12, 0), (5, 3, 8, 0), (5, 4, 8, 0)]
+
+
 def test_odd_rows_blocks_and_empty_tables(spark, monkeypatch):
     # Made up for the test.
     item = "What is the capital of the country whose flag has a maple leaf?"
