@@ -53,16 +53,6 @@ def chunks(lengths: list[int], most: int):
         yield start, len(lengths)
 
 
-def window_min(values: np.ndarray, width: int) -> np.ndarray:
-    """Minimum of every run of ``width`` consecutive values, in O(n log width)."""
-    out, have = values, 1
-    while have < width:
-        step = min(have, width - have)
-        out = np.minimum(out[:-step], out[step:])
-        have += step
-    return out
-
-
 def run_hashes(values: np.ndarray, q: int) -> np.ndarray:
     """64-bit hash of every run of ``q`` values, built from runs of half the length."""
     if len(values) < q:
