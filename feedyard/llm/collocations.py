@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -20,8 +22,8 @@ from pyspark.sql import functions as F
 from feedyard.llm.text import HASH_STEP, chunks, read_corpus
 from feedyard.session import stage
 
-BYTES_AT_ONCE = 1 << 20
-PHRASES_AT_ONCE = 3_000_000  # held by a task before they are sent on
+BYTES_AT_ONCE = 1 << 19
+PHRASES_AT_ONCE = 1_500_000  # held by a task before they are sent on
 WORDS_PER_PART = 1_000_000  # of the corpus, for each part into which fingerprints are divided
 FILTER_BITS = 27  # the bitmap of frequent fingerprints takes 2**27 bits, 16 MB, whatever the corpus holds
 
@@ -89,12 +91,15 @@ class Phrases:
 
 
 def phrases_of(batches, fingerprint_bits: int):
-    """Cut batches of ``doc, seed, text`` into :class:`Phrases` of bounded size. Yields the rows as well."""
+    """Cut Arrow batches with columns ``seed`` and ``text`` into :class:`Phrases` of bounded size. Yields the rows as well."""
     for batch in batches:
-        texts = [t.encode() for t in batch["text"]]
-        for low, high in chunks(list(map(len, texts)), BYTES_AT_ONCE):
-            part = batch.iloc[low:high]
-            yield part, Phrases(texts[low:high], part["seed"].to_numpy(), fingerprint_bits)
+        for low, high in chunks(pc.binary_length(batch["text"]).to_pylist(), BYTES_AT_ONCE):
+            part = batch.slice(low, high - low)
+            yield part, Phrases(part["text"].cast(pa.binary()).to_pylist(), part["seed"].to_numpy(), fingerprint_bits)
+
+
+def arrow(rows: pd.DataFrame) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pandas(rows, preserve_index=False)
 
 
 def frequent_fingerprints(frequent: DataFrame) -> np.ndarray:
@@ -133,7 +138,7 @@ def count_phrases(rows: DataFrame, n: int, shorter, parts: int, min_count: int,
             docs, owner = np.unique(owners[low:high], return_inverse=True)
             out.append((int(part[low]), fingerprints[low:high].tobytes(), checks[low:high].tobytes(),
                         counts[low:high].tobytes(), owner.astype(np.uint32).tobytes(), docs.tobytes()))
-        return pd.DataFrame(out, columns=["part", "fingerprints", "checks", "counts", "owners", "docs"])
+        return arrow(pd.DataFrame(out, columns=["part", "fingerprints", "checks", "counts", "owners", "docs"]))
 
     def count(batches):
         held, size = [], 0
@@ -165,7 +170,7 @@ def count_phrases(rows: DataFrame, n: int, shorter, parts: int, min_count: int,
             "fingerprint": fingerprints[new].view(np.int64), "count": total, "doc": np.minimum.reduceat(docs[order], new),
             "clash": np.minimum.reduceat(checks, new) != np.maximum.reduceat(checks, new)})[often]
 
-    sent = rows.mapInPandas(count, "part long, fingerprints binary, checks binary, counts binary, owners binary, docs binary")
+    sent = rows.select("doc", "seed", "text").mapInArrow(count, "part long, fingerprints binary, checks binary, counts binary, owners binary, docs binary")
     return sent.groupBy("part").applyInPandas(add_up, "fingerprint long, count long, doc long, clash boolean")
 
 
@@ -173,26 +178,26 @@ def read_phrases(rows: DataFrame, frequent: DataFrame, fingerprint_bits: int) ->
     """``lang, words, phrase, count``: the frequent phrases as text, read in the documents that their pointers name."""
 
     def read(batches):
-        for batch in batches:
-            for part, phrases in phrases_of([batch], fingerprint_bits):
-                words, wanted, counts = (np.concatenate(part[c].tolist()) for c in ("words", "fingerprints", "counts"))
-                langs = np.repeat(part["lang"].to_numpy(), part["words"].map(len))
-                for n in np.unique(words).tolist():
-                    first = phrases.places(n)
-                    hashes = phrases.hashes(first, n).view(np.int64)
-                    order = np.argsort(hashes, kind="stable")
-                    asked = np.flatnonzero(words == n)
-                    at = np.searchsorted(hashes, wanted[asked], sorter=order)
-                    asked, at = asked[at < len(order)], order[at[at < len(order)]]
-                    found = hashes[at] == wanted[asked]
-                    asked, at = asked[found], first[at[found]]
-                    yield pd.DataFrame({"lang": langs[asked], "words": n, "fingerprint": wanted[asked], "count": counts[asked],
-                                        "phrase": [phrases.words(i, n) for i in at.tolist()]})
+        for part, phrases in phrases_of(batches, fingerprint_bits):
+            words, wanted, counts = (part[c].flatten().to_numpy() for c in ("words", "fingerprints", "counts"))
+            langs = part["lang"].take(pc.list_parent_indices(part["words"]))
+            for n in np.unique(words).tolist():
+                first = phrases.places(n)
+                hashes = phrases.hashes(first, n).view(np.int64)
+                order = np.argsort(hashes, kind="stable")
+                asked = np.flatnonzero(words == n)
+                at = np.searchsorted(hashes, wanted[asked], sorter=order)
+                asked, at = asked[at < len(order)], order[at[at < len(order)]]
+                found = hashes[at] == wanted[asked]
+                asked, at = asked[found], first[at[found]]
+                yield pa.RecordBatch.from_arrays([
+                    langs.take(pa.array(asked)), pa.array(words[asked]), pa.array(wanted[asked]), pa.array(counts[asked]),
+                    pa.array([phrases.words(i, n) for i in at.tolist()], pa.string())], ["lang", "words", "fingerprint", "count", "phrase"])
 
     wanted = frequent.groupBy("doc").agg(F.collect_list(F.struct("words", "fingerprint", "count")).alias("wanted"))
     found = rows.join(wanted, "doc").select(
         "lang", "seed", "text", "wanted.words", F.col("wanted.fingerprint").alias("fingerprints"), F.col("wanted.count").alias("counts"),
-    ).mapInPandas(read, "lang string, words int, fingerprint long, count long, phrase string")
+    ).mapInArrow(read, "lang string, words int, fingerprint long, count long, phrase string")
     # Repeated rows, and documents that share a number, may give a phrase more than once.
     return found.dropDuplicates(["words", "fingerprint"]).drop("fingerprint")
 
@@ -204,16 +209,17 @@ def count_texts(rows: DataFrame, clashes: DataFrame, min_count: int, fingerprint
 
     def count(batches):
         for part, phrases in phrases_of(batches, fingerprint_bits):
-            out = []
+            out, langs = [], part["lang"].to_pylist()
             for n, bitmap in bitmaps.items():
                 first = phrases.places(n)
                 hashes = phrases.hashes(first, n)
                 hit = is_set(bitmap.value, hashes)
-                out += [(part["lang"].iat[phrases.owner[i]], n, h, phrases.words(i, n))
+                out += [(langs[phrases.owner[i]], n, h, phrases.words(i, n))
                         for i, h in zip(first[hit].tolist(), hashes[hit].view(np.int64).tolist())]
-            yield pd.DataFrame(out, columns=["lang", "words", "fingerprint", "phrase"])
+            if out:
+                yield arrow(pd.DataFrame(out, columns=["lang", "words", "fingerprint", "phrase"]).astype({"words": "int32"}))
 
-    found = rows.mapInPandas(count, "lang string, words int, fingerprint long, phrase string").groupBy(
+    found = rows.select("lang", "seed", "text").mapInArrow(count, "lang string, words int, fingerprint long, phrase string").groupBy(
         "lang", "words", "fingerprint", "phrase").agg(F.count("*").alias("count")).filter(F.col("count") >= min_count)
     return found.join(clashes, ["words", "fingerprint"], "left_semi").select("lang", "words", "count", "phrase")
 
