@@ -410,6 +410,16 @@ def insurance_catalog_append(spark: SparkSession, folder: str, table: str | None
     return spark.table(table)
 
 
+def distinct_feed_rows(typed: DataFrame) -> DataFrame:
+    """The distinct typed rows that have an issuer id, as the enrichment joins them."""
+    return (
+        typed.filter(F.col("IssuerId").isNotNull())
+        .select("IssuerId", "IssuerId2", "BusinessDate", F.col("StateCode").alias("stcd"),
+                F.col("SourceName").alias("srcnm"), "NetworkName", "NetworkURL", "custnum", "MarketCoverage")
+        .distinct()
+    )
+
+
 def enrich(typed: DataFrame, states: DataFrame, customers: DataFrame, spark: SparkSession) -> DataFrame:
     """Keys, cleaned names, dates and protocol on the feed rows, joined to states and customers.
 
@@ -417,13 +427,7 @@ def enrich(typed: DataFrame, states: DataFrame, customers: DataFrame, spark: Spa
     cleaner is called by its SQL name, registered for the session.
     """
     register_text_cleaner(spark)
-    base = (
-        typed.filter(F.col("IssuerId").isNotNull())
-        .select("IssuerId", "IssuerId2", "BusinessDate", F.col("StateCode").alias("stcd"),
-                F.col("SourceName").alias("srcnm"), "NetworkName", "NetworkURL", "custnum", "MarketCoverage")
-        .distinct()
-    )
-    derived = base.select(
+    derived = distinct_feed_rows(typed).select(
         "IssuerId", "IssuerId2", "stcd", "srcnm", "NetworkName",
         F.expr(f"{SCRUB_FUNCTION}(NetworkName)").alias("cleannetworkname"),
         "NetworkURL", "custnum", "MarketCoverage",
@@ -451,6 +455,28 @@ def insurance_enrich(spark: SparkSession, folder: str) -> DataFrame:
     return enriched(spark, folder)
 
 
+def reconcile_enrichment(typed: DataFrame, states: DataFrame, customers: DataFrame) -> DataFrame:
+    """How many feed rows find a state and a customer, and how many rows the enrichment makes of them.
+
+    A row joins every state line and customer line with its key, so the joined rows are counted by multiplying the
+    numbers of these lines. Feed rows are counted per state and customer first: no pair is ever built, and a
+    customer with a large share of the feed is a few counts when the joins begin.
+    """
+    records = distinct_feed_rows(typed).groupBy("stcd", integer_text("custnum", "bigint").alias("custid")).agg(F.count("*").alias("records"))
+    of_state = states.groupBy(F.col("stated").alias("stcd")).agg(F.count("*").alias("states"))
+    of_customer = customers.groupBy("custid").agg(F.count("*").alias("customers"))
+    matched = join_facts(join_facts(records, of_state, "stcd"), of_customer, "custid")
+    joined = F.col("records") * F.coalesce("states", F.lit(0)) * F.coalesce("customers", F.lit(0))
+    return matched.groupBy(F.col("states").isNotNull().alias("state_found"), F.col("customers").isNotNull().alias("customer_found")).agg(
+        F.sum("records").alias("records"), F.sum(joined).alias("joined_rows"))
+
+
+def insurance_enrich_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed rows that the joins of the enrichment keep, drop or repeat."""
+    lines = mixed.mixed_lines(spark, folder)
+    return reconcile_enrichment(typed_rows(spark, folder), mixed.complete_states(lines), mixed.complete_customers(lines))
+
+
 def run_enrichment(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
     """The enrichment job: raw tables in ``input_folder``, one Parquet file in ``output_folder``."""
     result = enriched(spark, input_folder)
@@ -674,3 +700,14 @@ SELECT CASE WHEN starts_with(NetworkURL, 'http:') THEN 'http non secured'
             WHEN starts_with(NetworkURL, 'https:') THEN 'http secured' ELSE 'noprotocol' END AS protocol,
        AVG(age) AS avgage, COUNT(*) AS count FROM enriched GROUP BY 1
 """
+ENRICH_RECONCILE_SQL = TYPED_CSV_SQL.rstrip() + "," + _CUSTOMERS_COMPLETE_CTE.rstrip() + """,
+rows AS (
+  SELECT DISTINCT IssuerId, IssuerId2, BusinessDate, StateCode AS stcd, SourceName AS srcnm, NetworkName, NetworkURL, custnum, MarketCoverage,
+         CASE WHEN regexp_full_match(custnum, '-?[0-9]+') THEN TRY_CAST(custnum AS BIGINT) END AS key
+  FROM typed WHERE IssuerId IS NOT NULL),
+matched AS (
+  SELECT (SELECT count(*) FROM states WHERE stated = stcd AND statedesc IS NOT NULL) AS s,
+         (SELECT count(*) FROM custs WHERE custid = key AND fname IS NOT NULL AND lname IS NOT NULL AND age IS NOT NULL AND prof IS NOT NULL) AS c
+  FROM rows)
+SELECT s > 0 AS state_found, c > 0 AS customer_found, count(*) AS records, sum(s * c)::BIGINT AS joined_rows FROM matched GROUP BY ALL
+"""

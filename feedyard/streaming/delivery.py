@@ -6,8 +6,9 @@
   writes nothing twice: every row carries its batch id and a stable row id, and a retry skips
   the rows an earlier attempt already committed.
 * :func:`keep_batch` writes a micro-batch into its own ``_batch=<id>`` folder (overwrite), so a
-  replay replaces rather than duplicates; :func:`latest_snapshot` and :func:`latest_per_key`
-  read such folders back as the last complete result or as an upserted keyed table.
+  replay replaces rather than duplicates.
+* :func:`keep_snapshot` and :func:`keep_changes` hold running results in a fixed number of folders, however many
+  batches there were: the last whole results, or the rows that changed lately and all earlier ones merged by key.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedyard.session import path_exists
 from feedyard.sources.jdbc import JdbcTarget, read_jdbc_query, write_jdbc
 
 BATCH_COL = "_batch"
@@ -107,23 +109,63 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("basePath", path).parquet(path)
 
 
-def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The last kept batch of a complete-mode query: the whole result as of its last batch.
+def _kept_rows(spark: SparkSession, folders: list[str]) -> DataFrame | None:
+    """The rows in those of ``folders`` that exist, with the ``_batch`` that wrote them."""
+    there = [folder for folder in folders if path_exists(spark, folder)]
+    return spark.read.parquet(*there) if there else None
 
-    The latest batch id comes from the partition column alone (no data columns are read), and
-    the filter on it prunes every other batch folder from the scan.
-    """
-    kept = read_batches(spark, path)
+
+def _keep_in(batch: DataFrame, batch_id: int, folder: str) -> None:
+    batch.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long")).write.mode("overwrite").parquet(folder)
+
+
+def keep_snapshot(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Keep the whole result after a batch in place of the one before last, so one is there while the other is written."""
+    _keep_in(batch, batch_id, f"{path}/whole-{batch_id % 2}")
+
+
+def latest_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
+    """The last result kept by :func:`keep_snapshot`; None if there is none."""
+    kept = _kept_rows(spark, [f"{path}/whole-{i}" for i in range(2)])
+    if kept is None:
+        return None
     last = kept.agg(F.max(BATCH_COL)).first()[0]
     return kept.filter(F.col(BATCH_COL) == F.lit(last)).drop(BATCH_COL)
 
 
-def latest_per_key(spark: SparkSession, path: str, keys) -> DataFrame:
-    """Keyed table upserted batch by batch: for each key, its row from the latest batch."""
-    kept = read_batches(spark, path)
+CHANGES = 8  # batches whose changed rows are kept apart before all are merged
+
+
+def _changes_and_merged(path: str) -> tuple[list[str], list[str]]:
+    return [f"{path}/changed-{i}" for i in range(CHANGES)], [f"{path}/merged-{i}" for i in range(2)]
+
+
+def _newest_per_key(kept: DataFrame, keys) -> DataFrame:
     cols = [c for c in kept.columns if c != BATCH_COL]
-    latest = kept.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(BATCH_COL)).alias("_r"))
-    return latest.select("_r.*")
+    newest = kept.groupBy(*keys).agg(F.max_by(F.struct(*cols), BATCH_COL).alias("_r"), F.max(BATCH_COL).alias(BATCH_COL))
+    return newest.select("_r.*", BATCH_COL)
+
+
+def keep_changes(batch: DataFrame, batch_id: int, path: str, keys) -> None:
+    """Upsert a batch of rows, one per key, into the keyed table in ``path``.
+
+    A batch writes only its own rows. After every ``CHANGES`` batches all rows are merged by key into one of two
+    folders in turn, and the folders of the batches are used again. A newer row of a key always wins when the table is
+    read, so what a folder still holds of earlier batches does no harm, and a replayed batch changes nothing.
+    """
+    changed, merged = _changes_and_merged(path)
+    _keep_in(batch, batch_id, changed[batch_id % CHANGES])
+    if batch_id % CHANGES == CHANGES - 1:
+        into = batch_id // CHANGES % 2
+        kept = _kept_rows(batch.sparkSession, [*changed, merged[1 - into]])
+        _newest_per_key(kept, keys).write.mode("overwrite").parquet(merged[into])
+
+
+def latest_per_key(spark: SparkSession, path: str, keys) -> DataFrame | None:
+    """The keyed table written by :func:`keep_changes`: for each key its newest row; None if no batch was kept."""
+    changed, merged = _changes_and_merged(path)
+    kept = _kept_rows(spark, [*changed, *merged])
+    return None if kept is None else _newest_per_key(kept, keys).drop(BATCH_COL)
 
 
 def print_batch(batch: DataFrame) -> None:

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from feedyard.functions.labels import join_fields
 from feedyard.functions.parse import integer_text, utc_date, utc_timestamp
-from feedyard.session import path_exists, stage, work_dir
+from feedyard.session import stage, work_dir
 from feedyard.sinks.files import read_back_csv
 from feedyard.sources.jdbc import JdbcTarget
 from feedyard.sources.tables import read_table, table_path
 from feedyard.streaming import parsing as P
 from feedyard.streaming.delivery import (
-    append_once_to_database, keep_batch, latest_per_key, latest_snapshot, print_batch, read_batches, read_database_rows,
-    run_to_end, with_row_identity,
+    append_once_to_database, keep_batch, keep_changes, keep_snapshot, latest_per_key, latest_snapshot, print_batch, read_batches,
+    read_database_rows, run_to_end, with_row_identity,
 )
 from feedyard.streaming.sources import broker_stream, stream_table
 
@@ -51,26 +51,18 @@ def to_files(sdf: DataFrame, run: Run, fmt: str = "parquet", **options) -> DataF
     return run.spark.read.format(fmt).load(run.output) if fmt == "parquet" else None
 
 
-def _nothing_kept(run: Run) -> bool:
-    return not path_exists(run.spark, run.output)
+def to_snapshots(sdf: DataFrame, run: Run) -> DataFrame:
+    """Keep the whole result after every micro-batch, in place of older ones; return the last. For small results."""
+    run_to_end(sdf.writeStream.outputMode("complete").foreachBatch(lambda df, i: keep_snapshot(df, i, run.output)), run.checkpoint)
+    kept = latest_snapshot(run.spark, run.output)
+    return run.spark.createDataFrame([], sdf.schema) if kept is None else kept
 
 
-def to_snapshots(sdf: DataFrame, run: Run, mode: str = "complete") -> DataFrame:
-    """Keep every micro-batch's result in its own folder; return the last (complete mode)."""
-    writer = sdf.writeStream.outputMode(mode).foreachBatch(lambda df, i: keep_batch(df, i, run.output))
-    run_to_end(writer, run.checkpoint)
-    if _nothing_kept(run):
-        return run.spark.createDataFrame([], sdf.schema)
-    return latest_snapshot(run.spark, run.output)
-
-
-def to_upserts(sdf: DataFrame, run: Run, keys, mode: str = "update") -> DataFrame:
-    """Upsert every micro-batch by ``keys`` (a later batch replaces its keys' rows)."""
-    writer = sdf.writeStream.outputMode(mode).foreachBatch(lambda df, i: keep_batch(df, i, run.output))
-    run_to_end(writer, run.checkpoint)
-    if _nothing_kept(run):
-        return run.spark.createDataFrame([], sdf.schema)
-    return latest_per_key(run.spark, run.output, keys)
+def to_upserts(sdf: DataFrame, run: Run, keys) -> DataFrame:
+    """Upsert the rows that each micro-batch changed by ``keys``; return the keyed table."""
+    run_to_end(sdf.writeStream.outputMode("update").foreachBatch(lambda df, i: keep_changes(df, i, run.output, keys)), run.checkpoint)
+    kept = latest_per_key(run.spark, run.output, keys)
+    return run.spark.createDataFrame([], sdf.schema) if kept is None else kept
 
 
 def to_database(sdf: DataFrame, run: Run, target: JdbcTarget, table: str, stamp: dict | None = None) -> DataFrame:
@@ -139,7 +131,7 @@ def student_running_sum(spark: SparkSession, folder: str, max_files: int | None
     parsed = P.marks(broker_stream(spark, folder, MARK_TOPIC, max_files=max_files))
     totals = parsed.groupBy("Studid", "StudName").agg(
         F.sum(integer_text("Mark1", "bigint")).alias("total_mark1"), F.count("*").alias("messages"))
-    return to_snapshots(totals, run or Run(spark, "marks_running"))
+    return to_upserts(totals, run or Run(spark, "marks_running"), ["Studid", "StudName"])
 
 
 MARKS_CSV_SCHEMA = "Studid string, StudName string, Mark1 string, Mark2 string, Mark3 string, TotalMarks double"
@@ -289,7 +281,7 @@ def txn_lookup_upsert(spark: SparkSession, folder: str, max_files: int | None =
         rows = wanted.join(found, "txnid", "left").select(
             "txnid", "txndate", F.col("txncustid").alias("custid"), F.col("amount").alias("amt"), "category",
             "product", "city", "state", F.col("paymenttype").alias("paytype"))
-        keep_batch(rows, batch_id, run.output)
+        keep_changes(rows, batch_id, run.output, ["txnid"])
 
     run_to_end(keys.writeStream.foreachBatch(upsert), run.checkpoint)
     return latest_per_key(spark, run.output, ["txnid"])
@@ -347,6 +339,7 @@ def movie_batch_sort(spark: SparkSession, folder: str, run: Run | None = None) -
 
 def book_lines_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Book lines that are not exactly one JSON object, written to their own folder."""
+    P.accept_repeated_keys(spark)
     out = f"{work_dir(spark, 'book_quarantine')}/quarantine"
     bad = read_table(spark, folder, "book_lines").filter(~P.is_one_json_object("value"))
     bad.select("line_id", "file_name", "value").write.mode("overwrite").json(out)
@@ -371,9 +364,9 @@ def word_counts(lines: DataFrame) -> DataFrame:
 
 
 def word_running_count(spark: SparkSession, folder: str, max_files: int | None = None, run: Run | None = None) -> DataFrame:
-    """Running count per word since the start; every batch emits every word seen so far."""
+    """Running count per word since the start, every word kept for ever; a batch writes the words it changed."""
     lines = stream_table(spark, folder, "word_lines", max_files)
-    return to_snapshots(word_counts(lines), run or Run(spark, "word_running"))
+    return to_upserts(word_counts(lines), run or Run(spark, "word_running"), ["word"])
 
 
 def word_running_count_updates(spark: SparkSession, folder: str, run: Run | None = None) -> DataFrame:
@@ -405,8 +398,7 @@ def word_sliding_window_rows(spark: SparkSession, folder: str, run: Run | None =
 def word_windowed_counts(spark: SparkSession, folder: str, watermark: str | None = None, run: Run | None = None) -> DataFrame:
     """Token counts per sliding arrival-time window.
 
-    Without ``watermark`` every window is kept in state and the last snapshot holds the final
-    counts of all windows. With a ``watermark`` (e.g. ``"1 minute"``) windows are emitted once,
+    Without ``watermark`` every window is kept in state and the counts of all windows are final at the end. With a ``watermark`` (e.g. ``"1 minute"``) windows are emitted once,
     when the watermark passes their end, and their state is dropped: the form for a stream that
     runs for ever, at the price of dropping lines that arrive later than the watermark.
     """
@@ -416,7 +408,7 @@ def word_windowed_counts(spark: SparkSession, folder: str, watermark: str | None
     toks = P.line_tokens(lines.withColumn("w", sliding_windows()), keep=("w",))
     counts = toks.groupBy("w", F.col("token").alias("word")).agg(F.count("*").alias("count"))
     run = run or Run(spark, "word_window_counts")
-    result = to_files(counts, run) if watermark else to_snapshots(counts, run)
+    result = to_files(counts, run) if watermark else to_upserts(counts, run, ["w", "word"])
     return result.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
 
 
@@ -595,6 +587,7 @@ MARKS_FILE_SCHEMA = "studid bigint, studname string, m1 int, m2 int, m3 int"
 
 def recent_books_job(spark: SparkSession, landing: str, run: Run, max_files: int = 2) -> DataFrame:
     """Books written after 1900 from book-line files landing in ``landing``, two files per batch."""
+    P.accept_repeated_keys(spark)
     lines = (spark.readStream.schema(BOOK_LINE_SCHEMA).option("maxFilesPerTrigger", max_files)
              .parquet(landing))
     return to_files(recent_books(lines, view=f"books_{run.suffix}"), run)

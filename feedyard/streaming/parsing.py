@@ -5,7 +5,7 @@ All are native expressions, so they run inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard.functions.labels import join_fields
@@ -112,6 +112,11 @@ def line_tokens(lines: DataFrame, keep=("line_id",)) -> DataFrame:
         "position", F.col("position").cast("int"))
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the session read JSON objects that repeat a key, which are valid; the last value holds."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def is_one_json_object(col="value") -> Column:
     """True when the text is exactly one complete JSON object, with nothing but blanks after it.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feedyard.session import is_folder
 from feedyard.sources.tables import table_path
+from feedyard.streaming.parsing import accept_repeated_keys, is_one_json_object
 
 # Column layout of a broker message, as a Kafka source delivers it.
 BROKER_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
@@ -30,11 +31,11 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | N
 
 
 def stream_lines(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """Text files landing in a folder, one row per line (``value``), with the file they came from."""
-    reader = spark.readStream.format("text").option("lineSep", "\n")
+    """Text files landing in a folder or below, one row per line (``value``), with the name and path of their file."""
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.load(path).withColumn("file_name", F.col("_metadata.file_name"))
+    return reader.load(path).select("value", F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_path").alias("file_path"))
 
 
 def stream_csv(spark: SparkSession, path: str, schema, max_files: int | None = 2, sep: str = ",") -> DataFrame:
@@ -45,12 +46,11 @@ def stream_csv(spark: SparkSession, path: str, schema, max_files: int | None = 2
     return reader.csv(path)
 
 
-def stream_json(spark: SparkSession, path: str, schema, max_files: int | None = 2) -> DataFrame:
-    """JSON-lines files landing in a folder, typed by ``schema``, at most ``max_files`` per batch."""
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.json(path)
+def stream_json(spark: SparkSession, path: str, max_files: int | None = 2) -> DataFrame:
+    """JSON-lines files landing in a folder or below, at most ``max_files`` per batch: every line that is one complete
+    object (``value``), with the name and path of its file. Other lines are left out."""
+    accept_repeated_keys(spark)
+    return stream_lines(spark, path, max_files).filter(is_one_json_object("value"))
 
 
 def subscribe(spark: SparkSession, servers: str, topics, starting_offsets: str = "earliest",

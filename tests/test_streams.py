@@ -8,7 +8,7 @@ import os
 from feedyard.sources.jdbc import JdbcTarget, read_jdbc_table
 from feedyard.streaming import jobs
 from feedyard.streaming.delivery import (
-    append_once_to_database, with_row_identity, keep_batch, latest_per_key, read_batches, run_to_end,
+    CHANGES, append_once_to_database, with_row_identity, keep_batch, keep_changes, latest_per_key, read_batches, run_to_end,
 )
 from feedyard.streaming.sources import stream_lines
 
@@ -71,13 +71,26 @@ def test_sliding_windows_fifteen_by_ten_offset_five(spark):
 
 def test_upsert_replaces_only_repeated_keys(spark, scratch):
     path = os.path.join(scratch, "target")
-    keep_batch(spark.createDataFrame([("1", "a"), ("2", "b")], "txnid string, v string"), 0, path)
-    keep_batch(spark.createDataFrame([("2", "B"), ("9", "z")], "txnid string, v string"), 1, path)
-    keep_batch(spark.createDataFrame([("2", "B"), ("9", "z")], "txnid string, v string"), 1, path)
+    keep_changes(spark.createDataFrame([("1", "a"), ("2", "b")], "txnid string, v string"), 0, path, ["txnid"])
+    for _ in range(2):
+        keep_changes(spark.createDataFrame([("2", "B"), ("9", "z")], "txnid string, v string"), 1, path, ["txnid"])
     got = {r.txnid: r.v for r in latest_per_key(spark, path, ["txnid"]).collect()}
     assert got == {"1": "a", "2": "B", "9": "z"}
 
 
+def test_fifty_batches_take_a_fixed_number_of_folders(spark, scratch):
+    path, want = os.path.join(scratch, "target"), {}
+    for i in range(50):
+        rows = [(f"only {i}", i), ("always", i), (f"now and then {i % 7}", i)]
+        want.update(rows)
+        for _ in range(2 if i % 8 == 7 or i == 20 else 1):  # some batches are repeated, those that merge too
+            keep_changes(spark.createDataFrame(rows, "key string, v int").coalesce(1), i, path, ["key"])
+        if i in (6, 7, 8, 30):
+            assert {r.key: r.v for r in latest_per_key(spark, path, ["key"]).collect()} == want
+    assert {r.key: r.v for r in latest_per_key(spark, path, ["key"]).collect()} == want
+    assert len(os.listdir(path)) == CHANGES + 2
+
+
 def test_lookup_keeps_one_row_per_key_with_nulls_on_miss(spark):
     keys = spark.createDataFrame([("1",), ("1",), ("9",)], "txnid string")
     store = spark.createDataFrame([("1", "2020-01-01")], "txnid string, txndate string")
