@@ -20,7 +20,7 @@ from feedyard.functions.parse import RETAIL_DATE_FORMATS, date_any, decimal_text
 from feedyard.operators.joins import join_facts
 from feedyard.session import work_dir
 from feedyard.sinks.files import write_csv
-from feedyard.sources.jdbc import JdbcTarget, read_jdbc_query, read_jdbc_table, write_jdbc
+from feedyard.sources.jdbc import JdbcTarget, quoted, read_jdbc_query, read_jdbc_table, stage_jdbc
 from feedyard.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -93,8 +93,8 @@ GROUP BY t.state, c.profession, t.txndate
 def load_retail_tables(spark: SparkSession, customers: DataFrame, txns: DataFrame, target: JdbcTarget,
                        customer_table: str = "RETAIL_CUSTOMERS", txn_table: str = "RETAIL_TXNS") -> None:
     """Stage both loads in the database, replacing earlier contents so a rerun never doubles rows."""
-    write_jdbc(customers.select(*CUSTOMER_COLUMNS), target, customer_table, mode="overwrite")
-    write_jdbc(txns.select(*TXN_COLUMNS), target, txn_table, mode="overwrite")
+    stage_jdbc(customers.select(*CUSTOMER_COLUMNS), target, customer_table)
+    stage_jdbc(txns.select(*TXN_COLUMNS), target, txn_table)
 
 
 def run_sales_report(spark: SparkSession, customers: DataFrame, txns: DataFrame, target: JdbcTarget,
@@ -131,7 +131,7 @@ def retail_customers_to_database(spark: SparkSession, folder: str, table: str =
                                  target: JdbcTarget | None = None) -> DataFrame:
     """Load the customer CSV rows into a database table (replaced on rerun) and read it back."""
     target = target or JdbcTarget.from_session(spark)
-    write_jdbc(read_table(spark, folder, "retail_customers").select(*CUSTOMER_COLUMNS), target, table, "overwrite")
+    stage_jdbc(read_table(spark, folder, "retail_customers").select(*CUSTOMER_COLUMNS), target, table)
     return read_jdbc_table(spark, target, table)
 
 
@@ -139,13 +139,14 @@ def retail_txns_to_database(spark: SparkSession, folder: str, table: str = "RETA
                             target: JdbcTarget | None = None) -> DataFrame:
     """Load the transaction CSV rows into a database table (overwrite mode) and read it back."""
     target = target or JdbcTarget.from_session(spark)
-    write_jdbc(read_table(spark, folder, "retail_txns").select(*TXN_COLUMNS), target, table, "overwrite")
+    stage_jdbc(read_table(spark, folder, "retail_txns").select(*TXN_COLUMNS), target, table)
     return read_jdbc_table(spark, target, table)
 
 
 def customer_extract(spark: SparkSession, target: JdbcTarget, table: str = "RETAIL_CUSTOMERS") -> DataFrame:
     """Run the extract inside the database: the first three customer columns of every row."""
-    return read_jdbc_query(spark, target, f'SELECT "custid", "fname", "lname" FROM {table}')
+    names = ", ".join(quoted(spark, target, c) for c in CUSTOMER_COLUMNS[:3])
+    return read_jdbc_query(spark, target, f"SELECT {names} FROM {table}")
 
 
 def customer_extract_query(spark: SparkSession, folder: str) -> DataFrame:

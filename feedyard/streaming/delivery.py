@@ -13,11 +13,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard.session import path_exists
-from feedyard.sources.jdbc import JdbcTarget, read_jdbc_query, write_jdbc
+from feedyard.sources.jdbc import BUCKET_COL, BUCKETS, JdbcTarget, quoted, read_jdbc_query, read_jdbc_table, write_jdbc
 
 BATCH_COL = "_batch"
 ROW_COL = "_row"
@@ -59,13 +59,23 @@ def _table_exists(spark: SparkSession, target: JdbcTarget, table: str) -> bool:
         raise
 
 
+EQUAL_ROWS = 100_000  # numbered by one task
+
+
 def with_row_identity(batch: DataFrame) -> DataFrame:
-    """Add ``_row``: the hash of a row's contents and a number that tells equal rows of the batch apart. It is
-    the same in every attempt, however the batch is split."""
+    """Add ``_row``: the hash of a row's contents and a number that tells equal rows of the batch apart, and a bucket
+    for reading the rows back in parallel. Both are the same in every attempt, however the batch is split.
+
+    Equal rows are counted, which combines them before they are moved, and come back from their count in blocks, so
+    no task numbers more than a block of them.
+    """
     content = F.md5(F.to_json(F.struct(*batch.columns), {"ignoreNullFields": "false"}))
-    same = Window.partitionBy("_content").orderBy("_content")
-    return batch.withColumn("_content", content).withColumn(
-        ROW_COL, F.concat_ws("-", "_content", F.row_number().over(same))).drop("_content")
+    counted = batch.groupBy(content.alias("_content")).agg(F.first(F.struct(*batch.columns)).alias("_r"), F.count("*").alias("_n"))
+    blocks = counted.withColumn("_from", F.explode(F.expr(f"sequence(1L, _n, {EQUAL_ROWS}L)"))).repartition("_content", "_from")
+    numbers = F.sequence("_from", F.least(F.col("_n"), F.col("_from") + EQUAL_ROWS - 1))
+    rows = blocks.select("_r.*", "_content", F.explode(numbers).alias("_number"))
+    return rows.withColumn(ROW_COL, F.concat_ws("-", "_content", "_number")).withColumn(
+        BUCKET_COL, F.pmod(F.xxhash64(ROW_COL), F.lit(BUCKETS)).cast("int")).drop("_content", "_number")
 
 
 def append_once_to_database(batch: DataFrame, batch_id: int, target: JdbcTarget, table: str) -> None:
@@ -83,8 +93,8 @@ def append_once_to_database(batch: DataFrame, batch_id: int, target: JdbcTarget,
             return
         new = tagged
         if _table_exists(spark, target, table):
-            done = read_jdbc_query(
-                spark, target, f'SELECT "{ROW_COL}" FROM {table} WHERE "{BATCH_COL}" = {int(batch_id)}')
+            row, own = (quoted(spark, target, c) for c in (ROW_COL, BATCH_COL))
+            done = read_jdbc_query(spark, target, f"SELECT {row} FROM {table} WHERE {own} = {int(batch_id)}")
             new = tagged.join(done, ROW_COL, "left_anti")
         write_jdbc(new, target, table, mode="append")
     finally:
@@ -93,8 +103,6 @@ def append_once_to_database(batch: DataFrame, batch_id: int, target: JdbcTarget,
 
 def read_database_rows(spark: SparkSession, target: JdbcTarget, table: str, keep_batch: bool = False) -> DataFrame:
     """Rows of a table written by :func:`append_once_to_database`, without the bookkeeping columns."""
-    from feedyard.sources.jdbc import read_jdbc_table
-
     rows = read_jdbc_table(spark, target, table)
     return rows.drop(ROW_COL) if keep_batch else rows.drop(BATCH_COL, ROW_COL)
 

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from feedyard.functions.labels import join_fields
 from feedyard.functions.parse import integer_text, utc_date, utc_timestamp
+from feedyard.operators.joins import join_facts
 from feedyard.session import stage, work_dir
 from feedyard.sinks.files import read_back_csv
-from feedyard.sources.jdbc import JdbcTarget
-from feedyard.sources.tables import read_table, table_path
+from feedyard.sources.jdbc import JdbcTarget, read_jdbc_table, upsert_jdbc
+from feedyard.sources.tables import read_table
 from feedyard.streaming import parsing as P
 from feedyard.streaming.delivery import (
     append_once_to_database, keep_batch, keep_changes, keep_snapshot, latest_per_key, latest_snapshot, print_batch, read_batches,
@@ -253,50 +254,78 @@ def _store(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lookup(keys: DataFrame, store: DataFrame) -> DataFrame:
-    """Each key with the store row of the same txnid, NULL cells when there is none. The store holds one
-    row per txnid and is joined as it is stored, so Spark decides by its size how."""
-    return keys.join(store, "txnid", "left")
+    """Each row of ``keys`` with the store row of the same ``txnid``, NULL cells when there is none.
 
+    The distinct keys are looked up first and joined back: Spark can send a batch's few keys to the store, so the store isn't
+    moved, and a key asked for often is looked up once.
+    """
+    wanted = stage(keys.select("txnid").distinct(), "wanted-keys")
+    return join_facts(keys, store.join(wanted, "txnid"), "txnid")
+
+
+def _requested_keys(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    return P.decoded(broker_stream(spark, folder, KEY_TOPIC, max_files=max_files)).select("timestamp", F.col("value").alias("txnid"))
 
-def txn_lookup_lines(spark: SparkSession, folder: str, run: Run | None = None) -> DataFrame:
+
+def txn_lookup_lines(spark: SparkSession, folder: str, max_files: int | None = None, run: Run | None = None) -> DataFrame:
     """Each streamed key with its store cells as one comma line, ``null`` for missing cells."""
-    keys = P.decoded(broker_stream(spark, folder, KEY_TOPIC)).select(F.col("value").alias("txnid"))
-    found = lookup(keys, _store(spark, folder))
+    run = run or Run(spark, "txn_lookup_lines")
     line = join_fields(["txnid", *P.STORE_CELLS], ",", "null")
-    return to_files(found.select(line.alias("value")), run or Run(spark, "txn_lookup_lines"))
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        keep_batch(lookup(batch.select("txnid"), _store(batch.sparkSession, folder)).select(line.alias("value")), batch_id, run.output)
+
+    run_to_end(_requested_keys(spark, folder, max_files).writeStream.foreachBatch(deliver), run.checkpoint)
+    return read_batches(spark, run.output).drop("_batch")
+
+
+def _looked_up_rows(batch: DataFrame, folder: str) -> DataFrame:
+    """One row per distinct key of a batch, with the cells that the store holds now."""
+    return lookup(batch.select("txnid").distinct(), _store(batch.sparkSession, folder)).select(
+        "txnid", "txndate", F.col("txncustid").alias("custid"), F.col("amount").alias("amt"), "category",
+        "product", "city", "state", F.col("paymenttype").alias("paytype"))
 
 
 def txn_lookup_upsert(spark: SparkSession, folder: str, max_files: int | None = None, run: Run | None = None) -> DataFrame:
     """Looked-up keys upserted by txnid into a target table; the store is read fresh per batch."""
     run = run or Run(spark, "txn_upsert")
-    store_path = table_path(folder, "txn_store")
-    keys = P.decoded(broker_stream(spark, folder, KEY_TOPIC, max_files=max_files)).select(F.col("value").alias("txnid"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        # Distinct keys first: a key asked for often is looked up once per batch.
-        store = batch.sparkSession.read.parquet(store_path)
-        wanted = stage(batch.select("txnid").distinct(), "wanted-keys")
-        # An inner join lets Spark send the few keys to the store instead of moving the store.
-        found = store.join(wanted, "txnid")
-        rows = wanted.join(found, "txnid", "left").select(
-            "txnid", "txndate", F.col("txncustid").alias("custid"), F.col("amount").alias("amt"), "category",
-            "product", "city", "state", F.col("paymenttype").alias("paytype"))
-        keep_changes(rows, batch_id, run.output, ["txnid"])
-
-    run_to_end(keys.writeStream.foreachBatch(upsert), run.checkpoint)
+        keep_changes(_looked_up_rows(batch, folder), batch_id, run.output, ["txnid"])
+
+    run_to_end(_requested_keys(spark, folder, max_files).writeStream.foreachBatch(upsert), run.checkpoint)
     return latest_per_key(spark, run.output, ["txnid"])
 
 
+def txn_lookup_database_upsert(spark: SparkSession, folder: str, max_files: int | None = None,
+                               target: JdbcTarget | None = None, run: Run | None = None) -> DataFrame:
+    """Looked-up keys merged by txnid into a database table, batch by batch. A replayed batch changes nothing."""
+    run, target = run or Run(spark, "txn_merge"), target or JdbcTarget.from_session(spark)
+    table = f"TXN_LOOKUPS_{run.suffix.upper()}"
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        upsert_jdbc(_looked_up_rows(batch, folder), target, table, ["txnid"])
+
+    run_to_end(_requested_keys(spark, folder, max_files).writeStream.foreachBatch(upsert), run.checkpoint)
+    return read_jdbc_table(spark, target, table)
+
+
 def txn_lookup_hit_rate(spark: SparkSession, folder: str, max_files: int | None = None, run: Run | None = None) -> DataFrame:
-    """Per UTC hour of broker time: streamed keys, how many the store holds, and the share."""
-    keys = P.decoded(broker_stream(spark, folder, KEY_TOPIC, max_files=max_files)).select("timestamp", F.col("value").alias("txnid"))
-    known = _store(spark, folder).select("txnid", F.lit(True).alias("_hit"))
-    flagged = keys.join(known, "txnid", "left")
-    w = F.window("timestamp", "1 hour")
-    hourly = flagged.groupBy(w.alias("w")).agg(F.count("*").alias("keys"), F.count("_hit").alias("hits"))
-    result = to_snapshots(hourly, run or Run(spark, "txn_hits"))
-    return result.select(F.col("w.start").alias("hour_start"), "keys", "hits",
-                         (F.col("keys") - F.col("hits")).alias("misses"),
+    """Per UTC hour of broker time: streamed keys, how many the store holds, and the share.
+
+    Each batch keeps its own counts per hour, a few rows, and they are added up when read.
+    """
+    run = run or Run(spark, "txn_hits")
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        known = _store(batch.sparkSession, folder).select("txnid", F.lit(True).alias("hit"))
+        hour = F.window("timestamp", "1 hour")["start"]
+        keep_batch(lookup(batch, known).groupBy(hour.alias("hour_start")).agg(
+            F.count("*").alias("keys"), F.count("hit").alias("hits")), batch_id, run.output)
+
+    run_to_end(_requested_keys(spark, folder, max_files).writeStream.foreachBatch(count), run.checkpoint)
+    hourly = read_batches(spark, run.output).groupBy("hour_start").agg(F.sum("keys").alias("keys"), F.sum("hits").alias("hits"))
+    return hourly.select("hour_start", "keys", "hits", (F.col("keys") - F.col("hits")).alias("misses"),
                          (F.col("hits") / F.col("keys")).alias("hit_rate"))
 
 

@@ -13,6 +13,8 @@ CASES = {
     "txn_state_running_totals": (jobs.txn_state_running_totals, jobs.TXN_STATE_TOTALS_SQL),
     "txn_message_lateness": (jobs.txn_message_lateness, jobs.TXN_LATENESS_SQL),
     "txn_lookup_upsert": (jobs.txn_lookup_upsert, jobs.LOOKUP_UPSERT_SQL),
+    "txn_lookup_database_upsert": (jobs.txn_lookup_database_upsert, jobs.LOOKUP_UPSERT_SQL),
+    "txn_lookup_lines": (jobs.txn_lookup_lines, jobs.LOOKUP_LINES_SQL),
     "txn_lookup_hit_rate": (jobs.txn_lookup_hit_rate, jobs.LOOKUP_HIT_RATE_SQL),
     "student_running_sum": (jobs.student_running_sum, jobs.RUNNING_SUM_SQL),
     "word_running_count": (jobs.word_running_count, jobs.WORD_COUNT_SQL),
