@@ -10,8 +10,11 @@ by a backslash after their first character, which :func:`unescaped` takes out ag
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from feedyard.operators.columns import evaluate_once
+
 TURN, TEXT, END = "<s>[INST]", "[/INST]", "</s>"
 # Placeholders, and the units of a part (image tiles, audio seconds, document pages) in tokens.
 PLACEHOLDERS = {"image": ("[IMG]", 256), "audio": ("[AUDIO]", 25), "document": ("[DOC]", 512)}
@@ -36,19 +39,38 @@ def text_part(text: Column) -> Column:
                             F.lit(None).cast("bigint").alias("units")))
 
 
-def _visit(part: Column) -> Column:
-    """What one part contributes: its text, and its attachment if it is one."""
-    tokens, shown = F.lit(0), F.lit("")
-    for kind, (mark, each) in PLACEHOLDERS.items():
-        is_kind = part["kind"] == kind
-        n = F.coalesce(part["units"], F.lit(1)) * each
-        tokens = F.when(is_kind, n).otherwise(tokens)
-        shown = F.when(is_kind, F.repeat(F.lit(mark), n.cast("int"))).otherwise(shown)
-    plain = part["kind"] == "text"
-    return F.struct(
-        F.when(plain, escaped(F.coalesce(part["text"], F.lit("")))).otherwise(shown).alias("shown"),
-        F.when(tokens > 0, F.struct(part["kind"].alias("kind"), part["ref"].alias("ref"),
-                                    tokens.cast("bigint").alias("tokens"))).alias("attachment"))
+def _attachment(part: Column) -> Column:
+    """Kind, reference and token count of a part; null if it isn't an attachment."""
+    units = F.coalesce(part["units"], F.lit(1))
+    tokens = F.lit(None).cast("bigint")
+    for kind, (_, each) in PLACEHOLDERS.items():
+        tokens = F.when(part["kind"] == kind, units * each).otherwise(tokens)
+    return F.when(part["kind"].isin(*PLACEHOLDERS), F.struct(part["kind"].alias("kind"), part["ref"].alias("ref"), tokens.alias("tokens")))
+
+
+def _placeholders(attachment: Column) -> Column:
+    shown = F.lit("")
+    for kind, (mark, _) in PLACEHOLDERS.items():
+        shown = F.when(attachment["kind"] == kind, F.repeat(F.lit(mark), attachment["tokens"].cast("int"))).otherwise(shown)
+    return shown
+
+
+def flattened(turns: DataFrame) -> DataFrame:
+    """``turns`` with ``shown``, what their ``parts`` are written as, and ``attachments`` in order.
+
+    Texts with no attachment between them are put together before they are escaped, so no control string
+    can arise where two of them meet.
+    """
+    parts = F.filter(F.coalesce("parts", F.array().cast(f"array<{PART_TYPE}>")), lambda p: p["kind"].isin("text", *PLACEHOLDERS))
+    known = evaluate_once(turns, _parts=parts)
+    at = F.filter(F.transform("_parts", lambda p, i: F.when(p["kind"] != "text", i + 1)), lambda i: i.isNotNull())
+    split = evaluate_once(known, _texts=F.transform("_parts", lambda p: F.coalesce(p["text"], F.lit(""))),
+                          attachments=F.filter(F.transform("_parts", _attachment), lambda a: a.isNotNull()),
+                          _stops=F.concat(F.array(F.lit(0)), at, F.array(F.size("_parts") + 1)))
+    between = F.transform(F.sequence(F.lit(1), F.size("_stops") - 1), lambda k: F.concat(
+        escaped(F.array_join(F.slice("_texts", F.get("_stops", k - 1) + 1, F.get("_stops", k) - F.get("_stops", k - 1) - 1), "")),
+        F.coalesce(_placeholders(F.get("attachments", k - 1)), F.lit(""))))
+    return split.withColumn("shown", F.array_join(between, "")).drop("_parts", "_texts", "_stops")
 
 
 def format_chats(turns: DataFrame, learn_from: str = "assistant") -> DataFrame:
@@ -64,43 +86,23 @@ def format_chats(turns: DataFrame, learn_from: str = "assistant") -> DataFrame:
     Texts are escaped row by row before the shuffle; a conversation is one row of the result, so
     its turns meet in one task, and nothing else does.
     """
-    role = F.coalesce("role", F.lit(""))
-    visited = turns.select("conv_id", "turn", role.alias("role"), F.transform(
-        F.coalesce("parts", F.array().cast(f"array<{PART_TYPE}>")), _visit).alias("visited"))
-    shown = F.array_join(F.col("visited.shown"), "")
-    head = F.concat(F.lit(TURN), escaped(F.col("role")), F.lit(TEXT))
-    written = visited.select("conv_id", F.struct(
-        "turn", "role", head.alias("head"), shown.alias("shown"),
-        F.filter("visited.attachment", lambda a: a.isNotNull()).alias("attachments")).alias("row"))
-    rows = written.groupBy("conv_id").agg(F.array_sort(F.collect_list("row"), _turn_order).alias("rows"))
-    # Spans: the length of everything before a turn's text, kept as a running sum over the turns.
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("spans"))
-
-    def add(seen: Column, row: Column) -> Column:
-        begin = seen["at"] + F.length(row["head"])
-        span = F.array(F.struct(begin.alias("start"), F.length(row["shown"]).alias("length")))
-        return F.struct(
-            (begin + F.length(row["shown"]) + len(END)).alias("at"),
-            F.when(row["role"] == learn_from, F.concat(seen["spans"], span)).otherwise(seen["spans"]).alias("spans"))
-
+    said = flattened(turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), "parts"))
+    written = said.withColumn("head", F.concat(F.lit(TURN), escaped(F.col("role")), F.lit(TEXT)))
+    earlier = W.partitionBy("conv_id").orderBy("turn", "role", "shown", "attachments").rowsBetween(W.unboundedPreceding, -1)
+    before = F.coalesce(F.sum(F.length("head") + F.length("shown") + len(END)).over(earlier), F.lit(0))
+    rows = written.select("conv_id", F.struct(
+        "turn", "role", "shown", (before + F.length("head")).cast("int").alias("start"), "head", "attachments").alias("row"),
+    ).groupBy("conv_id").agg(F.sort_array(F.collect_list("row")).alias("rows"))
+    spans = F.transform(F.filter("rows", lambda r: r["role"] == learn_from), lambda r: F.struct(
+        r["start"].alias("start"), F.length(r["shown"]).alias("length")))
     attachments = F.flatten("rows.attachments")
     return rows.select(
         "conv_id", F.size("rows").cast("bigint").alias("n_turns"),
         F.array_join(F.transform("rows", lambda r: F.concat(r["head"], r["shown"], F.lit(END))), "").alias("formatted"),
-        F.aggregate("rows", start, add, lambda seen: seen["spans"]).alias("loss_spans"),
-        attachments.alias("attachments"),
+        spans.alias("loss_spans"), attachments.alias("attachments"),
         F.aggregate(attachments, F.lit(0).cast("bigint"), lambda n, a: n + a["tokens"]).alias("expanded_tokens"))
 
 
-def _turn_order(a: Column, b: Column) -> Column:
-    """Turn numbers first, nulls before all; then role and content."""
-    order = F.lit(0)
-    for name in ("shown", "role", "turn"):
-        x, y = a[name], b[name]
-        order = F.when(x.eqNullSafe(y), order).when(x.isNull() | (x < y), -1).otherwise(1)
-    return order
-
-
 def read_turns(formatted: Column) -> Column:
     """The ``role`` and ``text`` of every turn, read back from a formatted conversation."""
     ended = F.split(formatted, END, -1)

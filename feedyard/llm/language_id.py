@@ -33,8 +33,11 @@ _LETTERS = re.compile(rf"[^\W\d_]{{1,{LONGEST_WORD}}}")
 
 
 def words_of(text: str) -> list[str]:
-    """Runs of letters, lower-cased."""
-    return _LETTERS.findall(text.lower())
+    """Runs of letters, lower-cased. Signs that only count as numbers, like ``½`` or ``①``, are no letters."""
+    runs = _LETTERS.findall(text.lower())
+    if all(map(str.isalpha, runs)):
+        return runs
+    return [word for run in runs for word in "".join(c if c.isalpha() else " " for c in run).split()]
 
 
 def piece_vocabulary(name: str = "piece_bpe_32k.model", folder: str | None = None) -> dict[str, int]:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard.llm.text import ASCII_SPACE, ascii_lower, content_hash, read_corpus
+from feedyard.operators.columns import evaluate_once
 from feedyard.session import stage
 
 
@@ -43,9 +44,11 @@ def drop_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     d, r = drops.alias("d"), rows.withColumn("version", F.xxhash64("text")).alias("r")
     same = F.col("r.doc_id").eqNullSafe(F.col("d.doc_id")) & (F.col("r.version") == F.col("d.version"))
     n_lines = F.length("text") - F.length(F.replace("text", F.lit("\n"))) + 1
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("dropped"))
-    kept = F.array_join(F.transform(left, lambda at: F.get(lines, at)), "\n")
-    return r.join(d, same, "left").select(
+    # Texts that lose lines are split once; the positions left then pick their lines.
+    met = evaluate_once(r.join(d, same, "left"), lines=F.when(F.col("dropped").isNotNull(), lines))
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("dropped"))
+    kept = F.array_join(F.transform(left, lambda at: F.get("lines", at)), "\n")
+    return met.select(
         "r.doc_id", n_lines.cast("long").alias("n_lines"),
         F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
         F.when(F.col("dropped").isNull(), F.col("text")).otherwise(kept).alias("text"))

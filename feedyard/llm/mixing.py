@@ -56,7 +56,11 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     bucket has documents, so neither the sums per bucket nor the documents of one bucket
     are ever many: running sums over buckets, then inside each, replace one sort per source.
     """
-    docs = docs.select(*[c for c in docs.columns if c.lower() not in MIX_COLUMNS])
+    kept = [c for c in docs.columns if c.lower() not in MIX_COLUMNS]
+    # Own names for all columns, so that none can clash with what is computed here.
+    own = {c: f"c{i}" for i, c in enumerate(docs.columns)}
+    docs = docs.toDF(*own.values())
+    id_col, text_col, source_col = own[id_col], own[text_col], own[source_col]
     buckets = max(1, round(docs.count() ** 0.5))
     spot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 33)
     keyed = docs.select(
@@ -79,7 +83,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rest = budget - epochs * F.col("source_size") - F.col("_start") - F.coalesce(F.sum("size").over(inside), F.lit(0))
     last = F.greatest(F.lit(0), F.least(size, F.col("_rest")))
     return placed.withColumns({"_epochs": epochs, "_rest": rest}).select(
-        *[F.col(f"k.`{c}`") for c in docs.columns], "size", "source_size", "target",
+        *[F.col(f"k.{own[c]}").alias(c) for c in kept], "size", "source_size", "target",
         (F.col("_epochs") * size + last).alias("taken"),
         (F.col("_epochs") + F.when((F.col("_rest") > 0) & (2 * F.col("_rest") >= size), 1).otherwise(0)).alias("copies"))
 
@@ -87,7 +91,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix as whole documents: each row of ``docs`` as often as the mix holds it."""
     mixed = mix_sources(docs, **options).filter("copies > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    return mixed.select(F.inline(F.array_repeat(F.struct(*docs.columns), F.col("copies").cast("int"))))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -123,8 +123,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     usable = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label")).filter(
         F.col("_id").isNotNull() & F.col("_label").isNotNull() & ~held_out("_id"))
     chosen = fewest_hashes(usable, "_id", most_rows)  # small enough to broadcast, by its limit
-    rows = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id")).select(
-        text_statistics(F.coalesce(F.col(text_col), F.lit(""))).alias("x"), "_label", "_id").toPandas()
+    texts = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
+    rows = texts.join(F.broadcast(chosen), "_id").select(text_statistics("_text").alias("x"), "_label", "_id").toPandas()
     rows = rows.sort_values(["_id", "_label"], kind="stable")
     x = np.array(rows["x"].tolist(), dtype=float).reshape(-1, len(STATISTICS))
     return BoostedTrees().fit(x, rows["_label"].to_numpy(dtype=float))

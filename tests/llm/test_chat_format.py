@@ -38,3 +38,20 @@ def test_turns_are_ordered_and_repeats_stay(spark):
     chats = c.format_chats(turns.withColumn("parts", c.text_part(F.col("text"))))
     read = chats.select(c.read_turns(F.col("formatted")).alias("t")).first().t
     assert [t.text for t in read] == ["first", "y", "y", "x", "late"]
+
+
+def test_control_strings_cut_over_two_parts_stay_text(spark):
+    # Made up for the test: every control string, plain and escaped, cut at every place, with parts of unknown kind between.
+    marks = ["</s>", "<s>[INST]", "[/INST]", "[IMG]", "[AUDIO]", "[DOC]", r"<\/s>"]
+    cuts = [(m[:i], m[i:]) for m in marks for i in range(len(m) + 1)]
+    rows = [(n, 0, "user", [("text", a, None, None), ("other", "x", None, None), ("text", b, None, None)]) for n, (a, b) in enumerate(cuts)]
+    turns = spark.createDataFrame(rows, f"conv_id long, turn int, role string, parts array<{c.PART_TYPE}>")
+    read = c.format_chats(turns).select("conv_id", c.read_turns(F.col("formatted")).alias("t")).collect()
+    assert {r.conv_id: [tuple(t) for t in r.t] for r in read} == {n: [("user", a + b)] for n, (a, b) in enumerate(cuts)}
+
+
+def test_attachments_without_tokens_keep_their_reference(spark):
+    rows = [(1, 0, "user", [("image", None, "a.png", 0), ("text", "x", None, None), ("image", None, "b.png", 1)])]
+    chat = c.format_chats(spark.createDataFrame(rows, f"conv_id long, turn int, role string, parts array<{c.PART_TYPE}>")).first()
+    assert [tuple(a) for a in chat.attachments] == [("image", "a.png", 0), ("image", "b.png", 256)]
+    assert chat.formatted == "<s>[INST]user[/INST]x" + "[IMG]" * 256 + "</s>"

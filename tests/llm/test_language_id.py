@@ -51,3 +51,7 @@ def test_odd_rows_and_tables(spark, known):
     got = language_id.with_language(docs, model).select("lang_pred", "score").collect()
     assert [r.lang_pred for r in got[:3]] == ["und"] * 3 and all(0 <= r.score <= 1 for r in got)
     assert language_id.with_language(docs.limit(0), model).count() == 0
+
+
+def test_number_signs_are_no_letters():
+    assert language_id.words_of("½ ² ① ") == [] and language_id.words_of("x² Ab1c ⅷd") == ["x", "ab", "c", "d"]

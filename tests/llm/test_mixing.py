@@ -60,3 +60,10 @@ def test_odd_rows_and_tables(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size int")
     assert mixing.mix_sources(docs).count() == 5
     assert mixing.mixed_documents(docs.limit(0)).count() == 0 and mixing.mix_sources(docs.filter("size = 0")).count() == 0
+
+
+def test_any_column_names(spark):
+    names = ["_bucket", "_start", "_source", "_copy", "_spot", "k", "s"]
+    docs = spark.createDataFrame([(i, "a b", "x", *names) for i in range(30)], ["doc_id", "text", "source", *names])
+    out = mixing.mixed_documents(docs).collect()
+    assert len(out) == 30 and all(list(r)[3:] == names for r in out)

@@ -35,3 +35,9 @@ def test_odd_rows_and_tables(spark):
         scored = quality.with_quality(docs, quality.fit_quality(docs, known))
         assert scored.columns == docs.columns and scored.filter(F.col("score").between(0, 1)).count() == 6
     assert quality.with_quality(docs.limit(0), quality.fit_quality(docs.limit(0), labels)).count() == 0
+
+
+def test_any_column_names(spark):
+    docs = spark.createDataFrame([(i, "text " * (i + 1), "x", "y", "z") for i in range(40)], ["doc_id", "text", "_id", "_text", "_label"])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    assert quality.with_quality(docs, quality.fit_quality(docs, labels)).filter("score BETWEEN 0 AND 1").count() == 40
