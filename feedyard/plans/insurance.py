@@ -346,16 +346,22 @@ def integer_columns_select(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def inferred_csv(lines: DataFrame) -> DataFrame:
-    """Feed files read as CSV with names from the header line and types inferred from the data.
+    """Feed files read as CSV with names from their header lines and types inferred from the data.
 
-    Header copies, each file's footer line and blank lines are skipped; types come from one
+    Every file's values go under the names of its own header, so files may order their columns differently or lack
+    some. Header copies, each file's footer line and blank lines are skipped; types come from one
     aggregation pass (:func:`feedyard.sources.csv.infer_column_types`), and values are converted
     with ``try_cast``.
     """
-    data = fl.strip_header_footer_blank(fl.classify_lines(lines)).select("value")
-    header = lines.filter(F.col("line_no") == 1).select("value").first()
-    names = header["value"].split(",") if header else FEED_COLUMNS
-    parsed = data.select(parse_csv_text("value", names).alias("_r")).select("_r.*").drop(MALFORMED)
+    data = fl.strip_header_footer_blank(fl.classify_lines(lines)).select("feed_name", "value")
+    headers = lines.filter(F.col("line_no") == 1).select("feed_name", F.split("value", ",").alias("names"))
+    # One row per column name of all headers, by place.
+    found = headers.select(F.posexplode("names").alias("at", "name")).groupBy("name").agg(F.min("at").alias("at")).collect()
+    names = [r.name for r in sorted(found, key=lambda r: (r.at, r.name))] or FEED_COLUMNS
+    width = headers.agg(F.max(F.size("names"))).first()[0] or len(names)
+    fields = evaluate_once(join_facts(data, headers, "feed_name"), _r=parse_csv_text("value", [f"f{i}" for i in range(width)]))
+    values = evaluate_once(fields, _values=F.array(*[F.col(f"_r.f{i}") for i in range(width)]))
+    parsed = values.select(*[F.get("_values", F.array_position("names", n).cast("int") - 1).alias(n) for n in names])
     types = infer_column_types(parsed)
     return parsed.select(*[F.col(n).try_cast(t).alias(n) if t != "string" else F.col(n) for n, t in types.items()])
 

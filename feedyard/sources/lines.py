@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 
 def read_lines(spark: SparkSession, path, line_sep: str = "\n") -> DataFrame:
-    """Read text files as ``(feed_name, line_no, value)``; ``feed_name`` is the file name."""
+    """Read text files as ``(feed_name, line_no, value)``; ``feed_name`` is the file name, or the whole path of files that
+    share a name with one in another folder."""
     raw = (
         spark.read.option("lineSep", line_sep)
         .text(path)
@@ -26,11 +27,14 @@ def read_lines(spark: SparkSession, path, line_sep: str = "\n") -> DataFrame:
             "value",
         )
     )
-    splits = raw.groupBy("_path", "_split").agg(F.min("_id").alias("_first_id"), F.count("*").alias("_n"))
+    splits = raw.groupBy("_path", "_split", "feed_name").agg(F.min("_id").alias("_first_id"), F.count("*").alias("_n"))
     # Window over one row per split of a file: tiny, however large the file is.
     earlier = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    return raw.join(splits.select("_path", "_split", "_first_id", "_before"), ["_path", "_split"]).select(
+    named = Window.partitionBy("feed_name")
+    alone = F.min("_path").over(named) == F.max("_path").over(named)
+    splits = splits.withColumn("feed_name", F.when(alone, F.col("feed_name")).otherwise(F.col("_path")))
+    return raw.drop("feed_name").join(splits.select("_path", "_split", "_first_id", "_before", "feed_name"), ["_path", "_split"]).select(
         "feed_name",
         (F.col("_before") + F.col("_id") - F.col("_first_id") + 1).alias("line_no"),
         "value",

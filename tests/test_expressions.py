@@ -72,6 +72,8 @@ def test_caller_function_applied_and_registered(spark):
     df = spark.createDataFrame([("ab",), (None,)], "s string")
     got = [r.t for r in apply_function(df, lambda v: v[::-1], "s", "t").collect()]
     assert got == ["ba", None]
+    upper = apply_function(df, lambda series: series.str.upper(), "s", "t", by_series=True)
+    assert [r.t for r in upper.collect()] == [r.s and r.s.upper() for r in df.collect()]
     register_function(spark, "reverse_text_test", lambda v: v[::-1])
     assert spark.sql("SELECT reverse_text_test('xy') AS r").first().r == "yx"
     assert [r[0] for r in df.select(call("reverse_text_test", "s")).collect()] == ["ba", None]

@@ -176,3 +176,27 @@ def test_listed_dates_without_records_have_a_folder(spark, scratch):
     insurance.write_by_business_date(records, f"{scratch}/dates", ["2020-01-01", "2020-01-02"])
     assert {"BusinessDate=2020-01-01", "BusinessDate=2020-01-02"} <= set(os.listdir(f"{scratch}/dates"))
     assert insurance.read_by_business_date(spark, f"{scratch}/dates").count() == 0
+
+
+def test_files_of_one_name_in_two_folders_stay_apart(spark, scratch):
+    for part, lines in (("a", ["h,1", "x", "y"]), ("b", ["h,2", "z"])):
+        os.makedirs(os.path.join(scratch, part))
+        for name in ("feed.csv", f"{part}.csv"):
+            with open(os.path.join(scratch, part, name), "w") as out:
+                out.write("\n".join(lines) + "\n")
+    got = {}
+    for r in read_lines(spark, f"{scratch}/*/*.csv").orderBy("line_no").collect():
+        got.setdefault(r.feed_name.removeprefix("file:").replace(scratch, ""), []).append(r.value)
+    got = {name.lstrip("/"): lines for name, lines in got.items()}
+    assert got == {"a/feed.csv": ["h,1", "x", "y"], "b/feed.csv": ["h,2", "z"], "a.csv": ["h,1", "x", "y"], "b.csv": ["h,2", "z"]}
+
+
+def test_inferred_columns_are_matched_by_name(spark):
+    from feedyard.plans.insurance import inferred_csv
+
+    lines = {"one": ["n,text,x", "1,a,2.5", '2,"b,c",', "footer"], "two": ["text,more,n", "d,7,3000000000", "footer"]}
+    rows = [(name, i, v) for name, values in lines.items() for i, v in enumerate(values, 1)]
+    df = inferred_csv(spark.createDataFrame(rows, "feed_name string, line_no long, value string"))
+    assert dict(df.dtypes) == {"n": "bigint", "text": "string", "x": "double", "more": "int"}
+    assert {tuple(r) for r in df.select("n", "text", "x", "more").collect()} == {
+        (1, "a", 2.5, None), (2, "b,c", None, None), (3000000000, "d", None, 7)}
