@@ -32,11 +32,13 @@ ALL_TOPICS = (TXN_TOPIC, KEY_TOPIC, MARK_TOPIC)
 class Run:
     """The folder of a streaming job, with its checkpoint and output.
 
-    A new one by default. Given the ``base`` of an earlier run, the job goes on where that run ended.
+    A new one by default. Given the ``base`` of an earlier run, the job goes on where that run ended. With ``servers``,
+    broker jobs subscribe to live topics there instead of replaying the ``broker_messages`` table.
     """
 
-    def __init__(self, spark: SparkSession, name: str, base: str | None = None):
+    def __init__(self, spark: SparkSession, name: str, base: str | None = None, servers: str | None = None):
         self.spark = spark
+        self.servers = servers
         self.base = base or work_dir(spark, name)
         self.checkpoint = f"{self.base}/checkpoint"
         self.output = f"{self.base}/output"
@@ -85,15 +87,21 @@ def load_time(_batch_id):
 
 # ================================================================ broker messages
 
+def messages(run: Run, folder: str, topics, max_files: int | None = None) -> DataFrame:
+    """The messages a job reads: live topics if its run names servers, else the table in ``folder``."""
+    return broker_stream(run.spark, folder, topics, run.servers, max_files)
+
+
 def broker_value_decode(spark: SparkSession, folder: str, topics=ALL_TOPICS, run: Run | None = None) -> DataFrame:
     """Messages of the given topics from the earliest offset, value decoded as text."""
-    sdf = P.decoded(broker_stream(spark, folder, topics)).select("topic", "partition", "offset", "value")
-    return to_files(sdf, run or Run(spark, "broker_decode"))
+    run = run or Run(spark, "broker_decode")
+    return to_files(P.decoded(messages(run, folder, topics)).select("topic", "partition", "offset", "value"), run)
 
 
 def student_marks_totals(spark: SparkSession, folder: str, run: Run | None = None) -> DataFrame:
     """Marks messages parsed leniently with the total of the three marks."""
-    return to_files(P.marks(broker_stream(spark, folder, MARK_TOPIC)), run or Run(spark, "marks_totals"))
+    run = run or Run(spark, "marks_totals")
+    return to_files(P.marks(messages(run, folder, MARK_TOPIC)), run)
 
 
 def publish(sdf: DataFrame, run: Run, topic: str, servers: str | None = None) -> DataFrame:
@@ -111,15 +119,16 @@ def publish(sdf: DataFrame, run: Run, topic: str, servers: str | None = None) ->
 def student_marks_to_broker(spark: SparkSession, folder: str, topic: str = "marks_out",
                             servers: str | None = None, run: Run | None = None) -> DataFrame:
     """Each marks message republished as one comma line with its total."""
-    parsed = P.marks(broker_stream(spark, folder, MARK_TOPIC))
-    out = publish(parsed.select(P.marks_message(parsed).alias("value")), run or Run(spark, "marks_broker"), topic, servers)
+    run = run or Run(spark, "marks_broker", servers=servers)
+    parsed = P.marks(messages(run, folder, MARK_TOPIC))
+    out = publish(parsed.select(P.marks_message(parsed).alias("value")), run, topic, servers)
     return out.select("value")
 
 
 def student_marks_to_database(spark: SparkSession, folder: str, target: JdbcTarget | None = None, run: Run | None = None) -> DataFrame:
     """Parsed marks with total, message text, load date and batch id, appended batch by batch."""
     run = run or Run(spark, "marks_db")
-    parsed = P.marks(broker_stream(spark, folder, MARK_TOPIC))
+    parsed = P.marks(messages(run, folder, MARK_TOPIC))
     rows = parsed.select(*P.MARK_FIELDS, "TotalMarks", P.marks_message(parsed).alias("value"))
     table = f"STUDENT_MARKS_{run.suffix.upper()}"
     result = to_database(rows, run, target or JdbcTarget.from_session(spark), table, stamp={
@@ -129,10 +138,11 @@ def student_marks_to_database(spark: SparkSession, folder: str, target: JdbcTarg
 
 def student_running_sum(spark: SparkSession, folder: str, max_files: int | None = None, run: Run | None = None) -> DataFrame:
     """Running sum of the first mark and message count per student, kept across restarts."""
-    parsed = P.marks(broker_stream(spark, folder, MARK_TOPIC, max_files=max_files))
+    run = run or Run(spark, "marks_running")
+    parsed = P.marks(messages(run, folder, MARK_TOPIC, max_files))
     totals = parsed.groupBy("Studid", "StudName").agg(
         F.sum(integer_text("Mark1", "bigint")).alias("total_mark1"), F.count("*").alias("messages"))
-    return to_upserts(totals, run or Run(spark, "marks_running"), ["Studid", "StudName"])
+    return to_upserts(totals, run, ["Studid", "StudName"])
 
 
 MARKS_CSV_SCHEMA = "Studid string, StudName string, Mark1 string, Mark2 string, Mark3 string, TotalMarks double"
@@ -141,7 +151,7 @@ MARKS_CSV_SCHEMA = "Studid string, StudName string, Mark1 string, Mark2 string,
 def student_marks_to_files(spark: SparkSession, folder: str, run: Run | None = None) -> DataFrame:
     """Parsed marks with totals appended to CSV files, read back from the folder."""
     run = run or Run(spark, "marks_files")
-    parsed = P.marks(broker_stream(spark, folder, MARK_TOPIC))
+    parsed = P.marks(messages(run, folder, MARK_TOPIC))
     to_files(parsed, run, fmt="csv", header="false", escape='"')
     return read_back_csv(spark, run.output, MARKS_CSV_SCHEMA)
 
@@ -151,15 +161,16 @@ def student_marks_to_files(spark: SparkSession, folder: str, run: Run | None = N
 def txn_stream_to_database(spark: SparkSession, folder: str, target: JdbcTarget | None = None,
                            servers: str | None = None, run: Run | None = None) -> DataFrame:
     """Typed transaction messages appended batch by batch with their load time."""
-    run = run or Run(spark, "txn_db")
-    rows = P.txn_rows_for_database(broker_stream(spark, folder, TXN_TOPIC, servers))
+    run = run or Run(spark, "txn_db", servers=servers)
+    rows = P.txn_rows_for_database(messages(run, folder, TXN_TOPIC))
     table = f"TXNS_{run.suffix.upper()}"
     return to_database(rows, run, target or JdbcTarget.from_session(spark), table, stamp={"load_ts": load_time})
 
 
 def txn_stream_json(spark: SparkSession, folder: str, run: Run | None = None) -> DataFrame:
     """Each nine-field transaction message as a one-line JSON object, delivered as it comes."""
-    return to_files(P.txn_json(broker_stream(spark, folder, TXN_TOPIC)), run or Run(spark, "txn_json"))
+    run = run or Run(spark, "txn_json")
+    return to_files(P.txn_json(messages(run, folder, TXN_TOPIC)), run)
 
 
 def dedup_txns(typed: DataFrame) -> DataFrame:
@@ -172,7 +183,7 @@ def dedup_txns(typed: DataFrame) -> DataFrame:
 
 def deduplicated_txns(spark: SparkSession, folder: str, run: Run, max_files: int | None = None) -> DataFrame:
     """Run the deduplicating stream for ``run`` and return one row per transaction id."""
-    typed = P.typed_txns(broker_stream(spark, folder, TXN_TOPIC, max_files=max_files))
+    typed = P.typed_txns(messages(run, folder, TXN_TOPIC, max_files))
     return to_upserts(dedup_txns(typed), run, ["txnid"])
 
 
@@ -220,9 +231,10 @@ def txn_hourly_sales_watermarked(spark: SparkSession, folder: str, delay: str =
     """Hourly sales per category in append mode: a window is final once the event-time
     watermark (latest event time minus ``delay``) passes its end; messages later than that are
     dropped, and redeliveries within the delay are dropped too."""
-    typed = P.typed_txns(broker_stream(spark, folder, TXN_TOPIC)).filter(F.col("event_time").isNotNull())
+    run = run or Run(spark, "txn_hourly_wm")
+    typed = P.typed_txns(messages(run, folder, TXN_TOPIC)).filter(F.col("event_time").isNotNull())
     deduped = typed.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["txnid"])
-    return to_files(hourly_category_sales(deduped), run or Run(spark, "txn_hourly_wm"))
+    return to_files(hourly_category_sales(deduped), run)
 
 
 def txn_state_running_totals(spark: SparkSession, folder: str, max_files: int | None = None, run: Run | None = None) -> DataFrame:
@@ -237,7 +249,8 @@ def txn_state_running_totals(spark: SparkSession, folder: str, max_files: int |
 
 def txn_message_lateness(spark: SparkSession, folder: str, max_files: int | None = None, run: Run | None = None) -> DataFrame:
     """Per broker UTC day: messages, late ones (over an hour), unparsed times and the largest lag."""
-    t = P.txn_fields(broker_stream(spark, folder, TXN_TOPIC, max_files=max_files))
+    run = run or Run(spark, "txn_lateness")
+    t = P.txn_fields(messages(run, folder, TXN_TOPIC, max_files))
     event = utc_timestamp("f_txndate")
     lag = F.floor((F.unix_micros("timestamp") - F.unix_micros(event)) / F.lit(1000000)).cast("bigint")
     per_day = (
@@ -246,7 +259,7 @@ def txn_message_lateness(spark: SparkSession, folder: str, max_files: int | None
         .agg(F.count("*").alias("messages"), F.count_if(F.col("lag") > 3600).alias("late"),
              F.count_if(F.col("event_time").isNull()).alias("unparsed"), F.max("lag").alias("max_lag"))
     )
-    return to_snapshots(per_day, run or Run(spark, "txn_lateness"))
+    return to_snapshots(per_day, run)
 
 
 def _store(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,8 +276,8 @@ def lookup(keys: DataFrame, store: DataFrame) -> DataFrame:
     return join_facts(keys, store.join(wanted, "txnid"), "txnid")
 
 
-def _requested_keys(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    return P.decoded(broker_stream(spark, folder, KEY_TOPIC, max_files=max_files)).select("timestamp", F.col("value").alias("txnid"))
+def _requested_keys(run: Run, folder: str, max_files: int | None = None) -> DataFrame:
+    return P.decoded(messages(run, folder, KEY_TOPIC, max_files)).select("timestamp", F.col("value").alias("txnid"))
 
 
 def txn_lookup_lines(spark: SparkSession, folder: str, max_files: int | None = None, run: Run | None = None) -> DataFrame:
@@ -275,7 +288,7 @@ def txn_lookup_lines(spark: SparkSession, folder: str, max_files: int | None = N
     def deliver(batch: DataFrame, batch_id: int) -> None:
         keep_batch(lookup(batch.select("txnid"), _store(batch.sparkSession, folder)).select(line.alias("value")), batch_id, run.output)
 
-    run_to_end(_requested_keys(spark, folder, max_files).writeStream.foreachBatch(deliver), run.checkpoint)
+    run_to_end(_requested_keys(run, folder, max_files).writeStream.foreachBatch(deliver), run.checkpoint)
     return read_batches(spark, run.output).drop("_batch")
 
 
@@ -293,7 +306,7 @@ def txn_lookup_upsert(spark: SparkSession, folder: str, max_files: int | None =
     def upsert(batch: DataFrame, batch_id: int) -> None:
         keep_changes(_looked_up_rows(batch, folder), batch_id, run.output, ["txnid"])
 
-    run_to_end(_requested_keys(spark, folder, max_files).writeStream.foreachBatch(upsert), run.checkpoint)
+    run_to_end(_requested_keys(run, folder, max_files).writeStream.foreachBatch(upsert), run.checkpoint)
     return latest_per_key(spark, run.output, ["txnid"])
 
 
@@ -306,7 +319,7 @@ def txn_lookup_database_upsert(spark: SparkSession, folder: str, max_files: int
     def upsert(batch: DataFrame, batch_id: int) -> None:
         upsert_jdbc(_looked_up_rows(batch, folder), target, table, ["txnid"])
 
-    run_to_end(_requested_keys(spark, folder, max_files).writeStream.foreachBatch(upsert), run.checkpoint)
+    run_to_end(_requested_keys(run, folder, max_files).writeStream.foreachBatch(upsert), run.checkpoint)
     return read_jdbc_table(spark, target, table)
 
 
@@ -323,7 +336,7 @@ def txn_lookup_hit_rate(spark: SparkSession, folder: str, max_files: int | None
         keep_batch(lookup(batch, known).groupBy(hour.alias("hour_start")).agg(
             F.count("*").alias("keys"), F.count("hit").alias("hits")), batch_id, run.output)
 
-    run_to_end(_requested_keys(spark, folder, max_files).writeStream.foreachBatch(count), run.checkpoint)
+    run_to_end(_requested_keys(run, folder, max_files).writeStream.foreachBatch(count), run.checkpoint)
     hourly = read_batches(spark, run.output).groupBy("hour_start").agg(F.sum("keys").alias("keys"), F.sum("hits").alias("hits"))
     return hourly.select("hour_start", "keys", "hits", (F.col("keys") - F.col("hits")).alias("misses"),
                          (F.col("hits") / F.col("keys")).alias("hit_rate"))
