@@ -30,6 +30,8 @@ LARGE_STATE_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
+REMOVE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 MiB = 1024 * 1024
 
 
@@ -117,8 +119,18 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a fresh shared folder and return it read back from there.
 
     For results that several later steps read, or that must not be computed twice: the lineage is
-    cut, and a lost executor costs a reread instead of a recomputation.
+    cut, and a lost executor costs a reread instead of a recomputation. Shuffle files of the write are removed once
+    the rows are stored, so a job of many steps holds those of one step at a time.
     """
-    folder = f"{work_dir(df.sparkSession, name)}/rows"
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    spark = df.sparkSession
+    folder = f"{work_dir(spark, name)}/rows"
+    before = spark.conf.get(REMOVE_SHUFFLE_FILES, None)
+    spark.conf.set(REMOVE_SHUFFLE_FILES, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        if before is None:
+            spark.conf.unset(REMOVE_SHUFFLE_FILES)
+        else:
+            spark.conf.set(REMOVE_SHUFFLE_FILES, before)
+    return spark.read.schema(df.schema).parquet(folder)
