@@ -23,7 +23,7 @@ from feedyard.operators import feed_lines as fl
 from feedyard.operators.columns import evaluate_once
 from feedyard.operators.components import connected_components
 from feedyard.operators.joins import join_facts
-from feedyard.session import make_folder, work_dir
+from feedyard.session import make_folder, stage, work_dir
 from feedyard.sinks.files import (
     read_back_csv, read_back_json, write_catalog_table, write_csv, write_json, write_lines, write_parquet,
 )
@@ -215,8 +215,9 @@ def insurance_issuer_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def issuer_share(recs: DataFrame) -> DataFrame:
     """Records per issuer id (repeats kept) and their share of all records, to spot issuers that
-    hold a large part of the feed before partitioning work by issuer."""
-    per_issuer = recs.groupBy("IssuerId").agg(F.count("*").alias("records"))
+    hold a large part of the feed before partitioning work by issuer. The counts are stored once,
+    so the total doesn't parse the feed again."""
+    per_issuer = stage(recs.groupBy("IssuerId").agg(F.count("*").alias("records")), "issuer-counts")
     total = per_issuer.agg(F.sum("records")).first()[0] or 0
     return per_issuer.withColumn("share", F.col("records") / F.lit(total).cast("double"))
 
