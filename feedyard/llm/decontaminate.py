@@ -170,7 +170,8 @@ def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, text_col: str
     matches; an existing column of that name is replaced.
 
     The benchmark is a stated query set against all documents. It is shipped in blocks of about ``BLOCK_CHARS``
-    characters, so that no task holds more however long it is, and each block scans the documents once.
+    characters. All blocks are looked up in one scan of the documents, each in a Python worker of its own, so a machine needs
+    memory for the whole benchmark.
     """
     items = benchmark.select(F.col(item_id).cast("long").alias("id"), F.col(item_text).alias("text")).dropna()
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
