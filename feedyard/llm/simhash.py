@@ -81,7 +81,8 @@ def close_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
         here = F.array(*[F.lit(s) for s in segment_of])
         place = F.when(F.bit_count(within) <= 1, F.when(
             F.get(here, F.col("a.bit")) == F.lit(cuts.index(lo)), own)).otherwise(place)
-    return a.join(b, (F.col("a.bit") == F.col("b.bit")) & (F.col("a.rest") == F.col("b.rest"))
+    # Spark takes an exploded table for about as small as the one before, and would broadcast all variants.
+    return a.hint("merge").join(b, (F.col("a.bit") == F.col("b.bit")) & (F.col("a.rest") == F.col("b.rest"))
                   & (F.col("a.bits") < F.col("b.bits")) & (F.bit_count(differ) <= max_distance)
                   & (F.col("a.bit") == place)).select(F.col("a.bits").alias("a"), F.col("b.bits").alias("b"))
 
