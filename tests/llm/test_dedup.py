@@ -98,6 +98,13 @@ def test_every_close_pair_is_found_once(spark, distance):
     assert len(found) == len(want) and {tuple(r) for r in found} == want
 
 
+def test_variants_of_fingerprints_are_not_broadcast(spark, scratch):
+    spark.range(1000).select(F.xxhash64("id").alias("bits")).write.parquet(f"{scratch}/prints")
+    pairs = simhash.close_fingerprints(spark.read.parquet(f"{scratch}/prints"), 4)
+    pairs.collect()
+    assert "BroadcastHashJoin" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_empty_and_odd_tables(spark):
     empty, odd = spark.createDataFrame([], SCHEMA), spark.createDataFrame(ODD, SCHEMA)
     for job in (exact_dedup.exact_duplicates, line_dedup.drop_common_lines, simhash.near_duplicates):
