@@ -29,19 +29,26 @@ def recommend_products(txns: DataFrame, top: int = 5) -> DataFrame:
     Customers who bought the same products get the same recommendations, so all work is done once per different
     basket. A customer's row count doesn't matter, only the products, which are as many as the shop sells at most.
     """
+    spark = txns.sparkSession
     bought = txns.filter("custid IS NOT NULL AND product IS NOT NULL").groupBy("custid").agg(
         F.sort_array(F.collect_set("product")).alias("basket"))
     customers = stage(bought, "baskets-by-customer")
     baskets = stage(customers.groupBy("basket").agg(F.count("*").alias("n"), F.min("custid").alias("like")), "baskets")
     similar = stage(product_similarity(baskets), "similar-products")
-    owned = baskets.select("like", F.explode("basket").alias("product"))
     # What a customer has comes in once more, marked, so it drops out of the sums without a look at every basket.
-    offered = owned.join(similar, "product").select("like", F.col("other").alias("product"), "similarity", F.lit(False).alias("has"))
-    offers = offered.unionByName(owned.withColumns({"similarity": F.lit(0.0), "has": F.lit(True)})).groupBy("like", "product").agg(
+    own = baskets.select(F.explode("basket").alias("product")).distinct()
+    offered = stage(similar.withColumn("has", F.lit(False)).unionByName(
+        own.select("product", F.col("product").alias("other"), F.lit(0.0).alias("similarity"), F.lit(True).alias("has"))), "offered-products")
+    # Baskets are dealt out before they grow into offers; sums and ranks of a basket then stay in its task.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    owned = baskets.repartition(tasks, "like").select("like", F.explode("basket").alias("product"))
+    # Every product is offered, itself at least. A left join can broadcast the offers only, never the baskets.
+    offers = owned.join(offered, "product", "left").groupBy("like", F.col("other").alias("product")).agg(
         F.round(F.sum("similarity"), 9).alias("score"), F.max("has").alias("has")).filter("score > 0 AND NOT has")
     best = W.partitionBy("like").orderBy(F.desc("score"), "product")
     ranked = stage(offers.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top), "recommendations")
-    return customers.join(baskets.select("basket", "like"), "basket").join(ranked, "like").select("custid", "rank", "product", "score")
+    # Stored baskets are many times smaller than in memory, so Spark would broadcast too many.
+    return customers.hint("merge").join(baskets.select("basket", "like"), "basket").join(ranked, "like").select("custid", "rank", "product", "score")
 
 
 def retail_product_recommendations(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from feedyard.plans import insurance, retail
+from feedyard.plans import insurance, recommendations, retail
 from feedyard.sources.tables import read_table
 from feedyard.streaming import parsing as P
 
@@ -54,6 +54,18 @@ def test_feed_lines_are_never_shuffled(spark):
     assert "SortMergeJoin" not in text
 
 
+def test_offers_are_not_shuffled(spark, monkeypatch):
+    plans, stage = {}, recommendations.stage
+
+    def noted(df, name):
+        plans[name] = plan_text(df)
+        return stage(df, name)
+
+    monkeypatch.setattr(recommendations, "stage", noted)
+    recommendations.recommend_products(read_table(spark, folder(), "retail_txns"))
+    assert plans["recommendations"].count("hashpartitioning") == 1
+
+
 def test_default_stream_plans_run_no_python(spark):
     from feedyard.streaming import jobs
     from feedyard.streaming import parsing as P
