@@ -2,8 +2,10 @@
 
 import os
 
+from pyspark.sql.readwriter import DataFrameWriter
+
 from feedyard.plans import insurance
-from feedyard.sinks.files import read_back_csv, read_back_json, write_csv, write_json
+from feedyard.sinks.files import read_back_csv, read_back_json, write_csv, write_json, write_parquet
 
 
 def frame(spark):
@@ -41,6 +43,20 @@ def test_single_parquet_file_and_catalog_append(spark):
     assert once == insurance.cleaned_frame(insurance.typed_rows(spark, folder)).count()
 
 
+def test_one_file_is_written_without_a_shuffle(spark, scratch, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noted(self, path, **options):
+        plans.append(self._df._jdf.queryExecution().executedPlan().toString())
+        write(self, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    for rows in (spark.range(0, 1000, 1, 4), spark.range(0)):
+        write_parquet(rows, os.path.join(scratch, "one"), files=1)
+        assert "Exchange" not in plans[-1] and spark.read.parquet(os.path.join(scratch, "one")).count() == rows.count()
+        assert len([f for f in os.listdir(os.path.join(scratch, "one")) if f.endswith(".parquet")]) == 1
+
+
 def test_csv_files_read_declared_inferred_and_by_position(spark, scratch):
     from feedyard.sources.csv import read_csv
 
