@@ -15,3 +15,9 @@ def join_facts(big: DataFrame, facts: DataFrame, on, how: str = "left") -> DataF
     isn't shuffled; above, the join is a shuffle join whose skewed partitions adaptive execution splits.
     """
     return big.join(stage(facts, "facts"), on, how)
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether Spark broadcasts a stored table in a join: its size in bytes is within the session's own threshold."""
+    size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= stored.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from feedyard.operators.joins import fits_broadcast
 from feedyard.session import stage
 from feedyard.sources.tables import read_table
 
@@ -41,11 +42,19 @@ def recommend_products(txns: DataFrame, top: int = 5) -> DataFrame:
         own.select("product", F.col("product").alias("other"), F.lit(0.0).alias("similarity"), F.lit(True).alias("has"))), "offered-products")
     # Baskets are dealt out before they grow into offers; sums and ranks of a basket then stay in its task.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    owned = baskets.repartition(tasks, "like").select("like", F.explode("basket").alias("product"))
+    if fits_broadcast(offered):
+        dealt, whose, keys = baskets.repartition(tasks, "like"), ["like"], ["product"]
+    else:
+        # The offers of a product are sent to each task once, however many of its baskets have the product.
+        numbered = baskets.withColumn("task", F.pmod(F.xxhash64("like"), F.lit(tasks)).cast("int"))
+        wanted = numbered.select("task", F.explode("basket").alias("product")).distinct()
+        offered = wanted.join(offered, "product").repartitionById(tasks, "task")
+        dealt, whose, keys = numbered.repartitionById(tasks, "task"), ["task", "like"], ["task", "product"]
+    owned = dealt.select(*whose, F.explode("basket").alias("product"))
     # Every product is offered, itself at least. A left join can broadcast the offers only, never the baskets.
-    offers = owned.join(offered, "product", "left").groupBy("like", F.col("other").alias("product")).agg(
+    offers = owned.join(offered, keys, "left").groupBy(*whose, F.col("other").alias("product")).agg(
         F.round(F.sum("similarity"), 9).alias("score"), F.max("has").alias("has")).filter("score > 0 AND NOT has")
-    best = W.partitionBy("like").orderBy(F.desc("score"), "product")
+    best = W.partitionBy(*whose).orderBy(F.desc("score"), "product")
     ranked = stage(offers.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top), "recommendations")
     # Stored baskets are many times smaller than in memory, so Spark would broadcast too many.
     return customers.hint("merge").join(baskets.select("basket", "like"), "basket").join(ranked, "like").select("custid", "rank", "product", "score")

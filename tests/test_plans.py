@@ -66,6 +66,29 @@ def test_offers_are_not_shuffled(spark, monkeypatch):
     assert plans["recommendations"].count("hashpartitioning") == 1
 
 
+def test_offers_are_not_shuffled_when_similar_products_are_too_many_to_broadcast(spark, monkeypatch):
+    odd = [(None, "tent"), ("c0", None), ("", "rope"), ("", ""), ("c1", "tent"), ("c1", "tent")]
+    bought = [(f"c{c}", f"p{c * k % 11}") for c in range(40) for k in range(1, 2 + c % 5)]
+    txns = spark.createDataFrame(odd + bought, "custid string, product string")
+    expected = sorted(recommendations.recommend_products(txns).collect())
+    plans, stage, limit = {}, recommendations.stage, "spark.sql.autoBroadcastJoinThreshold"
+
+    def noted(df, name):
+        plans[name] = plan_text(df)
+        return stage(df, name)
+
+    monkeypatch.setattr(recommendations, "stage", noted)
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        assert sorted(recommendations.recommend_products(txns).collect()) == expected
+    finally:
+        spark.conf.set(limit, before)
+    assert len(expected) > 40
+    assert "BroadcastHashJoin" not in plans["recommendations"]
+    assert "hashpartitioning(like" not in plans["recommendations"]
+
+
 def test_default_stream_plans_run_no_python(spark):
     from feedyard.streaming import jobs
     from feedyard.streaming import parsing as P
