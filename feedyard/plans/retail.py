Duplicate transactions: move hashes of the rows instead of the rows

Symptom: retail_duplicate_txns shuffled six times what it read, 234 MB for 0.04 GB of transactions.
Evidence: Rows were grouped by all nine columns to count versions, so every whole row went through the shuffle (207 of the 234 MB), though only the id and the counts are returned.
Fix: Rows are grouped by id and two 64-bit hashes of the other columns, with nulls marked. Repeats are still combined before they are moved, and an id with many rows is still spread over tasks.
Effect: at 1 GB of input CPU 465 -> 380 s, shuffle 2.25 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 537 -> 436 MB; at 6 GB of input CPU 2557 -> 1340 s, shuffle 13.30 -> 5.97 GB, spill 10.08 -> 0.00 GB, read 2.17 -> 2.17 GB, longest task 58 -> 26 s, peak JVM execution memory of a task 1107 -> 638 MB; with hot keys, at 1 GB of input CPU 475 -> 371 s, shuffle 2.31 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 537 -> 470 MB.

@@ -203,9 +203,15 @@ GROUP BY custid HAVING COUNT(*) >= 2
 
 
 def duplicate_txns(txns: DataFrame) -> DataFrame:
-    """Transaction ids with more than one row, and how many distinct versions they have."""
+    """Transaction ids with more than one row, and how many distinct versions they have.
+
+    The rows of an id are told apart by two 64-bit hashes of their other columns, so hashes are moved, not rows.
+    """
+    # A hash passes over nulls, so every column comes with a mark that tells whether it is null.
+    contents = [part for name in TXN_COLUMNS[1:] for part in (F.col(name), F.col(name).isNull())]
+    version = [F.xxhash64(F.lit(seed), *contents).alias(f"hash{seed}") for seed in (1, 2)]
     return (
-        txns.groupBy(*TXN_COLUMNS).agg(F.count("*").alias("copies"))
+        txns.groupBy("txnid", *version).agg(F.count("*").alias("copies"))
         .groupBy("txnid").agg(F.sum("copies").alias("rows"), F.count("*").alias("versions"))
         .filter(F.col("rows") >= 2)
     )

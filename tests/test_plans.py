@@ -4,6 +4,7 @@ moves a whole input into one partition."""
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
@@ -89,6 +90,23 @@ def test_offers_are_not_shuffled_when_similar_products_are_too_many_to_broadcast
     assert "hashpartitioning(like" not in plans["recommendations"]
 
 
+def shuffled_columns(df) -> list[str]:
+    """The input line of every shuffle in the plan."""
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_text(df))
+
+
+def test_duplicate_search_moves_no_whole_rows(spark):
+    same = ["01-01-2011", "c1", "5.00", "ab", "c", "x", None, "cash"]
+    other = [["01-01-2011", "c1", "5.00", "a", "bc", "x", None, "cash"], ["01-01-2011", "c1", "5.00", "ab", "c", None, "x", "cash"],
+             ["01-01-2011", "c1", "5.00", "ab", "c", "x", "", "cash"], [None] * 8]
+    rows = [("1", same), ("1", same), ("2", same), *[("3", row) for row in [same, same, *other]], (None, same), (None, other[0]), ("", same)]
+    txns = spark.createDataFrame([[i, *row] for i, row in rows], ", ".join(f"{c} string" for c in retail.TXN_COLUMNS))
+    found = retail.duplicate_txns(txns)
+    moved = shuffled_columns(found)
+    assert len(moved) == 2 and not any("product" in columns for columns in moved)
+    assert {tuple(r) for r in found.collect()} == {("1", 2, 1), ("3", 6, 5), (None, 2, 2)}
+
+
 def test_default_stream_plans_run_no_python(spark):
     from feedyard.streaming import jobs
     from feedyard.streaming import parsing as P
