@@ -118,7 +118,10 @@ LEDGER = ["txnid", "txndate", "custid", "amount", "product", "category", "city",
 
 
 def combined_ledger(batch: DataFrame, store: DataFrame, stream: DataFrame) -> DataFrame:
-    """Transactions of three sources with their columns matched by meaning, repeats left out."""
+    """Transactions of three sources with their columns matched by meaning, repeats left out.
+
+    ``stream`` has one row per transaction id, so it holds no repeats and isn't searched for them.
+    """
     parts = {
         "batch": batch.select("txnid", txn_date().alias("txndate"), "custid", txn_amount().alias("amount"), "product",
                               "category", "city", "state", "ptype"),
@@ -128,8 +131,9 @@ def combined_ledger(batch: DataFrame, store: DataFrame, stream: DataFrame) -> Da
         "stream": stream.select(F.col("txnid").cast("string"), utc_date("event_time").alias("txndate"), "custid", "amount",
                                 "product", "category", "city", "state", F.col("paytype").alias("ptype")),
     }
-    rows = [part.select(F.lit(name).alias("source"), *LEDGER) for name, part in parts.items()]
-    return rows[0].unionByName(rows[1]).unionByName(rows[2]).distinct()
+    once = {"batch": parts["batch"].distinct(), "store": parts["store"].distinct(), "stream": parts["stream"]}
+    rows = [part.select(F.lit(name).alias("source"), *LEDGER) for name, part in once.items()]
+    return rows[0].unionByName(rows[1]).unionByName(rows[2])
 
 
 def txn_combined_ledger(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from feedyard.plans import insurance, recommendations, retail
+from feedyard.plans import history, insurance, recommendations, retail
 from feedyard.sources.tables import read_table
 from feedyard.streaming import parsing as P
 
@@ -107,6 +107,13 @@ def test_duplicate_search_moves_no_whole_rows(spark):
     assert {tuple(r) for r in found.collect()} == {("1", 2, 1), ("3", 6, 5), (None, 2, 2)}
 
 
+def test_ledger_does_not_search_streamed_rows_for_repeats(spark):
+    txns, store = read_table(spark, folder(), "retail_txns"), read_table(spark, folder(), "txn_store")
+    typed = P.typed_txns(read_table(spark, folder(), "broker_messages"))
+    moved = shuffled_columns(history.combined_ledger(txns, store, typed))
+    assert len(moved) == 2 and not any("event_time" in columns or "source" in columns for columns in moved)
+
+
 def test_default_stream_plans_run_no_python(spark):
     from feedyard.streaming import jobs
     from feedyard.streaming import parsing as P
