@@ -69,6 +69,18 @@ def test_sliding_windows_fifteen_by_ten_offset_five(spark):
     assert {k: sorted(v) for k, v in got.items()} == {-5: [0, 5], 5: [5, 10, 15], 15: [15, 20, 25], 25: [25]}
 
 
+def test_keys_of_a_single_batch_are_read_without_a_shuffle(spark, scratch):
+    path = f"{scratch}/single"
+    def moved(**how):
+        return "Exchange" in latest_per_key(spark, path, ["key"], **how)._jdf.queryExecution().executedPlan().toString()
+
+    keep_changes(spark.createDataFrame([("a", 1), (None, 2), ("", 3)], "key string, v int"), 0, path, ["key"])
+    assert {tuple(r) for r in latest_per_key(spark, path, ["key"], keys_once=True).collect()} == {("a", 1), (None, 2), ("", 3)}
+    assert moved() and not moved(keys_once=True)
+    keep_changes(spark.createDataFrame([("a", 4), (None, 5)], "key string, v int"), 1, path, ["key"])
+    assert {tuple(r) for r in latest_per_key(spark, path, ["key"], keys_once=True).collect()} == {("a", 4), (None, 5), ("", 3)}
+
+
 def test_upsert_replaces_only_repeated_keys(spark, scratch):
     path = os.path.join(scratch, "target")
     keep_changes(spark.createDataFrame([("1", "a"), ("2", "b")], "txnid string, v string"), 0, path, ["txnid"])
